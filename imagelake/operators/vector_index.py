@@ -271,11 +271,19 @@ def exact_cost(metric: str, q: np.ndarray, e: np.ndarray) -> float:
     return -math.fsum((e * q).tolist())
 
 
+def _frame(rows: dict[str, list], cols: list[str]) -> pd.DataFrame:
+    """A result frame; an empty one gets object columns, which Arrow converts
+    to any declared type (an empty float column would not become a string)."""
+    if not rows or not rows[cols[0]]:
+        return pd.DataFrame({c: pd.Series([], dtype=object) for c in cols})
+    return pd.DataFrame(rows, columns=cols)
+
+
 def _score_group(metric: str, mode: str, radius: float | None, payload: list[str],
                  out_cols: list[str]):
     def fn(qdf: pd.DataFrame, edf: pd.DataFrame) -> pd.DataFrame:
         if len(qdf) == 0 or len(edf) == 0:
-            return pd.DataFrame({c: [] for c in out_cols})
+            return _frame({}, out_cols)
         E = _stack(edf["__ev"].values)
         en = np.sqrt(np.einsum("ij,ij->i", E, E))
         ekeys = edf["__e"].astype(object).values
@@ -339,7 +347,7 @@ def _score_group(metric: str, mode: str, radius: float | None, payload: list[str
                     rows["__cost"].append(cost)
                     for c in payload:
                         rows[c].append(edf[c].iloc[t])
-        return pd.DataFrame(rows)
+        return _frame(rows, out_cols)
     return fn
 
 
@@ -464,52 +472,67 @@ def _plan_udf(spark, centroids: Centroids, stats: pd.DataFrame, metric: str):
 def search(index: CellIndex, queries: DataFrame, *, query_key: str, query_vector: str,
            k: int | str, metric: str = "l2", exact: bool = True, n_probe: int | str = 8,
            exclude_self: str | None = None, prefix: str | None = None,
-           payload: tuple[str, ...] = ("cell",), entries: DataFrame | None = None) -> DataFrame:
-    """Top-k entries per query.  Returns ``query_key, rank, <index key>, cost``
-    plus ``payload``.  ``k``/``n_probe`` may be column names (per-query values);
-    ``exclude_self`` names a query column holding an entry key to skip;
-    ``prefix`` names a query column the entry key must start with (null: any).
-    ``cost`` is the L2 distance, the cosine distance, or minus the dot product."""
+           payload: tuple[str, ...] = ("cell",), entries: DataFrame | None = None,
+           result_key: str | None = None, min_candidates: int | None = None) -> DataFrame:
+    """Top-k entries per query.
+
+    Returns ``query_key, rank, <result_key or index key>, cost`` plus
+    ``payload``.  ``k`` and ``n_probe`` may be column names (per-query
+    values).  ``exclude_self`` names a query column holding an entry key to
+    skip; ``prefix`` names a query column the entry key must start with (null
+    means any).  ``cost`` is the L2 distance, the cosine distance, or minus the
+    dot product.
+
+    Approximate search (``exact=False``) probes the ``n_probe`` nearest cells,
+    or, with ``min_candidates``, the nearest cells until they hold that many
+    entries."""
     if metric not in METRICS:
         raise ValueError(f"metric must be one of {METRICS}")
     spark = queries.sparkSession
+    out_key = result_key or index.key
     ent = (entries if entries is not None else index.entries(spark)).select(
         F.col(index.key).alias("__e"), F.col(index.vector).alias("__ev"), "cell",
         *[c for c in payload if c != "cell"])
     pay = list(dict.fromkeys(["cell", *payload]))
     kcol = F.col(k) if isinstance(k, str) else F.lit(int(k))
+    use_np = not exact and min_candidates is None
     q = queries.select(
         F.col(query_key).alias("__q"), F.col(query_vector).alias("__qv"),
         kcol.cast("int").alias("__k"),
         *([F.col(exclude_self).alias("__self")] if exclude_self else []),
         *([F.col(prefix).alias("__prefix")] if prefix else []),
         *([(F.col(n_probe) if isinstance(n_probe, str) else F.lit(int(n_probe))).alias("__np")]
-          if not exact else []),
+          if use_np else []),
     ).where(F.col("__k") > 0)
     q = q.checkpoint()
-    if not exact:
+    qcols = [c for c in q.columns if c != "__np"]
+    others = [c for c in pay if c != "__e"]
+    if use_np:
         routed = nearest_cells(q, "__qv", index.centroids, "__np", "__cells")
-        probes = routed.select(*[c for c in q.columns if c != "__np"],
-                               F.explode("__cells").alias("cell"))
-        scored = score_probes(probes, ent, [c for c in pay if c != "__e"], metric)
-        return _finish(_rank(scored, q), index.key, query_key, pay)
+        probes = routed.select(*qcols, F.explode("__cells").alias("cell"))
+        scored = score_probes(probes, ent, others, metric)
+        return _finish(_rank(scored, q), out_key, query_key, pay)
     plan = _plan_udf(spark, index.centroids, index.stats, metric)
     extra = 1 if exclude_self else 0
     need = F.col("__k") + F.lit(extra)
+    if min_candidates is not None:
+        need = F.greatest(need, F.lit(int(min_candidates)))
     r1 = q.withColumn("__cells", plan(F.col("__qv"), need, F.lit(None).cast("double")))
-    probes1 = r1.select(*q.columns, F.explode("__cells").alias("cell"))
-    scored1 = score_probes(probes1, ent, [c for c in pay if c != "__e"], metric).checkpoint()
-    best1 = _rank(scored1, q)
-    tau = (best1.groupBy("__q").agg(F.count(F.lit(1)).alias("__n"), F.max("__cost").alias("__tau"))
-           .join(q.select("__q", "__k"), "__q")
+    probes1 = r1.select(*qcols, F.explode("__cells").alias("cell"))
+    scored1 = score_probes(probes1, ent, others, metric)
+    if not exact:
+        return _finish(_rank(scored1, q), out_key, query_key, pay)
+    best1 = _rank(scored1, q).checkpoint()
+    tau = (best1.groupBy("__q", "__k").agg(F.count(F.lit(1)).alias("__n"),
+                                           F.max("__cost").alias("__tau"))
            .select("__q", F.when(F.col("__n") >= F.col("__k"), F.col("__tau")).alias("__tau")))
     q2 = q.join(tau, "__q", "left").withColumn(
         "__tau", F.coalesce(F.col("__tau"), F.lit(float("inf"))))
     r2 = q2.withColumn("__cells", plan(F.col("__qv"), need, F.col("__tau")))
-    probes2 = r2.select(*q.columns, F.explode("__cells").alias("cell"))
-    scored2 = score_probes(probes2, ent, [c for c in pay if c != "__e"], metric)
-    return _finish(_rank(best1.drop("__rank", "__k").unionByName(scored2), q), index.key,
-                   query_key, pay)
+    probes2 = r2.select(*qcols, F.explode("__cells").alias("cell"))
+    scored2 = score_probes(probes2, ent, others, metric)
+    merged = best1.drop("__rank", "__k").unionByName(scored2)
+    return _finish(_rank(merged, q), out_key, query_key, pay)
 
 
 def _rank(scored: DataFrame, q: DataFrame) -> DataFrame:
