@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from imagelake.functions.paths import extension
 from imagelake.operators.decode_report import byte_format
+from imagelake.plans import sql_parts as sql
 from imagelake.plans.common import (GLOB, IMAGE_ROOT, all_files, scanned_rows, table,
                                     with_folder, with_scan_key)
 from imagelake.session import work_path
@@ -106,3 +107,55 @@ def approx_distinct_images(spark: SparkSession, tables_dir: str, rsd: float = 0.
                  F.count_distinct("path").alias("files")))
 
 
+
+
+# --------------------------------------------------------------------------
+# Reference SQL (DuckDB, over the tables as views) for the jobs above.
+# --------------------------------------------------------------------------
+
+SCANNED_JPG_ROWS_SQL = f"""
+SELECT path, modificationTime, "length", content FROM image_files WHERE {sql.scan_rule()}
+"""
+
+FOLDER_JPG_LISTING_SQL = f"""
+SELECT DISTINCT path, "length" FROM image_files
+WHERE {sql.scan_rule(root=LISTED_FOLDER)} AND NOT contains(substr(path, {len(LISTED_FOLDER) + 1}), '/')
+"""
+
+PATH_URI_KEYS_SQL = f"""
+SELECT DISTINCT path, {sql.uri('path')} AS file_path FROM image_files
+"""
+
+FIRST_SCANNED_IMAGE_SQL = f"""
+SELECT DISTINCT path, content FROM ({sql.SCANNED}) ORDER BY path LIMIT 1
+"""
+
+SCANNED_AFTER_MOMENT_SQL = f"""
+SELECT DISTINCT path, modificationTime, "length" FROM image_files
+WHERE {sql.scan_rule()} AND modificationTime > TIMESTAMPTZ '2026-04-01 00:00:00+00'
+"""
+
+REPEATED_LISTING_PATHS_SQL = """
+SELECT path, count(*) AS times FROM image_files GROUP BY path HAVING count(*) > 1
+"""
+
+IDENTICAL_CONTENT_GROUPS_SQL = f"""
+WITH s AS (SELECT DISTINCT path, sha256(content) AS h, "length" FROM ({sql.SCANNED}))
+SELECT h AS content_hash, list_sort(list(path)) AS paths, count(*) AS copies,
+       max("length") AS "length"
+FROM s GROUP BY h HAVING count(*) >= 2
+"""
+
+EXTENSION_FORMAT_CENSUS_SQL = """
+WITH f AS (
+  SELECT DISTINCT path, "length",
+    lower(regexp_extract(regexp_extract(path, '[^/]*$', 0), '^.+\\.([^.]*)$', 1)) AS extension,
+    CASE WHEN "length" = 0 THEN 'empty'
+         WHEN substr(hex(content), 1, 16) = '89504E470D0A1A0A' THEN 'png'
+         WHEN substr(hex(content), 1, 4) = '5036'
+              AND substr(hex(content), 5, 2) IN ('20', '09', '0A', '0B', '0C', '0D') THEN 'ppm'
+         ELSE 'other' END AS format
+  FROM image_files)
+SELECT extension, format, count(*) AS files, sum("length")::BIGINT AS bytes
+FROM f GROUP BY extension, format
+"""

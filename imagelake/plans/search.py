@@ -15,11 +15,15 @@ from pyspark.sql import functions as F
 
 from imagelake.functions.vectors import (has_bad_element, is_valid_vector, is_zero_vector,
                                          vector_status)
+from imagelake.models.standins import GridMeanEncoder
+from imagelake.operators.inference import embed_images
 from imagelake.operators.audit import key_counts
 from imagelake.operators.validate import latest_valid_entries
 from imagelake.operators.vector_index import (CellIndex, choose_pivots, collect_centroids,
                                               new_index_path, range_pairs, search, write_index)
-from imagelake.plans.common import DIM, corpus, distinct_requests, embeddings, table
+from imagelake.plans import sql_parts as sql
+from imagelake.plans.common import (DIM, corpus, distinct_requests, embeddings, scanned_rows,
+                                    table, with_scan_key)
 from imagelake.session import work_path
 
 K = 10
@@ -259,3 +263,153 @@ def answer_search_requests_index(spark: SparkSession, tables_dir: str,
     return search(index, req, query_key="request_id", query_vector="qvec", k="k",
                   prefix="path_prefix", exact=False, n_probe="n_probe").select(
         "request_id", "rank", "file_path", F.col("cost").alias("distance"))
+
+
+def similar_images(spark: SparkSession, tables_dir: str, k: int = 5) -> DataFrame:
+    """Which k images are most like each one?  Embeds every scanned image with
+    the registered encoder and links it to its k nearest other images by L2."""
+    rows = with_scan_key(scanned_rows(spark, tables_dir)).select("file_path", "content")
+    embedded = (embed_images(rows, GridMeanEncoder())
+                .where(F.col("clip_embeddings").isNotNull())
+                .dropDuplicates(["file_path"])
+                .select("file_path", F.lit(0).cast("bigint").alias("id"), "clip_embeddings")
+                .checkpoint())
+    index = index_over(spark, embedded)
+    q = index.entries(spark).select("file_path", "clip_embeddings")
+    return search(index, q, query_key="file_path", query_vector="clip_embeddings", k=k,
+                  exclude_self="file_path", result_key="similar").select(
+        F.col("file_path").alias("query_path"), "rank", F.col("similar").alias("file_path"),
+        F.col("cost").alias("distance"))
+
+
+# --------------------------------------------------------------------------
+# Reference SQL (DuckDB, over the tables as views) for the jobs above.
+# --------------------------------------------------------------------------
+
+def _ranked(scored: str, order: str, k: str = "10") -> str:
+    return f"""
+SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY request_id ORDER BY {order})::INT AS rank
+               FROM ({scored}))
+WHERE rank <= {k}
+"""
+
+
+EXACT_L2_NEIGHBOURS_SQL = "SELECT request_id, rank, file_path, distance FROM (" + _ranked(f"""
+SELECT q.request_id, c.file_path, {sql.dist('q.query_vector', 'c.clip_embeddings')} AS distance
+FROM ({sql.VALID_QUERIES}) q, ({sql.CORPUS}) c""", "distance, file_path") + ")"
+
+EXACT_COSINE_NEIGHBOURS_SQL = "SELECT request_id, rank, file_path, distance FROM (" + _ranked(f"""
+SELECT q.request_id, c.file_path,
+       1 - list_inner_product(q.query_vector::DOUBLE[], c.clip_embeddings::DOUBLE[])
+           / ({sql.norm('q.query_vector')} * {sql.norm('c.clip_embeddings')}) AS distance
+FROM ({sql.VALID_QUERIES}) q, ({sql.CORPUS}) c
+WHERE list_bool_or(list_transform(q.query_vector, lambda x: x <> 0))
+  AND list_bool_or(list_transform(c.clip_embeddings, lambda x: x <> 0))""",
+                                                                                    "distance, file_path") + ")"
+
+EXACT_DOT_NEIGHBOURS_SQL = "SELECT request_id, rank, file_path, score FROM (" + _ranked(f"""
+SELECT q.request_id, c.file_path,
+       list_inner_product(q.query_vector::DOUBLE[], c.clip_embeddings::DOUBLE[]) AS score
+FROM ({sql.VALID_QUERIES}) q, ({sql.CORPUS}) c""", "score DESC, file_path") + ")"
+
+NEIGHBOUR_GRAPH_SQL = f"""
+SELECT file_path, rank, neighbor, distance FROM (
+  SELECT a.file_path, b.file_path AS neighbor,
+         {sql.dist('a.clip_embeddings', 'b.clip_embeddings')} AS distance,
+         row_number() OVER (PARTITION BY a.file_path
+                            ORDER BY {sql.dist('a.clip_embeddings', 'b.clip_embeddings')},
+                                     b.file_path)::INT AS rank
+  FROM ({sql.CORPUS}) a, ({sql.CORPUS}) b WHERE a.file_path <> b.file_path)
+WHERE rank <= 10
+"""
+
+NEAR_PAIRS_SQL = f"""
+SELECT a.file_path AS file_path_a, b.file_path AS file_path_b,
+       {sql.dist('a.clip_embeddings', 'b.clip_embeddings')} AS distance
+FROM ({sql.CORPUS}) a, ({sql.CORPUS}) b
+WHERE a.file_path < b.file_path AND {sql.dist('a.clip_embeddings', 'b.clip_embeddings')} <= 1.0
+"""
+
+INDEX_ENTRIES_SQL = f"""
+SELECT file_path, id, cell::INT AS cell, clip_embeddings
+FROM ({sql.cells_of(sql.CORPUS, keep='file_path, id, clip_embeddings')})
+"""
+
+CELL_SIZES_SQL = f"""
+WITH e AS ({sql.cells_of(sql.CORPUS, keep='file_path')})
+SELECT c.cell::INT AS cell, count(e.file_path)::BIGINT AS entries, avg(e.cell_distance) AS mean_distance
+FROM index_centroids c LEFT JOIN e ON e.cell = c.cell GROUP BY c.cell
+"""
+
+
+def _probe_sql(queries: str, vec: str, n_probe: str) -> str:
+    """(request_id, cell) for the ``n_probe`` centroids nearest each query."""
+    return f"""
+SELECT request_id, cell FROM (
+  SELECT q.request_id, c.cell,
+         row_number() OVER (PARTITION BY q.request_id
+                            ORDER BY {sql.dist(f'q.{vec}', 'c.centroid')}, c.cell) AS o, {n_probe} AS np
+  FROM ({queries}) q, index_centroids c)
+WHERE o <= np
+"""
+
+
+CELL_INDEX_SEARCH_SQL = f"""
+WITH e AS ({sql.cells_of(sql.CORPUS, keep='file_path, clip_embeddings')}),
+q AS ({sql.VALID_QUERIES}),
+p AS ({_probe_sql(sql.VALID_QUERIES, 'query_vector', '4')})
+SELECT request_id, rank, file_path, cell, distance FROM (
+  SELECT q.request_id, e.file_path, e.cell::INT AS cell,
+         {sql.dist('q.query_vector', 'e.clip_embeddings')} AS distance,
+         row_number() OVER (PARTITION BY q.request_id
+                            ORDER BY {sql.dist('q.query_vector', 'e.clip_embeddings')}, e.file_path)::INT AS rank
+  FROM q JOIN p USING (request_id) JOIN e ON e.cell = p.cell)
+WHERE rank <= 10
+"""
+
+REQUEST_STATUS_SQL = f"""
+WITH r AS (SELECT DISTINCT * FROM search_requests),
+k AS (SELECT file_path, bool_or({sql.valid('clip_embeddings')}) AS ok FROM image_embeddings
+      WHERE file_path IS NOT NULL GROUP BY file_path)
+SELECT r.request_id, CASE
+  WHEN r.query_vector IS NULL AND r.example_path IS NULL THEN 'no_query'
+  WHEN r.query_vector IS NULL AND k.file_path IS NULL THEN 'unknown_example'
+  WHEN r.query_vector IS NULL AND NOT k.ok THEN 'invalid_example'
+  WHEN r.query_vector IS NOT NULL AND len(r.query_vector) <> 512 THEN 'bad_dimension'
+  WHEN r.query_vector IS NOT NULL AND {sql.bad_element('r.query_vector')} THEN 'bad_element'
+  WHEN r.k IS NULL OR r.k < 1 THEN 'bad_k'
+  ELSE 'ok' END AS status
+FROM r LEFT JOIN k ON k.file_path = r.example_path
+"""
+
+_ANSWERABLE = f"""
+SELECT r.request_id, coalesce(r.query_vector, c.clip_embeddings) AS qvec, r.k, r.n_probe,
+       r.path_prefix
+FROM (SELECT DISTINCT * FROM search_requests) r
+LEFT JOIN ({sql.CORPUS}) c ON c.file_path = r.example_path
+WHERE r.k >= 1 AND {sql.valid('coalesce(r.query_vector, c.clip_embeddings)')}
+"""
+
+ANSWERED_REQUESTS_EXACT_SQL = f"""
+SELECT request_id, rank, file_path, distance FROM (
+  SELECT a.request_id, c.file_path, a.k, {sql.dist('a.qvec', 'c.clip_embeddings')} AS distance,
+         row_number() OVER (PARTITION BY a.request_id
+                            ORDER BY {sql.dist('a.qvec', 'c.clip_embeddings')}, c.file_path) AS rank
+  FROM ({_ANSWERABLE}) a, ({sql.CORPUS}) c
+  WHERE a.path_prefix IS NULL OR starts_with(c.file_path, a.path_prefix))
+WHERE rank <= k
+"""
+
+ANSWERED_REQUESTS_INDEX_SQL = f"""
+WITH a AS ({_ANSWERABLE}),
+e AS ({sql.cells_of(sql.CORPUS, keep='file_path, clip_embeddings')}),
+p AS ({_probe_sql('SELECT request_id, qvec, n_probe FROM a', 'qvec',
+                  'least(coalesce(q.n_probe, 8), 64)')})
+SELECT request_id, rank, file_path, distance FROM (
+  SELECT a.request_id, e.file_path, a.k, {sql.dist('a.qvec', 'e.clip_embeddings')} AS distance,
+         row_number() OVER (PARTITION BY a.request_id
+                            ORDER BY {sql.dist('a.qvec', 'e.clip_embeddings')}, e.file_path) AS rank
+  FROM a JOIN p USING (request_id) JOIN e ON e.cell = p.cell
+  WHERE a.path_prefix IS NULL OR starts_with(e.file_path, a.path_prefix))
+WHERE rank <= k
+"""
