@@ -20,11 +20,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from imagelake.functions.vectors import DEFAULT_DIM, is_valid_vector
-from imagelake.operators.changes import UPSERTS, decisive_changes
+from imagelake.operators.changes import UPSERTS, change_rank, decisive_changes
 from imagelake.operators.vector_index import (CellIndex, Centroids, assign_cells, centroids_frame,
                                               collect_centroids)
 
-STATE_COLUMNS = ("_commit_version", "__is_delete", "id")
+# The key state holds each changed key's last applied change as its full
+# order key (see ``changes.change_rank``), deletes included.
+STATE_SCHEMA = ("`{key}` string, __rank struct<_commit_version: bigint, __is_delete: int, "
+                "__order: bigint, __has_vector: int, __length: int, __vector: array<float>>")
 
 
 def _fs(spark: SparkSession, path: str):
@@ -95,8 +98,7 @@ def create_index(spark: SparkSession, root: str, entries: DataFrame, centroids:
     if latest_version(spark, root) is not None:
         raise FileExistsError(f"an index already exists under {root}")
     assigned = assign_cells(entries.select(key, vector, "id"), vector, centroids)
-    state = spark.createDataFrame(
-        [], f"`{key}` string, _commit_version bigint, __is_delete int, id bigint")
+    state = spark.createDataFrame([], STATE_SCHEMA.format(key=key))
     n = assigned.count()
     report = spark.createDataFrame(
         [(1, n, 0, 0, 0, None)],
@@ -125,15 +127,10 @@ def sync_index(spark: SparkSession, root: str, changes: DataFrame, key: str = "f
     state = spark.read.parquet(f"{prev_path}/key_state")
 
     decisive = decisive_changes(changes, key).select(
-        key, vector, "id", "_change_type", "_commit_version",
-        (F.col("_change_type") == "delete").cast("int").alias("__is_delete"))
-    rank = F.struct("_commit_version", "__is_delete", "id")
-    old_rank = F.struct(F.col("__s_v"), F.col("__s_d"), F.col("__s_i"))
-    applied = (decisive.join(state.select(key, F.col("_commit_version").alias("__s_v"),
-                                          F.col("__is_delete").alias("__s_d"),
-                                          F.col("id").alias("__s_i")), key, "left")
-               .where(F.col("__s_v").isNull() | (rank > old_rank))
-               .drop("__s_v", "__s_d", "__s_i")).checkpoint()
+        key, vector, "id", "_change_type", change_rank("id", vector).alias("__rank"))
+    applied = (decisive.join(state.select(key, F.col("__rank").alias("__old")), key, "left")
+               .where(F.col("__old").isNull() | (F.col("__rank") > F.col("__old")))
+               .drop("__old")).checkpoint()
 
     upsert_ok = F.col("_change_type").isin(*UPSERTS) & is_valid_vector(vector, dim)
     kept = entries.join(applied.select(key), key, "left_anti")
@@ -142,10 +139,8 @@ def sync_index(spark: SparkSession, root: str, changes: DataFrame, key: str = "f
     new_entries = kept.select(key, vector, "id", "cell", "cell_distance",
                               "unit_distance").unionByName(
         fresh.select(key, vector, "id", "cell", "cell_distance", "unit_distance"))
-    new_state = (state.unionByName(applied.select(key, "_commit_version", "__is_delete", "id"))
-                 .groupBy(key).agg(F.max_by(F.struct(*STATE_COLUMNS), F.struct(*STATE_COLUMNS))
-                                   .alias("__s"))
-                 .select(key, *[F.col(f"__s.{c}").alias(c) for c in STATE_COLUMNS]))
+    new_state = (state.unionByName(applied.select(key, "__rank"))
+                 .groupBy(key).agg(F.max("__rank").alias("__rank")))
     report = applied.agg(
         F.lit(current + 1).cast("long").alias("version"),
         F.lit(None).cast("long").alias("entries"),

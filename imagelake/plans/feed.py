@@ -250,8 +250,7 @@ def _synced_sql(moment_filter: str) -> str:
     decisive = f"""
 SELECT * FROM embedding_changes
 WHERE _change_type IN ('insert', 'update_postimage', 'delete') {moment_filter}
-QUALIFY row_number() OVER (PARTITION BY file_path ORDER BY _commit_version DESC,
-                           (_change_type = 'delete') DESC, id DESC) = 1
+QUALIFY row_number() OVER (PARTITION BY file_path ORDER BY {sql.CHANGE_ORDER}) = 1
 """
     entries = f"""
 SELECT file_path, id, clip_embeddings FROM ({sql.CORPUS})

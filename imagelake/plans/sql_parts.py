@@ -72,11 +72,15 @@ WHERE __o = 1
 """
 
 
-# Feed rows whose change decides their key: highest version, delete first at
-# equal version, then the largest id.
-DECISIVE = """
+# Order of a key's changes: highest version, delete first at equal version,
+# then the largest id, then by content (non-null, longer, larger vector).
+CHANGE_ORDER = """_commit_version DESC, (_change_type = 'delete') DESC, id DESC,
+  (clip_embeddings IS NOT NULL) DESC, len(clip_embeddings) DESC NULLS LAST,
+  clip_embeddings DESC NULLS LAST"""
+
+# Feed rows whose change decides their key.
+DECISIVE = f"""
 SELECT * FROM embedding_changes
 WHERE _change_type IN ('insert', 'update_postimage', 'delete')
-QUALIFY row_number() OVER (PARTITION BY file_path ORDER BY _commit_version DESC,
-                           (_change_type = 'delete') DESC, id DESC) = 1
+QUALIFY row_number() OVER (PARTITION BY file_path ORDER BY {CHANGE_ORDER}) = 1
 """
