@@ -15,13 +15,13 @@ it away, as it is a column expression.
 from __future__ import annotations
 
 import hashlib
-import pickle
 import time
 from collections.abc import Iterator
 from typing import Any
 
 import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import (ArrayType, BinaryType, DoubleType, FloatType, IntegerType,
@@ -38,12 +38,13 @@ DEFAULT_MODEL_BATCH = 32
 _LOADED: dict[str, ImageModel] = {}
 
 
-def _model_id(model: ImageModel) -> str:
-    return model.cache_key() + ":" + hashlib.sha1(pickle.dumps(model)).hexdigest()
+def model_id(model: ImageModel) -> str:
+    """Identity of a model and its settings (computed on the driver)."""
+    return model.cache_key() + ":" + hashlib.sha1(cloudpickle.dumps(model)).hexdigest()
 
 
-def loaded_model(model: ImageModel) -> ImageModel:
-    key = _model_id(model)
+def loaded_model(model: ImageModel, key: str | None = None) -> ImageModel:
+    key = key or model_id(model)
     cached = _LOADED.get(key)
     if cached is None:
         model.load()  # a load failure propagates and fails the task, hence the job
@@ -124,9 +125,10 @@ def model_udf(model: ImageModel, batch_size: int = DEFAULT_MODEL_BATCH, decode:
     if with_timing:
         fields.append(StructField("seconds", DoubleType()))
     result_type = StructType(fields)
+    key = model_id(model)
 
     def run(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        m = loaded_model(model)
+        m = loaded_model(model, key)
         for contents in batches:
             values, errors, seconds = run_model_on_batch(m, contents, batch_size, decode)
             frame = {"value": [_normalise(v) for v in values], "error": errors}
