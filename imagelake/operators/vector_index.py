@@ -364,7 +364,7 @@ def _salts(spark: SparkSession, entry_counts: dict[int, int], probe_counts: dict
 
 def score_probes(probes: DataFrame, entries: DataFrame, payload: list[str], metric: str,
                  mode: str = "topk", radius: float | None = None,
-                 entry_block: int = ENTRY_BLOCK, query_block: int = QUERY_BLOCK) -> DataFrame:
+                 entry_block: int | None = None, query_block: int | None = None) -> DataFrame:
     """Score every probe row (query, cell) against the entries of its cell.
 
     ``probes``: ``__q, __qv, cell`` and ``__k`` (top-k mode), optionally
@@ -373,6 +373,8 @@ def score_probes(probes: DataFrame, entries: DataFrame, payload: list[str], metr
     ``__q, __e, __cost`` plus ``payload``: per group, each query's best ``__k``
     rows (top-k) or every row within ``radius`` (range)."""
     spark = probes.sparkSession
+    entry_block = entry_block or ENTRY_BLOCK
+    query_block = query_block or QUERY_BLOCK
     probe_counts = {r["cell"]: r["n"] for r in
                     probes.groupBy("cell").agg(F.count(F.lit(1)).alias("n")).collect()}
     if not probe_counts:

@@ -43,8 +43,12 @@ def scan_images(spark: SparkSession, root: str, glob: str = DEFAULT_GLOB,
 
 def list_images(spark: SparkSession, folder: str, glob: str = DEFAULT_GLOB) -> DataFrame:
     """Files directly inside ``folder`` matching ``glob``: ``path, length``.
-    Only those two columns are selected, so the scan never reads file bytes."""
-    return (_reader(spark, glob, recursive=False).load(folder)
+
+    The folder's own file glob is loaded, so subfolders are neither listed nor
+    taken for partition directories.  Only two columns are selected, so the
+    scan never reads file bytes."""
+    pattern = folder.rstrip("/") + "/" + glob
+    return (spark.read.format("binaryFile").schema(BINARY_FILE_SCHEMA).load(pattern)
             .where(F.col("length") > 0).select("path", "length"))
 
 
