@@ -21,8 +21,8 @@ from pyspark.sql import functions as F
 
 from imagelake.functions.vectors import DEFAULT_DIM, is_valid_vector
 from imagelake.operators.changes import UPSERTS, change_rank, decisive_changes
-from imagelake.operators.vector_index import (CellIndex, Centroids, assign_cells, centroids_frame,
-                                              collect_centroids)
+from imagelake.operators.vector_index import (CELLS_SCHEMA, CellIndex, Centroids, assign_cells,
+                                              centroids_frame, collect_centroids, read_entries)
 
 # The key state holds each changed key's last applied change as its full
 # order key (see ``changes.change_rank``), deletes included.
@@ -72,7 +72,7 @@ def open_version(spark: SparkSession, root: str, version: int | None = None,
         raise FileNotFoundError(f"no complete index version under {root}")
     path = version_path(root, v)
     cents = collect_centroids(spark.read.parquet(f"{path}/centroids"))
-    stats = spark.read.parquet(f"{path}/cells").toPandas()
+    stats = spark.read.schema(CELLS_SCHEMA).parquet(f"{path}/cells").toPandas()
     return CellIndex(path, key, vector, ("id",), cents, stats)
 
 
@@ -80,7 +80,7 @@ def _write_version(spark: SparkSession, path: str, entries: DataFrame, centroids
                    state: DataFrame, report: DataFrame, key: str) -> None:
     (entries.repartitionByRange("cell", key)
      .write.mode("errorifexists").partitionBy("cell").parquet(f"{path}/entries"))
-    written = spark.read.parquet(f"{path}/entries")
+    written = read_entries(spark, path, key)
     (written.groupBy("cell").agg(F.count(F.lit(1)).alias("entries"),
                                  F.max("cell_distance").alias("radius"),
                                  F.max("unit_distance").alias("unit_radius"))
@@ -123,8 +123,8 @@ def sync_index(spark: SparkSession, root: str, changes: DataFrame, key: str = "f
         raise FileNotFoundError(f"no index under {root}; create one first")
     prev = open_version(spark, root, current, key, vector)
     prev_path = version_path(root, current)
-    entries = spark.read.parquet(f"{prev_path}/entries")
-    state = spark.read.parquet(f"{prev_path}/key_state")
+    entries = read_entries(spark, prev_path, key, vector)
+    state = spark.read.schema(STATE_SCHEMA.format(key=key)).parquet(f"{prev_path}/key_state")
 
     decisive = decisive_changes(changes, key).select(
         key, vector, "id", "_change_type", change_rank("id", vector).alias("__rank"))

@@ -171,6 +171,13 @@ def nearest_cells(df: DataFrame, vector: str, centroids: Centroids, n: int | str
 # index versions
 # --------------------------------------------------------------------------
 
+def entries_schema(key: str = "file_path", vector: str = "clip_embeddings") -> str:
+    """Declared schema of an index version's entries (an emptied index has no
+    files to infer it from)."""
+    return (f"`{key}` string, `{vector}` array<float>, id bigint, cell_distance double, "
+            f"unit_distance double, cell int")
+
+
 @dataclass
 class CellIndex:
     path: str
@@ -181,10 +188,18 @@ class CellIndex:
     stats: pd.DataFrame      # cell, entries, radius, unit_radius (non-empty cells)
 
     def entries(self, spark: SparkSession) -> DataFrame:
-        return spark.read.parquet(f"{self.path}/entries")
+        return read_entries(spark, self.path, self.key, self.vector)
 
     def cells_frame(self, spark: SparkSession) -> DataFrame:
-        return spark.read.parquet(f"{self.path}/cells")
+        return spark.read.schema(CELLS_SCHEMA).parquet(f"{self.path}/cells")
+
+
+CELLS_SCHEMA = "cell int, entries bigint, radius double, unit_radius double"
+
+
+def read_entries(spark: SparkSession, path: str, key: str = "file_path",
+                 vector: str = "clip_embeddings") -> DataFrame:
+    return spark.read.schema(entries_schema(key, vector)).parquet(f"{path}/entries")
 
 
 def write_index(entries: DataFrame, centroids: Centroids, path: str, key: str = "file_path",
@@ -201,7 +216,7 @@ def write_index(entries: DataFrame, centroids: Centroids, path: str, key: str =
     cols = [key, vector, *metadata, "cell", "cell_distance", "unit_distance"]
     (df.select(*cols).repartitionByRange("cell", key)
      .write.mode("errorifexists").partitionBy("cell").parquet(f"{path}/entries"))
-    written = spark.read.parquet(f"{path}/entries")
+    written = read_entries(spark, path, key, vector)
     stats_df = written.groupBy("cell").agg(
         F.count(F.lit(1)).alias("entries"),
         F.max("cell_distance").alias("radius"),
@@ -209,14 +224,14 @@ def write_index(entries: DataFrame, centroids: Centroids, path: str, key: str =
     stats_df.coalesce(1).write.mode("errorifexists").parquet(f"{path}/cells")
     centroids_frame(spark, centroids).coalesce(1).write.mode("errorifexists").parquet(
         f"{path}/centroids")
-    stats = spark.read.parquet(f"{path}/cells").toPandas()
+    stats = spark.read.schema(CELLS_SCHEMA).parquet(f"{path}/cells").toPandas()
     return CellIndex(path, key, vector, tuple(metadata), centroids, stats)
 
 
 def open_index(spark: SparkSession, path: str, key: str = "file_path",
                vector: str = "clip_embeddings", metadata: tuple[str, ...] = ("id",)) -> CellIndex:
     cents = collect_centroids(spark.read.parquet(f"{path}/centroids"))
-    stats = spark.read.parquet(f"{path}/cells").toPandas()
+    stats = spark.read.schema(CELLS_SCHEMA).parquet(f"{path}/cells").toPandas()
     return CellIndex(path, key, vector, tuple(metadata), cents, stats)
 
 
