@@ -77,14 +77,20 @@ def open_version(spark: SparkSession, root: str, version: int | None = None,
 
 
 def _write_version(spark: SparkSession, path: str, entries: DataFrame, centroids: Centroids,
-                   state: DataFrame, report: DataFrame, key: str) -> None:
+                   state: DataFrame, report, key: str) -> None:
+    """Write a version; ``report`` is a DataFrame or a function of the number
+    of entries written that returns one."""
     (entries.repartitionByRange("cell", key)
      .write.mode("errorifexists").partitionBy("cell").parquet(f"{path}/entries"))
     written = read_entries(spark, path, key)
-    (written.groupBy("cell").agg(F.count(F.lit(1)).alias("entries"),
-                                 F.max("cell_distance").alias("radius"),
-                                 F.max("unit_distance").alias("unit_radius"))
-     .coalesce(1).write.mode("errorifexists").parquet(f"{path}/cells"))
+    stats = (written.groupBy("cell").agg(F.count(F.lit(1)).alias("entries"),
+                                         F.max("cell_distance").alias("radius"),
+                                         F.max("unit_distance").alias("unit_radius"))
+             .toPandas())
+    spark.createDataFrame(stats, CELLS_SCHEMA).coalesce(1).write.mode("errorifexists").parquet(
+        f"{path}/cells")
+    if callable(report):
+        report = report(int(stats["entries"].sum()) if len(stats) else 0)
     centroids_frame(spark, centroids).coalesce(1).write.mode("errorifexists").parquet(
         f"{path}/centroids")
     state.write.mode("errorifexists").parquet(f"{path}/key_state")
@@ -99,11 +105,12 @@ def create_index(spark: SparkSession, root: str, entries: DataFrame, centroids:
         raise FileExistsError(f"an index already exists under {root}")
     assigned = assign_cells(entries.select(key, vector, "id"), vector, centroids)
     state = spark.createDataFrame([], STATE_SCHEMA.format(key=key))
-    n = assigned.count()
-    report = spark.createDataFrame(
-        [(1, n, 0, 0, 0, None)],
-        "version long, entries long, upserts long, deletes long, rejected long, "
-        "synced_until timestamp")
+
+    def report(n: int) -> DataFrame:
+        return spark.createDataFrame(
+            [(1, n, 0, 0, 0, None)],
+            "version long, entries long, upserts long, deletes long, rejected long, "
+            "synced_until timestamp")
     _write_version(spark, version_path(root, 1), assigned, centroids, state, report, key)
     return open_version(spark, root, 1, key, vector)
 

@@ -64,9 +64,6 @@ def quarantine_reasons(df: DataFrame, key: str = "file_path", column: str = "cli
     joined = staged.join(winners, key, "left")
     reason = F.coalesce(F.col("__fault"),
                         F.when(F.col(order) != F.col("__win"), F.lit("duplicate_key")))
-    # Exact copies share the winning order value; all but one of them are
-    # duplicates.  Rows with equal ``order`` are identical by the table's
-    # promise, so count them and mark the extras.
     return joined.withColumn("reason", reason).drop("__fault", "__win")
 
 
@@ -78,8 +75,9 @@ def split_clean(df: DataFrame, key: str = "file_path", column: str = "clip_embed
     are quarantined as duplicate_key)."""
     marked = quarantine_reasons(df, key, column, order, dim)
     ok = marked.where(F.col("reason").isNull())
-    # Copies of the winning row: number them within (key, order) and keep one.
-    copies = ok.groupBy(key, order, column).agg(F.count(F.lit(1)).alias("__n"))
+    # Copies of the winning row share (key, order): keep one, quarantine the rest.
+    copies = ok.groupBy(key, order).agg(F.first(column).alias(column),
+                                        F.count(F.lit(1)).alias("__n"))
     clean = copies.select(key, column, order)
     extra = (copies.where(F.col("__n") > 1)
              .withColumn("__rep", F.explode(F.sequence(F.lit(2), F.col("__n"))))

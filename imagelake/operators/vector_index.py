@@ -73,13 +73,14 @@ class Centroids:
 
 def collect_centroids(df: DataFrame, cell: str = "cell", vector: str = "centroid") -> Centroids:
     """Load a centroid table (one row per cell) after checking that it is small."""
-    n = df.count()
-    if n == 0:
+    rows = (df.select(F.col(cell).cast("int").alias("cell"),
+                      F.col(vector).cast("array<double>").alias("v"))
+            .limit(MAX_CELLS + 1).collect())
+    if not rows:
         raise ValueError("the centroid table is empty")
-    if n > MAX_CELLS:
-        raise ValueError(f"{n} cells exceed the supported {MAX_CELLS}")
-    rows = df.select(F.col(cell).cast("int").alias("cell"),
-                     F.col(vector).cast("array<double>").alias("v")).orderBy("cell").collect()
+    if len(rows) > MAX_CELLS:
+        raise ValueError(f"more than {MAX_CELLS} cells are not supported")
+    rows = sorted(rows, key=lambda r: r["cell"])
     vectors = np.array([r["v"] for r in rows], dtype=np.float64)
     if vectors.nbytes > MAX_CENTROID_BYTES:
         raise ValueError("centroids are too large to broadcast")
@@ -190,6 +191,10 @@ class CellIndex:
     def entries(self, spark: SparkSession) -> DataFrame:
         return read_entries(spark, self.path, self.key, self.vector)
 
+    def cell_counts(self) -> dict[int, int]:
+        """Entries per non-empty cell (from the stats collected at open)."""
+        return {int(c): int(n) for c, n in zip(self.stats["cell"], self.stats["entries"])}
+
     def cells_frame(self, spark: SparkSession) -> DataFrame:
         return spark.read.schema(CELLS_SCHEMA).parquet(f"{self.path}/cells")
 
@@ -379,14 +384,16 @@ def _salts(spark: SparkSession, entry_counts: dict[int, int], probe_counts: dict
 
 def score_probes(probes: DataFrame, entries: DataFrame, payload: list[str], metric: str,
                  mode: str = "topk", radius: float | None = None,
-                 entry_block: int | None = None, query_block: int | None = None) -> DataFrame:
+                 entry_block: int | None = None, query_block: int | None = None,
+                 entry_counts: dict[int, int] | None = None) -> DataFrame:
     """Score every probe row (query, cell) against the entries of its cell.
 
     ``probes``: ``__q, __qv, cell`` and ``__k`` (top-k mode), optionally
     ``__self`` (exclude that entry key) and ``__prefix`` (entry keys must start
     with it).  ``entries``: ``__e, __ev, cell`` plus ``payload``.  Returns
     ``__q, __e, __cost`` plus ``payload``: per group, each query's best ``__k``
-    rows (top-k) or every row within ``radius`` (range)."""
+    rows (top-k) or every row within ``radius`` (range).  ``entry_counts``
+    (entries per cell, from the index's cell stats) saves counting them."""
     spark = probes.sparkSession
     entry_block = entry_block or ENTRY_BLOCK
     query_block = query_block or QUERY_BLOCK
@@ -396,8 +403,11 @@ def score_probes(probes: DataFrame, entries: DataFrame, payload: list[str], metr
         return _empty_result(spark, probes, entries, payload)
     probed = sorted(probe_counts)
     ent = entries.where(F.col("cell").isin(probed))
-    entry_counts = {r["cell"]: r["n"] for r in
-                    ent.groupBy("cell").agg(F.count(F.lit(1)).alias("n")).collect()}
+    if entry_counts is None:
+        entry_counts = {r["cell"]: r["n"] for r in
+                        ent.groupBy("cell").agg(F.count(F.lit(1)).alias("n")).collect()}
+    else:
+        entry_counts = {c: n for c, n in entry_counts.items() if c in probe_counts}
     salts = F.broadcast(_salts(spark, entry_counts, probe_counts, entry_block, query_block))
     ent_s = (ent.join(salts, "cell")
              .withColumn("__es", F.pmod(F.xxhash64(F.col("__e")), F.col("esalts")).cast("int"))
@@ -511,6 +521,7 @@ def search(index: CellIndex, queries: DataFrame, *, query_key: str, query_vector
         F.col(index.key).alias("__e"), F.col(index.vector).alias("__ev"), "cell",
         *[c for c in payload if c != "cell"])
     pay = list(dict.fromkeys(["cell", *payload]))
+    counts = None if entries is not None else index.cell_counts()
     kcol = F.col(k) if isinstance(k, str) else F.lit(int(k))
     use_np = not exact and min_candidates is None
     q = queries.select(
@@ -527,7 +538,7 @@ def search(index: CellIndex, queries: DataFrame, *, query_key: str, query_vector
     if use_np:
         routed = nearest_cells(q, "__qv", index.centroids, "__np", "__cells")
         probes = routed.select(*qcols, F.explode("__cells").alias("cell"))
-        scored = score_probes(probes, ent, others, metric)
+        scored = score_probes(probes, ent, others, metric, entry_counts=counts)
         return _finish(_rank(scored, q), out_key, query_key, pay)
     plan = _plan_udf(spark, index.centroids, index.stats, metric)
     extra = 1 if exclude_self else 0
@@ -536,7 +547,7 @@ def search(index: CellIndex, queries: DataFrame, *, query_key: str, query_vector
         need = F.greatest(need, F.lit(int(min_candidates)))
     r1 = q.withColumn("__cells", plan(F.col("__qv"), need, F.lit(None).cast("double")))
     probes1 = r1.select(*qcols, F.explode("__cells").alias("cell"))
-    scored1 = score_probes(probes1, ent, others, metric)
+    scored1 = score_probes(probes1, ent, others, metric, entry_counts=counts)
     if not exact:
         return _finish(_rank(scored1, q), out_key, query_key, pay)
     best1 = _rank(scored1, q).checkpoint()
@@ -547,7 +558,7 @@ def search(index: CellIndex, queries: DataFrame, *, query_key: str, query_vector
         "__tau", F.coalesce(F.col("__tau"), F.lit(float("inf"))))
     r2 = q2.withColumn("__cells", plan(F.col("__qv"), need, F.col("__tau")))
     probes2 = r2.select(*qcols, F.explode("__cells").alias("cell"))
-    scored2 = score_probes(probes2, ent, others, metric)
+    scored2 = score_probes(probes2, ent, others, metric, entry_counts=counts)
     merged = best1.drop("__rank", "__k").unionByName(scored2)
     return _finish(_rank(merged, q), out_key, query_key, pay)
 
@@ -585,7 +596,8 @@ def range_pairs(index: CellIndex, radius: float, exact: bool = True, n_probe: in
     else:
         routed = nearest_cells(q, "__qv", index.centroids, n_probe, "__cells")
         probes = routed.select(*q.columns, F.explode("__cells").alias("cell"))
-    scored = score_probes(probes, ent, [], "l2", mode="range", radius=radius)
+    scored = score_probes(probes, ent, [], "l2", mode="range", radius=radius,
+                          entry_counts=index.cell_counts())
     return scored.select(F.col("__q").alias(key_a), F.col("__e").alias(key_b),
                          F.col("__cost").alias("distance"))
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from imagelake.operators.changes import (decisive_changes, feed_row_status, merge_into_table,
-                                         sync_audit, table_changes)
+                                         row_digest, sync_audit, table_changes)
 from imagelake.operators.changes import changes_until
 from imagelake.operators.index_sync import create_index, index_entries, sync_index
 from imagelake.operators.vector_index import collect_centroids
@@ -35,10 +35,11 @@ def change_feed_validate(spark: SparkSession, tables_dir: str,
                          quarantine_path: str | None = None) -> DataFrame:
     """Rows and distinct rows per (change type, vector status); rows that are
     not ok are written to a quarantine table."""
-    rows = feed(spark, tables_dir).withColumn("status", feed_row_status(feed(spark, tables_dir)))
-    (rows.where(F.col("status") != "ok")
+    f = feed(spark, tables_dir)
+    rows = row_digest(f).withColumn("status", feed_row_status(f))
+    (rows.where(F.col("status") != "ok").drop("__row")
      .write.mode("errorifexists").parquet(quarantine_path or work_path(spark, "feed_quarantine")))
-    per_row = rows.groupBy(*rows.columns).agg(F.count(F.lit(1)).alias("__n"))
+    per_row = rows.groupBy("__row", "_change_type", "status").agg(F.count(F.lit(1)).alias("__n"))
     return (per_row.groupBy("_change_type", "status")
             .agg(F.sum("__n").cast("bigint").alias("rows"),
                  F.count(F.lit(1)).cast("bigint").alias("distinct_rows")))
@@ -46,8 +47,9 @@ def change_feed_validate(spark: SparkSession, tables_dir: str,
 
 def change_feed_commit_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per commit: its time and the keys it inserted, updated and deleted."""
-    f = feed(spark, tables_dir)
-    per_row = f.groupBy(*f.columns).agg(F.count(F.lit(1)).alias("__n"))
+    f = row_digest(feed(spark, tables_dir))
+    per_row = f.groupBy("__row", "file_path", "_change_type", "_commit_version",
+                        "_commit_timestamp").agg(F.count(F.lit(1)).alias("__n"))
     t = F.col("_change_type")
     return (per_row.groupBy("_commit_version")
             .agg(F.min("_commit_timestamp").alias("commit_time"),

@@ -33,7 +33,10 @@ RECALL_PROBES = (1, 4, 8, 16, 64)
 
 
 def index_over(spark: SparkSession, entries: DataFrame, centroids=None) -> CellIndex:
-    """Write a fresh index version of ``entries`` (file_path, id, vector)."""
+    """Write a fresh index version of ``entries`` (file_path, id, vector).
+    The entries are checkpointed first: picking reference points and writing
+    the index both read them."""
+    entries = entries.checkpoint()
     cents = centroids if centroids is not None else choose_pivots(entries, "clip_embeddings",
                                                                  "file_path")
     return write_index(entries, cents, new_index_path(work_path(spark, "index")),
