@@ -9,9 +9,11 @@ against either.
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import (BinaryType, LongType, StringType, StructField,
+from pyspark.sql.types import (BinaryType, IntegerType, LongType, StringType, StructField,
                                StructType, TimestampType)
 
 from imagelake.functions.paths import file_uri, scan_rule
@@ -80,3 +82,42 @@ def with_row_id(df: DataFrame, name: str = "id") -> DataFrame:
     """A unique 64-bit row id.  Values depend on partitioning; uniqueness holds
     within one DataFrame evaluation."""
     return df.withColumn(name, F.monotonically_increasing_id())
+
+
+RASTER_FIELDS = ("height", "width", "channels", "pixels", "error")
+
+RASTER_TYPE = StructType([
+    StructField("height", IntegerType()), StructField("width", IntegerType()),
+    StructField("channels", IntegerType()), StructField("pixels", BinaryType()),
+    StructField("error", StringType()),
+])
+
+
+@F.pandas_udf(RASTER_TYPE)
+def _bgr_to_rgb(h: pd.Series, w: pd.Series, c: pd.Series, data: pd.Series) -> pd.DataFrame:
+    out = []
+    for hh, ww, cc, raw in zip(h, w, c, data):
+        if hh is None or hh < 0 or raw is None or cc not in (1, 3, 4):
+            out.append((None, None, None, None, "not a decodable image"))
+            continue
+        px = np.frombuffer(bytes(raw), dtype=np.uint8).reshape(int(hh), int(ww), int(cc))
+        rgb = np.repeat(px, 3, axis=2) if cc == 1 else px[:, :, 2::-1]
+        out.append((int(hh), int(ww), int(cc), np.ascontiguousarray(rgb).tobytes(), None))
+    return pd.DataFrame(out, columns=list(RASTER_FIELDS))
+
+
+def read_images(spark: SparkSession, root: str, glob: str = DEFAULT_GLOB,
+                recursive: bool = True) -> DataFrame:
+    """Decode image files with Spark's ``image`` source (JPEG, PNG and the other
+    formats the JVM reads): ``path, height, width, channels, pixels, error``.
+
+    The source stores pixels as BGR(A); they are reordered to RGB here, grey
+    is copied to three channels and alpha dropped, as the bytes decoder does.
+    A file the JVM cannot decode keeps its row with null raster and an error."""
+    images = (spark.read.format("image").option("dropInvalid", "false")
+              .option("pathGlobFilter", glob)
+              .option("recursiveFileLookup", "true" if recursive else "false").load(root))
+    img = F.col("image")
+    decoded = images.select(img.origin.alias("path"),
+                            _bgr_to_rgb(img.height, img.width, img.nChannels, img.data).alias("r"))
+    return decoded.select("path", *[F.col(f"r.{f}").alias(f) for f in RASTER_FIELDS])

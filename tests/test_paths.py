@@ -93,3 +93,22 @@ def test_listing_reads_no_bytes(spark, folder):
     assert sorted(p[len(root):] for p in (r.path for r in df.collect())) == ["a.jpg", "sp ace.jpg"]
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "content" not in plan.split("ReadSchema")[-1].split("\n")[0]
+
+
+def test_image_source_gives_rgb_like_the_bytes_decoder(spark, tmp_path):
+    import numpy as np
+
+    from imagelake.operators.codecs import decode_image, encode_png
+    from imagelake.sources.files import read_images
+
+    px = np.zeros((2, 3, 3), dtype=np.uint8)
+    px[..., 0], px[..., 1], px[..., 2] = 10, 20, 30
+    grey = np.arange(12, dtype=np.uint8).reshape(3, 4, 1) * 20
+    (tmp_path / "rgb.jpg").write_bytes(encode_png(px))        # PNG bytes under a .jpg name
+    (tmp_path / "grey.jpg").write_bytes(encode_png(grey))
+    (tmp_path / "bad.jpg").write_bytes(b"made-up junk, not an image")
+    rows = {r.path.rsplit("/", 1)[-1]: r for r in read_images(spark, "file:" + str(tmp_path)).collect()}
+    for name in ("rgb.jpg", "grey.jpg"):
+        want, stored = decode_image((tmp_path / name).read_bytes())
+        assert rows[name].pixels == want.tobytes() and rows[name].channels == stored
+    assert rows["bad.jpg"].pixels is None and rows["bad.jpg"].error
