@@ -16,6 +16,7 @@ Only changed keys are assigned a cell again; unchanged entries keep theirs.
 
 from __future__ import annotations
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -107,10 +108,12 @@ def create_index(spark: SparkSession, root: str, entries: DataFrame, centroids:
     state = spark.createDataFrame([], STATE_SCHEMA.format(key=key))
 
     def report(n: int) -> DataFrame:
+        pdf = pd.DataFrame({"version": [1], "entries": [n], "upserts": [0], "deletes": [0],
+                            "rejected": [0], "synced_until": pd.Series([pd.NaT],
+                                                                       dtype="datetime64[us]")})
         return spark.createDataFrame(
-            [(1, n, 0, 0, 0, None)],
-            "version long, entries long, upserts long, deletes long, rejected long, "
-            "synced_until timestamp")
+            pdf, "version long, entries long, upserts long, deletes long, rejected long, "
+                 "synced_until timestamp")
     _write_version(spark, version_path(root, 1), assigned, centroids, state, report, key)
     return open_version(spark, root, 1, key, vector)
 

@@ -308,12 +308,17 @@ def _score_group(metric: str, mode: str, radius: float | None, payload: list[str
         en = np.sqrt(np.einsum("ij,ij->i", E, E))
         ekeys = edf["__e"].astype(object).values
         ekeys_str = np.array([str(x) for x in ekeys], dtype=object)
+        # Fixed-width unicode copy: vectorised prefix tests and code-point comparisons.
+        ekeys_u = ekeys_str.astype(str)
+        position = {k: i for i, k in enumerate(ekeys_str)}
         has_prefix = "__prefix" in qdf.columns
         has_self = "__self" in qdf.columns
         rows: dict[str, list] = {c: [] for c in out_cols}
         Qall = _stack(qdf["__qv"].values)
         qn_all = np.sqrt(np.einsum("ij,ij->i", Qall, Qall))
         en_max = float(en.max()) if len(en) else 0.0
+        base_allowed = (en > 0) if metric == "cosine" else np.ones(len(E), dtype=bool)
+        prefix_masks: dict[str, np.ndarray] = {}
         step = max(1, (1 << 24) // max(1, len(E)))
         for s in range(0, len(qdf), step):
             Q = Qall[s:s + step]
@@ -321,19 +326,23 @@ def _score_group(metric: str, mode: str, radius: float | None, payload: list[str
             A = _cost_matrix(metric, Q, E, qn, en)
             for j in range(len(Q)):
                 i = s + j
-                allowed = np.ones(len(E), dtype=bool)
-                if metric == "cosine":
-                    allowed &= en > 0
+                allowed = base_allowed
                 if has_prefix:
                     p = qdf["__prefix"].iloc[i]
-                    if p is not None and not (isinstance(p, float) and math.isnan(p)):
-                        allowed &= np.array([k.startswith(p) for k in ekeys_str], dtype=bool)
+                    if isinstance(p, str):
+                        if p not in prefix_masks:
+                            prefix_masks[p] = np.char.startswith(ekeys_u, p)
+                        allowed = allowed & prefix_masks[p]
                 if has_self:
                     sk = qdf["__self"].iloc[i]
                     if sk is not None:
-                        allowed &= ekeys_str != str(sk)
                         if mode == "range":
-                            allowed &= ekeys_str > str(sk)
+                            allowed = allowed & (ekeys_u > str(sk))
+                        else:
+                            at = position.get(str(sk))
+                            if at is not None:
+                                allowed = allowed.copy()
+                                allowed[at] = False
                 idx = np.nonzero(allowed)[0]
                 if len(idx) == 0:
                     continue
@@ -379,7 +388,9 @@ def _salts(spark: SparkSession, entry_counts: dict[int, int], probe_counts: dict
         if p == 0 or n == 0:
             continue
         rows.append((int(cell), int(math.ceil(n / entry_block)), int(math.ceil(p / query_block))))
-    return spark.createDataFrame(rows, "cell int, esalts int, qsalts int")
+    # A pandas frame goes to the JVM as Arrow, without starting a Python worker.
+    pdf = pd.DataFrame(rows, columns=["cell", "esalts", "qsalts"]).astype("int32")
+    return spark.createDataFrame(pdf, "cell int, esalts int, qsalts int")
 
 
 def score_probes(probes: DataFrame, entries: DataFrame, payload: list[str], metric: str,
