@@ -100,7 +100,6 @@ def merge_changes_into_table(spark: SparkSession, tables_dir: str,
     start = embeddings(spark, tables_dir)
     decisive = decisive_changes(feed(spark, tables_dir)).checkpoint()
     merged = merge_into_table(start, decisive)
-    merged.write.mode("errorifexists").parquet(f"{base}/data")
     touched = start.join(decisive.select("file_path"), "file_path", "left_semi")
     version = decisive.agg(F.max("_commit_version")).first()[0]
     next_version = (version or 0) + 1
@@ -113,9 +112,12 @@ def merge_changes_into_table(spark: SparkSession, tables_dir: str,
                .select("file_path", "clip_embeddings", "id",
                        F.when(F.col("__del"), "delete").otherwise("update_preimage")
                        .alias("_change_type")))
+    # Change rows first, the table last: a merged version is only visible once
+    # the rows describing it exist.
     (removed.unionByName(written)
      .withColumn("_commit_version", F.lit(next_version).cast("bigint"))
      .write.mode("errorifexists").parquet(f"{base}/_change_feed"))
+    merged.write.mode("errorifexists").parquet(f"{base}/data")
     return spark.read.parquet(f"{base}/data").select("file_path", "clip_embeddings", "id")
 
 

@@ -36,11 +36,16 @@ def _reader(spark: SparkSession, glob: str, recursive: bool):
 
 
 def scan_images(spark: SparkSession, root: str, glob: str = DEFAULT_GLOB,
-                recursive: bool = True) -> DataFrame:
+                recursive: bool = True, modified_after: str | None = None) -> DataFrame:
     """Every file under ``root`` whose name matches ``glob``, one row of
     ``path, modificationTime, length, content``.  Spark skips names starting
-    with '_' or '.', and the scan drops empty files, as the listing rule does."""
-    return _reader(spark, glob, recursive).load(root).where(F.col("length") > 0)
+    with '_' or '.', and the scan drops empty files, as the listing rule does.
+    ``modified_after`` (e.g. '2026-04-01T00:00:00', session time zone) filters
+    at listing time, so older files' bytes are never read."""
+    reader = _reader(spark, glob, recursive)
+    if modified_after:
+        reader = reader.option("modifiedAfter", modified_after)
+    return reader.load(root).where(F.col("length") > 0)
 
 
 def list_images(spark: SparkSession, folder: str, glob: str = DEFAULT_GLOB) -> DataFrame:
@@ -78,9 +83,13 @@ def with_file_path(df: DataFrame, source: str = "path", name: str = "file_path")
     return df.withColumn(name, file_uri(source))
 
 
-def with_row_id(df: DataFrame, name: str = "id") -> DataFrame:
-    """A unique 64-bit row id.  Values depend on partitioning; uniqueness holds
-    within one DataFrame evaluation."""
+def with_row_id(df: DataFrame, name: str = "id", key: str | None = None) -> DataFrame:
+    """A 64-bit row id.  Without ``key``: unique, with values that depend on
+    partitioning.  With ``key``: ``xxhash64(key)``, repeatable across runs and
+    restarts (distinct keys clash only with probability about n²/2⁶⁵, so the
+    key itself stays the primary key)."""
+    if key is not None:
+        return df.withColumn(name, F.xxhash64(F.col(key)))
     return df.withColumn(name, F.monotonically_increasing_id())
 
 

@@ -141,3 +141,25 @@ def test_binary_metadata_is_refused(spark, tmp_path):
     cents = vi.Centroids(np.array([0], dtype=np.int32), np.array([[0.0]]))
     with pytest.raises(ValueError, match="binary"):
         vi.write_index(df, cents, str(tmp_path / "idx"))
+
+
+def test_build_index_enforces_keys_and_counts_skipped_rows(spark, tmp_path):
+    from imagelake.operators.index_build import KeyFault, build_index
+    ok = spark.createDataFrame(
+        [("a", [1.0, 0.0], 1), ("b", [0.0, 1.0], 2), ("c", None, 3), ("d", [1.0], 4),
+         ("e", [float("nan"), 1.0], 5)], "file_path string, clip_embeddings array<float>, id bigint")
+    report = build_index(ok, str(tmp_path / "ok"), dim=2, n_cells=2)
+    assert report.skipped == {"null_vector": 1, "bad_dimension": 1, "bad_element": 1}
+    assert sorted(r.file_path for r in report.index.entries(spark).collect()) == ["a", "b"]
+    dup = ok.unionByName(ok.limit(1))
+    with pytest.raises(KeyFault):
+        build_index(dup, str(tmp_path / "dup"), dim=2)
+
+
+def test_knn_search_one_call(spark, setup):
+    from imagelake.operators.index_build import knn_search
+    keys, X, ent, _ = setup
+    _, q = _queries(spark, X)
+    got = knn_search(ent, q.select(q.qid.alias("request_id"), q.v.alias("query_vector")), 3)
+    assert got.columns == ["request_id", "rank", "file_path", "cost"]
+    assert got.groupBy("request_id").count().where("count <> 3").count() == 0
