@@ -127,7 +127,8 @@ def sync_index(spark: SparkSession, root: str, changes: DataFrame, key: str = "f
     applies when it outranks the key state.  A deciding delete, or an upsert
     with an invalid vector, removes the key; a valid upsert sets vector and id
     and is assigned its cell.  Applying the same changes again changes nothing.
-    ``synced_until`` (a staging stamp) is recorded in the version's report."""
+    ``synced_until`` (a staging stamp, UTC microseconds) is recorded in the
+    version's report."""
     current = latest_version(spark, root)
     if current is None:
         raise FileNotFoundError(f"no index under {root}; create one first")
@@ -158,7 +159,7 @@ def sync_index(spark: SparkSession, root: str, changes: DataFrame, key: str = "f
         F.count_if(F.col("_change_type") == "delete").cast("long").alias("deletes"),
         F.count_if(F.col("_change_type").isin(*UPSERTS) & ~is_valid_vector(vector, dim))
         .cast("long").alias("rejected"),
-        F.lit(synced_until).cast("timestamp").alias("synced_until"))
+        F.timestamp_micros(F.lit(synced_until).cast("long")).alias("synced_until"))
     _write_version(spark, version_path(root, current + 1), new_entries, prev.centroids, new_state,
                    report, key)
     return open_version(spark, root, current + 1, key, vector)

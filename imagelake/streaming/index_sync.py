@@ -25,6 +25,7 @@ from pyspark.sql.types import (ArrayType, FloatType, LongType, StringType, Struc
 from imagelake.operators.index_sync import (latest_version, open_version, sync_index,
                                             version_path)
 from imagelake.operators.vector_index import CellIndex
+from imagelake.streaming.feed_counts import MICROS_PER_DAY, utc_date
 
 FEED_SCHEMA = StructType([
     StructField("file_path", StringType()),
@@ -36,6 +37,7 @@ FEED_SCHEMA = StructType([
 ])
 
 STAMP = "_staged_at"
+STAMP_DATE = "_staged_date"
 
 
 def feed_stream(spark: SparkSession, folder: str) -> DataFrame:
@@ -43,19 +45,22 @@ def feed_stream(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def start_staging(feed: DataFrame, staging_path: str, checkpoint: str) -> StreamingQuery:
-    """Append the available feed rows to the staging table, then stop."""
+    """Append the available feed rows to the staging table, then stop.  The
+    table is partitioned by staging date, so a sync reads only recent files."""
     return (feed.withColumn(STAMP, F.current_timestamp())
+            .withColumn(STAMP_DATE, utc_date(STAMP))
             .writeStream.format("parquet").option("checkpointLocation", checkpoint)
-            .trigger(availableNow=True).start(staging_path))
+            .partitionBy(STAMP_DATE).trigger(availableNow=True).start(staging_path))
 
 
-def _synced_until(spark: SparkSession, root: str):
+def _synced_until(spark: SparkSession, root: str) -> int | None:
+    """The newest staging stamp already synced, in UTC microseconds."""
     v = latest_version(spark, root)
     if v is None:
         raise FileNotFoundError(f"no index under {root}")
-    rows = spark.read.parquet(f"{version_path(root, v)}/report").collect()
-    fields = rows[0].asDict() if rows else {}
-    return fields.get("synced_until")
+    row = (spark.read.parquet(f"{version_path(root, v)}/report")
+           .select(F.unix_micros("synced_until").alias("u")).first())
+    return None if row is None else row["u"]
 
 
 def sync_from_staging(spark: SparkSession, root: str, staging_path: str) -> CellIndex:
@@ -63,11 +68,16 @@ def sync_from_staging(spark: SparkSession, root: str, staging_path: str) -> Cell
     (no new version when nothing new was staged)."""
     staged = spark.read.parquet(staging_path)
     last = _synced_until(spark, root)
-    fresh = staged if last is None else staged.where(F.col(STAMP) > F.lit(last))
-    until = fresh.agg(F.max(STAMP)).first()[0]
+    if last is not None:
+        last_day = last // MICROS_PER_DAY
+        staged = staged.where(
+            (F.col(STAMP_DATE) >= F.date_from_unix_date(F.lit(last_day).cast("int")))
+            & (F.unix_micros(STAMP) > F.lit(last)))
+    fresh = staged.checkpoint()
+    until = fresh.agg(F.max(F.unix_micros(STAMP))).first()[0]
     if until is None:
         return open_version(spark, root)
-    return sync_index(spark, root, fresh.drop(STAMP), synced_until=until)
+    return sync_index(spark, root, fresh.drop(STAMP, STAMP_DATE), synced_until=until)
 
 
 def run_trigger(spark: SparkSession, feed_folder: str, staging_path: str, checkpoint: str,
