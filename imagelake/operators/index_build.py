@@ -17,7 +17,7 @@ from imagelake.functions.vectors import DEFAULT_DIM, is_valid_vector, vector_sta
 from imagelake.operators.kmeans import kmeans_from
 from imagelake.operators.vector_index import (CellIndex, Centroids, choose_pivots,
                                               new_index_path, search, write_index)
-from imagelake.session import work_path
+from imagelake.session import cut_lineage, work_path
 
 
 class KeyFault(ValueError):
@@ -46,7 +46,7 @@ def build_index(df: DataFrame, path: str, key: str = "file_path",
     skipped = {r["fault"]: r["rows"] for r in
                df.select(vector_status(column, dim).alias("fault")).where(F.col("fault") != "ok")
                .groupBy("fault").agg(F.count(F.lit(1)).alias("rows")).collect()}
-    entries = df.where(is_valid_vector(column, dim)).select(key, column, *metadata).checkpoint()
+    entries = df.where(is_valid_vector(column, dim)).select(key, column, *metadata).transform(cut_lineage)
     if centroids is None:
         seeds = choose_pivots(entries, column, key, n_cells)
         centroids = seeds if n_cells is None else kmeans_from(entries, column, seeds,
@@ -61,7 +61,7 @@ def knn_search(corpus: DataFrame, queries: DataFrame, k: int, metric: str = "l2"
     reference points from the corpus, searched with bound-pruned probing.
     Returns ``query_key, rank, key, cost`` (cost: L2 or cosine distance, or
     minus the dot product)."""
-    entries = corpus.select(key, column, F.lit(0).cast("bigint").alias("id")).checkpoint()
+    entries = corpus.select(key, column, F.lit(0).cast("bigint").alias("id")).transform(cut_lineage)
     index = write_index(entries, choose_pivots(entries, column, key),
                         new_index_path(work_path(corpus.sparkSession, "search")), key, column)
     return search(index, queries, query_key=query_key, query_vector=query_vector, k=k,

@@ -24,6 +24,7 @@ from imagelake.functions.vectors import DEFAULT_DIM, is_valid_vector
 from imagelake.operators.changes import UPSERTS, change_rank, decisive_changes
 from imagelake.operators.vector_index import (CELLS_SCHEMA, CellIndex, Centroids, assign_cells,
                                               centroids_frame, collect_centroids, read_entries)
+from imagelake.session import cut_lineage, small_frame
 
 # The key state holds each changed key's last applied change as its full
 # order key (see ``changes.change_rank``), deletes included.
@@ -88,7 +89,7 @@ def _write_version(spark: SparkSession, path: str, entries: DataFrame, centroids
                                          F.max("cell_distance").alias("radius"),
                                          F.max("unit_distance").alias("unit_radius"))
              .toPandas())
-    spark.createDataFrame(stats, CELLS_SCHEMA).coalesce(1).write.mode("errorifexists").parquet(
+    small_frame(spark, stats, CELLS_SCHEMA).coalesce(1).write.mode("errorifexists").parquet(
         f"{path}/cells")
     if callable(report):
         report = report(int(stats["entries"].sum()) if len(stats) else 0)
@@ -111,9 +112,9 @@ def create_index(spark: SparkSession, root: str, entries: DataFrame, centroids:
         pdf = pd.DataFrame({"version": [1], "entries": [n], "upserts": [0], "deletes": [0],
                             "rejected": [0], "synced_until": pd.Series([pd.NaT],
                                                                        dtype="datetime64[us]")})
-        return spark.createDataFrame(
-            pdf, "version long, entries long, upserts long, deletes long, rejected long, "
-                 "synced_until timestamp")
+        return small_frame(
+            spark, pdf, "version long, entries long, upserts long, deletes long, "
+                        "rejected long, synced_until timestamp")
     _write_version(spark, version_path(root, 1), assigned, centroids, state, report, key)
     return open_version(spark, root, 1, key, vector)
 
@@ -141,7 +142,7 @@ def sync_index(spark: SparkSession, root: str, changes: DataFrame, key: str = "f
         key, vector, "id", "_change_type", change_rank("id", vector).alias("__rank"))
     applied = (decisive.join(state.select(key, F.col("__rank").alias("__old")), key, "left")
                .where(F.col("__old").isNull() | (F.col("__rank") > F.col("__old")))
-               .drop("__old")).checkpoint()
+               .drop("__old")).transform(cut_lineage)
 
     upsert_ok = F.col("_change_type").isin(*UPSERTS) & is_valid_vector(vector, dim)
     kept = entries.join(applied.select(key), key, "left_anti")

@@ -24,6 +24,7 @@ from pyspark.sql.types import (ArrayType, DoubleType, IntegerType, LongType, Str
                                StructType)
 
 from imagelake.operators.vector_index import Centroids, _sq_dist
+from imagelake.session import cut_lineage
 
 PARTIAL_TYPE = StructType([
     StructField("cell", IntegerType()),
@@ -69,7 +70,7 @@ def kmeans_from(points: DataFrame, vector: str, init: Centroids, max_rounds: int
     """Run Lloyd rounds from ``init``.  Returns (centroids, points per cell in
     the last round, rounds run).  Empty cells keep their centroid."""
     spark = points.sparkSession
-    pts = points.select(F.col(vector).cast("array<double>").alias("v")).checkpoint()
+    pts = points.select(F.col(vector).cast("array<double>").alias("v")).transform(cut_lineage)
     cells = init.cells
     C = init.vectors.copy()
     C_prev = None

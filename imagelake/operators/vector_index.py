@@ -43,6 +43,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, IntegerType, StructField, StructType
 
+from imagelake.session import cut_lineage, small_frame
+
 METRICS = ("l2", "cosine", "dot")
 
 # Bounds on what is broadcast or collected: the cell table is small by design.
@@ -89,7 +91,7 @@ def collect_centroids(df: DataFrame, cell: str = "cell", vector: str = "centroid
 
 def centroids_frame(spark: SparkSession, c: Centroids) -> DataFrame:
     pdf = pd.DataFrame({"cell": c.cells.astype("int32"), "centroid": list(c.vectors)})
-    return spark.createDataFrame(pdf, "cell int, centroid array<double>")
+    return small_frame(spark, pdf, "cell int, centroid array<double>")
 
 
 def _stack(values) -> np.ndarray:
@@ -390,7 +392,7 @@ def _salts(spark: SparkSession, entry_counts: dict[int, int], probe_counts: dict
         rows.append((int(cell), int(math.ceil(n / entry_block)), int(math.ceil(p / query_block))))
     # A pandas frame goes to the JVM as Arrow, without starting a Python worker.
     pdf = pd.DataFrame(rows, columns=["cell", "esalts", "qsalts"]).astype("int32")
-    return spark.createDataFrame(pdf, "cell int, esalts int, qsalts int")
+    return small_frame(spark, pdf, "cell int, esalts int, qsalts int")
 
 
 def score_probes(probes: DataFrame, entries: DataFrame, payload: list[str], metric: str,
@@ -543,7 +545,7 @@ def search(index: CellIndex, queries: DataFrame, *, query_key: str, query_vector
         *([(F.col(n_probe) if isinstance(n_probe, str) else F.lit(int(n_probe))).alias("__np")]
           if use_np else []),
     ).where(F.col("__k") > 0)
-    q = q.checkpoint()
+    q = q.transform(cut_lineage)
     qcols = [c for c in q.columns if c != "__np"]
     others = [c for c in pay if c != "__e"]
     if use_np:
@@ -561,7 +563,7 @@ def search(index: CellIndex, queries: DataFrame, *, query_key: str, query_vector
     scored1 = score_probes(probes1, ent, others, metric, entry_counts=counts)
     if not exact:
         return _finish(_rank(scored1, q), out_key, query_key, pay)
-    best1 = _rank(scored1, q).checkpoint()
+    best1 = _rank(scored1, q).transform(cut_lineage)
     tau = (best1.groupBy("__q", "__k").agg(F.count(F.lit(1)).alias("__n"),
                                            F.max("__cost").alias("__tau"))
            .select("__q", F.when(F.col("__n") >= F.col("__k"), F.col("__tau")).alias("__tau")))
@@ -596,7 +598,7 @@ def range_pairs(index: CellIndex, radius: float, exact: bool = True, n_probe: in
     ent = index.entries(spark).select(F.col(index.key).alias("__e"),
                                       F.col(index.vector).alias("__ev"), "cell")
     q = ent.select(F.col("__e").alias("__q"), F.col("__ev").alias("__qv"),
-                   F.col("__e").alias("__self")).checkpoint()
+                   F.col("__e").alias("__self")).transform(cut_lineage)
     if exact:
         plan = _plan_udf(spark, index.centroids, index.stats, "l2")
         routed = q.withColumn("__cells", plan(F.col("__qv"), F.lit(0),

@@ -14,7 +14,7 @@ from imagelake.operators.index_sync import create_index, index_entries, sync_ind
 from imagelake.operators.vector_index import collect_centroids
 from imagelake.plans import sql_parts as sql
 from imagelake.plans.common import corpus, embeddings, table
-from imagelake.session import work_path
+from imagelake.session import cut_lineage, work_path
 
 AS_OF = dt.datetime(2026, 4, 1, tzinfo=dt.timezone.utc)
 HOT_KEYS = 10
@@ -87,7 +87,7 @@ def first_version(spark: SparkSession, tables_dir: str) -> DataFrame:
 def table_changes_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Inserts, deletes and update pairs from the first version to the version
     after every change in the feed."""
-    old = first_version(spark, tables_dir).checkpoint()
+    old = first_version(spark, tables_dir).transform(cut_lineage)
     new = merge_into_table(old, decisive_changes(feed(spark, tables_dir)))
     return table_changes(old, new).select("file_path", "clip_embeddings", "id", "_change_type")
 
@@ -98,7 +98,7 @@ def merge_changes_into_table(spark: SparkSession, tables_dir: str,
     in one table write, with the merge's own change rows written beside it."""
     base = table_dir or work_path(spark, "merged_table")
     start = embeddings(spark, tables_dir)
-    decisive = decisive_changes(feed(spark, tables_dir)).checkpoint()
+    decisive = decisive_changes(feed(spark, tables_dir)).transform(cut_lineage)
     merged = merge_into_table(start, decisive)
     touched = start.join(decisive.select("file_path"), "file_path", "left_semi")
     version = decisive.agg(F.max("_commit_version")).first()[0]

@@ -15,7 +15,7 @@ from imagelake.operators.vector_index import (Centroids, assign_cells, choose_pi
                                               write_index)
 from imagelake.plans import sql_parts as sql
 from imagelake.plans.common import corpus, table
-from imagelake.session import work_path
+from imagelake.session import cut_lineage, small_frame, work_path
 
 K = 10
 MAX_ROUNDS = 20
@@ -32,7 +32,7 @@ def kmeans_index_centroids(spark: SparkSession, tables_dir: str) -> DataFrame:
     cents, counts = retrained_centroids(spark, tables_dir)
     pdf = pd.DataFrame({"cell": cents.cells.astype("int32"), "centroid": list(cents.vectors),
                         "points": counts.astype("int64")})
-    return spark.createDataFrame(pdf, "cell int, centroid array<double>, points bigint")
+    return small_frame(spark, pdf, "cell int, centroid array<double>, points bigint")
 
 
 def image_cluster_assignments(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -62,7 +62,7 @@ def labelled_entries(spark: SparkSession, tables_dir: str) -> DataFrame:
 def label_knn_vote(spark: SparkSession, tables_dir: str, k: int = K) -> DataFrame:
     """A label for every stored image by majority vote of its k nearest
     labelled images (itself excluded)."""
-    labelled = labelled_entries(spark, tables_dir).checkpoint()
+    labelled = labelled_entries(spark, tables_dir).transform(cut_lineage)
     index = write_index(labelled.select("file_path", "clip_embeddings", "id"),
                         choose_pivots(labelled, "clip_embeddings", "file_path"),
                         new_index_path(work_path(spark, "label_index")))

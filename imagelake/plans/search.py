@@ -24,7 +24,7 @@ from imagelake.operators.vector_index import (CellIndex, choose_pivots, collect_
 from imagelake.plans import sql_parts as sql
 from imagelake.plans.common import (DIM, corpus, distinct_requests, embeddings, scanned_rows,
                                     table, with_scan_key)
-from imagelake.session import work_path
+from imagelake.session import cut_lineage, work_path
 
 K = 10
 NEAR_DUPLICATE_RADIUS = 1.0
@@ -36,7 +36,7 @@ def index_over(spark: SparkSession, entries: DataFrame, centroids=None) -> CellI
     """Write a fresh index version of ``entries`` (file_path, id, vector).
     The entries are checkpointed first: picking reference points and writing
     the index both read them."""
-    entries = entries.checkpoint()
+    entries = entries.transform(cut_lineage)
     cents = centroids if centroids is not None else choose_pivots(entries, "clip_embeddings",
                                                                  "file_path")
     return write_index(entries, cents, new_index_path(work_path(spark, "index")),
@@ -134,9 +134,9 @@ def index_recall_at_k(spark: SparkSession, tables_dir: str,
                       probes: tuple[int, ...] = RECALL_PROBES) -> DataFrame:
     """Recall@10 of the cell index against exact search, per number of probed cells."""
     index = centroid_index(spark, tables_dir)
-    q = valid_queries(spark, tables_dir).checkpoint()
+    q = valid_queries(spark, tables_dir).transform(cut_lineage)
     exact = search(index, q, query_key="request_id", query_vector="query_vector", k=K,
-                   exact=True).select("request_id", "file_path").checkpoint()
+                   exact=True).select("request_id", "file_path").transform(cut_lineage)
     truth = exact.groupBy("request_id").agg(F.count(F.lit(1)).alias("truth"))
     found = None
     for p in probes:
@@ -237,7 +237,7 @@ def resolved_requests(spark: SparkSession, tables_dir: str, entries: DataFrame,
                         F.col("clip_embeddings").alias("__ex"))
     r = (status.join(ex, "example_path", "left")
          .withColumn("qvec", F.coalesce(F.col("query_vector"), F.col("__ex"))))
-    r = r.checkpoint()
+    r = r.transform(cut_lineage)
     (r.where(F.col("status") != "ok").select("request_id", "status")
      .write.mode("errorifexists").parquet(rejects_path or work_path(spark, "rejected_requests")))
     return r.where(F.col("status") == "ok").select("request_id", "qvec", "k", "n_probe",
@@ -276,7 +276,7 @@ def similar_images(spark: SparkSession, tables_dir: str, k: int = 5) -> DataFram
                 .where(F.col("clip_embeddings").isNotNull())
                 .dropDuplicates(["file_path"])
                 .select("file_path", F.lit(0).cast("bigint").alias("id"), "clip_embeddings")
-                .checkpoint())
+                .transform(cut_lineage))
     index = index_over(spark, embedded)
     q = index.entries(spark).select("file_path", "clip_embeddings")
     return search(index, q, query_key="file_path", query_vector="clip_embeddings", k=k,

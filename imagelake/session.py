@@ -2,15 +2,19 @@
 
 Jobs that write intermediate tables (index versions, quarantine tables, stream
 checkpoints) put them under the cluster's shared checkpoint folder, read from
-``spark.checkpoint.dir``.  Nothing is written to a machine-local temporary
-folder unless the caller configured one.
+``spark.checkpoint.dir``.  On a cluster that setting is required.  Only a
+local session (``local[...]`` master, one machine) with no folder set gets a
+fresh folder of its own.
 """
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+import pandas as pd
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
@@ -45,13 +49,14 @@ def build_session(master: str = "local[*]", app_name: str = "imagelake",
 
 
 def ensure_checkpoint_dir(spark: SparkSession, default: str) -> str:
-    """Use the session's checkpoint folder; set ``default`` only when none is set."""
+    """Use the session's checkpoint folder; set ``default`` only when none is set.
+    ``spark.checkpoint.dir`` is fixed once the context starts, so the default
+    goes to the context."""
     current = checkpoint_dir(spark, required=False)
     if current:
         return current
-    spark.conf.set(CHECKPOINT_CONF, default)
     spark.sparkContext.setCheckpointDir(default)
-    return default
+    return spark.sparkContext.getCheckpointDir() or default
 
 
 def checkpoint_dir(spark: SparkSession, required: bool = True) -> str | None:
@@ -60,14 +65,34 @@ def checkpoint_dir(spark: SparkSession, required: bool = True) -> str | None:
     if not value:
         value = spark.sparkContext.getCheckpointDir()
     if not value and required:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; these jobs write intermediate tables "
-            "to the shared checkpoint folder, so set it on the session")
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set; these jobs write intermediate tables "
+                "to the shared checkpoint folder, so set it on the session")
+        # Every task of a local session runs on this machine, so a folder of
+        # its own is shared by all of them.
+        value = ensure_checkpoint_dir(spark, tempfile.mkdtemp(prefix="imagelake-"))
     if value and not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(value)
     return value
 
 
+def cut_lineage(df: DataFrame) -> DataFrame:
+    """Write ``df`` to the checkpoint folder and continue from the written
+    files: it is computed once however often it is read, and a lost executor
+    recomputes from those files rather than the whole lineage.  Use as
+    ``df.transform(cut_lineage)``."""
+    checkpoint_dir(df.sparkSession)
+    return df.checkpoint()
+
+
+def small_frame(spark: SparkSession, pdf: pd.DataFrame, schema: str) -> DataFrame:
+    """A DataFrame from a small pandas frame built on the driver (centroids,
+    per-cell figures, one-row reports).  It goes to the JVM as one Arrow table,
+    with no Python worker, whatever the session's Arrow setting."""
+    return spark.createDataFrame(pa.Table.from_pandas(pdf, preserve_index=False), schema)
+
+
 def work_path(spark: SparkSession, *parts: str) -> str:
     """A fresh, run-unique path under the shared checkpoint folder."""
     base = checkpoint_dir(spark).rstrip("/")

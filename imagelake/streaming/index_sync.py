@@ -25,6 +25,7 @@ from pyspark.sql.types import (ArrayType, FloatType, LongType, StringType, Struc
 from imagelake.operators.index_sync import (latest_version, open_version, sync_index,
                                             version_path)
 from imagelake.operators.vector_index import CellIndex
+from imagelake.session import cut_lineage
 from imagelake.streaming.feed_counts import MICROS_PER_DAY, utc_date
 
 FEED_SCHEMA = StructType([
@@ -73,7 +74,7 @@ def sync_from_staging(spark: SparkSession, root: str, staging_path: str) -> Cell
         staged = staged.where(
             (F.col(STAMP_DATE) >= F.date_from_unix_date(F.lit(last_day).cast("int")))
             & (F.unix_micros(STAMP) > F.lit(last)))
-    fresh = staged.checkpoint()
+    fresh = staged.transform(cut_lineage)
     until = fresh.agg(F.max(F.unix_micros(STAMP))).first()[0]
     if until is None:
         return open_version(spark, root)

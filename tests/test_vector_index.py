@@ -163,3 +163,20 @@ def test_knn_search_one_call(spark, setup):
     got = knn_search(ent, q.select(q.qid.alias("request_id"), q.v.alias("query_vector")), 3)
     assert got.columns == ["request_id", "rank", "file_path", "cost"]
     assert got.groupBy("request_id").count().where("count <> 3").count() == 0
+
+
+def test_index_jobs_run_with_arrow_conversion_off(spark, setup, tmp_path):
+    """Centroids and per-cell figures built on the driver must reach the JVM
+    whatever the session's Arrow setting (it is off by default)."""
+    keys, X, ent, _ = setup
+    key = "spark.sql.execution.arrow.pyspark.enabled"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "false")
+    try:
+        cents = vi.choose_pivots(ent, "clip_embeddings", "file_path", n=4)
+        index = vi.write_index(ent, cents, str(tmp_path / "v1"))
+        _, q = _queries(spark, X)
+        got = vi.search(index, q, query_key="qid", query_vector="v", k="k").collect()
+    finally:
+        spark.conf.set(key, before)
+    assert len(got) == sum(min(r["k"], len(keys)) for r in q.collect())
