@@ -46,7 +46,8 @@ def build_index(df: DataFrame, path: str, key: str = "file_path",
     skipped = {r["fault"]: r["rows"] for r in
                df.select(vector_status(column, dim).alias("fault")).where(F.col("fault") != "ok")
                .groupBy("fault").agg(F.count(F.lit(1)).alias("rows")).collect()}
-    entries = df.where(is_valid_vector(column, dim)).select(key, column, *metadata).transform(cut_lineage)
+    entries = (df.where(is_valid_vector(column, dim)).select(key, column, *metadata)
+               .transform(cut_lineage))
     if centroids is None:
         seeds = choose_pivots(entries, column, key, n_cells)
         centroids = seeds if n_cells is None else kmeans_from(entries, column, seeds,
@@ -66,3 +67,16 @@ def knn_search(corpus: DataFrame, queries: DataFrame, k: int, metric: str = "l2"
                         new_index_path(work_path(corpus.sparkSession, "search")), key, column)
     return search(index, queries, query_key=query_key, query_vector=query_vector, k=k,
                   metric=metric, exact=True).drop("cell")
+
+
+def search_index(index: CellIndex, queries: DataFrame, k: int | str, n_probe: int | str = 8,
+                 metric: str = "l2", query_key: str = "request_id",
+                 query_vector: str = "query_vector",
+                 metadata: tuple[str, ...] = ()) -> DataFrame:
+    """Approximate ``k`` nearest index entries per query, probing only the
+    ``n_probe`` cells whose centroids are nearest the query.  ``k`` and
+    ``n_probe`` may name query columns.  Returns ``query_key, rank, key,
+    cost`` plus the entries' ``metadata`` columns."""
+    out = search(index, queries, query_key=query_key, query_vector=query_vector, k=k,
+                 metric=metric, exact=False, n_probe=n_probe, payload=("cell", *metadata))
+    return out.select(query_key, "rank", index.key, "cost", *metadata)

@@ -81,9 +81,11 @@ def sync_from_staging(spark: SparkSession, root: str, staging_path: str) -> Cell
     return sync_index(spark, root, fresh.drop(STAMP, STAMP_DATE), synced_until=until)
 
 
-def run_trigger(spark: SparkSession, feed_folder: str, staging_path: str, checkpoint: str,
-                root: str) -> CellIndex:
-    """One trigger: stage what is available, then sync it into the index."""
+def sync_index_stream(spark: SparkSession, feed_folder: str, staging_path: str,
+                      checkpoint: str, root: str) -> CellIndex:
+    """One trigger: stage what is available in the feed folder, then sync it
+    into the index and stop.  Run it on a schedule; each run resumes from the
+    stream checkpoint."""
     query = start_staging(feed_stream(spark, feed_folder), staging_path, checkpoint)
     query.awaitTermination()
     if query.exception() is not None:

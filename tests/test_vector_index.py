@@ -180,3 +180,23 @@ def test_index_jobs_run_with_arrow_conversion_off(spark, setup, tmp_path):
     finally:
         spark.conf.set(key, before)
     assert len(got) == sum(min(r["k"], len(keys)) for r in q.collect())
+
+
+def test_search_index_returns_metadata_and_matches_brute_force_over_all_cells(spark, setup):
+    from imagelake.operators.index_build import search_index
+    keys, X, _, index = setup
+    Q, q = _queries(spark, X)
+    ids = {key: i for i, key in enumerate(keys)}
+    got = search_index(index, q, "k", n_probe=len(index.centroids.cells), query_key="qid",
+                       query_vector="v", metadata=("id",))
+    assert got.columns == ["qid", "rank", "file_path", "cost", "id"]
+    rows = got.collect()
+    assert all(r.id == ids[r.file_path] for r in rows)
+    by_q = {}
+    for r in rows:
+        by_q.setdefault(r.qid, []).append((r["rank"], r.file_path, r.cost))
+    for i, qr in enumerate(q.collect()):
+        want = _brute("l2", Q[i], X, keys, qr["k"])
+        have = sorted(by_q.get(qr.qid, []))
+        assert [key for _, key, _ in have] == [key for _, key in want]
+        assert [c for _, _, c in have] == pytest.approx([c for c, _ in want])
