@@ -12,6 +12,11 @@ only when it outranks that state, so a late change for an older version, or a
 replayed batch, cannot revive a deleted key or undo a newer update.
 
 Only changed keys are assigned a cell again; unchanged entries keep theirs.
+A sync rewrites only the cells it touches (where a changed key was or now
+goes); every other cell is carried over by reference: the version's cell table
+names, per cell, the version folder ("home") that holds its files.  Once more
+than ``MAX_HOMES`` folders are referenced, the next sync rewrites every cell,
+so reading an index never takes more than that many scans.
 """
 
 from __future__ import annotations
@@ -28,6 +33,12 @@ from imagelake.session import cut_lineage, small_frame
 
 # The key state holds each changed key's last applied change as its full
 # order key (see ``changes.change_rank``), deletes included.
+# Per-cell figures of a version, with the folder holding each cell's files.
+VERSION_CELLS_SCHEMA = CELLS_SCHEMA + ", home string"
+# Reading a version unions one scan per home folder; beyond this many the next
+# sync rewrites all cells into one folder.
+MAX_HOMES = 16
+
 STATE_SCHEMA = ("`{key}` string, __rank struct<_commit_version: bigint, __is_delete: int, "
                 "__order: bigint, __has_vector: int, __length: int, __vector: array<float>>")
 
@@ -74,25 +85,38 @@ def open_version(spark: SparkSession, root: str, version: int | None = None,
         raise FileNotFoundError(f"no complete index version under {root}")
     path = version_path(root, v)
     cents = collect_centroids(spark.read.parquet(f"{path}/centroids"))
-    stats = spark.read.schema(CELLS_SCHEMA).parquet(f"{path}/cells").toPandas()
-    return CellIndex(path, key, vector, ("id",), cents, stats)
+    cells = spark.read.schema(VERSION_CELLS_SCHEMA).parquet(f"{path}/cells").toPandas()
+    homes = {int(c): (h if isinstance(h, str) else path)
+             for c, h in zip(cells["cell"], cells["home"])}
+    stats = cells.drop(columns=["home"])
+    return CellIndex(path, key, vector, ("id",), cents, stats, homes)
 
 
 def _write_version(spark: SparkSession, path: str, entries: DataFrame, centroids: Centroids,
-                   state: DataFrame, report, key: str) -> None:
-    """Write a version; ``report`` is a DataFrame or a function of the number
-    of entries written that returns one."""
+                   state: DataFrame, report, key: str,
+                   carried: pd.DataFrame | None = None) -> None:
+    """Write a version whose own folder holds ``entries`` (the rewritten
+    cells); ``carried`` (cell figures with homes) lists the cells kept from
+    earlier versions.  ``report`` is a DataFrame or a function of the number of
+    entries in the version that returns one."""
     (entries.repartitionByRange("cell", key)
      .write.mode("errorifexists").partitionBy("cell").parquet(f"{path}/entries"))
+    # Figures of the rewritten cells come from the files just written, reading
+    # only the three narrow columns they need.
     written = read_entries(spark, path, key)
-    stats = (written.groupBy("cell").agg(F.count(F.lit(1)).alias("entries"),
-                                         F.max("cell_distance").alias("radius"),
-                                         F.max("unit_distance").alias("unit_radius"))
-             .toPandas())
-    small_frame(spark, stats, CELLS_SCHEMA).coalesce(1).write.mode("errorifexists").parquet(
-        f"{path}/cells")
+    own = (written.groupBy("cell").agg(F.count(F.lit(1)).alias("entries"),
+                                       F.max("cell_distance").alias("radius"),
+                                       F.max("unit_distance").alias("unit_radius"))
+           .toPandas())
+    own["home"] = path
+    cells = own if carried is None or len(carried) == 0 else pd.concat([own, carried],
+                                                                         ignore_index=True)
+    cells = cells.astype({"cell": "int32", "entries": "int64", "radius": "float64",
+                          "unit_radius": "float64", "home": object})
+    small_frame(spark, cells, VERSION_CELLS_SCHEMA).coalesce(1).write.mode(
+        "errorifexists").parquet(f"{path}/cells")
     if callable(report):
-        report = report(int(stats["entries"].sum()) if len(stats) else 0)
+        report = report(int(cells["entries"].sum()) if len(cells) else 0)
     centroids_frame(spark, centroids).coalesce(1).write.mode("errorifexists").parquet(
         f"{path}/centroids")
     state.write.mode("errorifexists").parquet(f"{path}/key_state")
@@ -135,7 +159,7 @@ def sync_index(spark: SparkSession, root: str, changes: DataFrame, key: str = "f
         raise FileNotFoundError(f"no index under {root}; create one first")
     prev = open_version(spark, root, current, key, vector)
     prev_path = version_path(root, current)
-    entries = read_entries(spark, prev_path, key, vector)
+    entries = prev.entries(spark)
     state = spark.read.schema(STATE_SCHEMA.format(key=key)).parquet(f"{prev_path}/key_state")
 
     decisive = decisive_changes(changes, key).select(
@@ -145,12 +169,23 @@ def sync_index(spark: SparkSession, root: str, changes: DataFrame, key: str = "f
                .drop("__old")).transform(cut_lineage)
 
     upsert_ok = F.col("_change_type").isin(*UPSERTS) & is_valid_vector(vector, dim)
-    kept = entries.join(applied.select(key), key, "left_anti")
     fresh = assign_cells(applied.where(upsert_ok).select(key, vector, "id"), vector,
-                         prev.centroids)
+                         prev.centroids).transform(cut_lineage)
+    # Cells a changed key leaves (read from the narrow key and cell columns)
+    # and cells fresh vectors go to; both sets are bounded by the cell count.
+    left = (entries.select(key, "cell").join(applied.select(key), key, "left_semi")
+            .select("cell").distinct())
+    touched = {int(r["cell"]) for r in left.union(fresh.select("cell").distinct()).collect()}
+    homes = prev.homes or {}
+    if len(set(homes.values())) >= MAX_HOMES:
+        touched |= set(homes)
+    in_touched = F.col("cell").isin(sorted(touched)) if touched else F.lit(False)
+    kept = entries.where(in_touched).join(applied.select(key), key, "left_anti")
     new_entries = kept.select(key, vector, "id", "cell", "cell_distance",
                               "unit_distance").unionByName(
         fresh.select(key, vector, "id", "cell", "cell_distance", "unit_distance"))
+    carried = prev.stats.assign(home=[homes.get(int(c), prev_path) for c in prev.stats["cell"]])
+    carried = carried[~carried["cell"].astype(int).isin(touched)]
     new_state = (state.unionByName(applied.select(key, "__rank"))
                  .groupBy(key).agg(F.max("__rank").alias("__rank")))
     report = applied.agg(
@@ -161,8 +196,11 @@ def sync_index(spark: SparkSession, root: str, changes: DataFrame, key: str = "f
         F.count_if(F.col("_change_type").isin(*UPSERTS) & ~is_valid_vector(vector, dim))
         .cast("long").alias("rejected"),
         F.timestamp_micros(F.lit(synced_until).cast("long")).alias("synced_until"))
-    _write_version(spark, version_path(root, current + 1), new_entries, prev.centroids, new_state,
-                   report, key)
+
+    def with_entries(n: int) -> DataFrame:
+        return report.withColumn("entries", F.lit(n).cast("long"))
+    _write_version(spark, version_path(root, current + 1), new_entries, prev.centroids,
+                   new_state, with_entries, key, carried)
     return open_version(spark, root, current + 1, key, vector)
 
 

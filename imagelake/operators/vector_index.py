@@ -36,6 +36,7 @@ from __future__ import annotations
 import math
 import uuid
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -189,9 +190,21 @@ class CellIndex:
     metadata: tuple[str, ...]
     centroids: Centroids
     stats: pd.DataFrame      # cell, entries, radius, unit_radius (non-empty cells)
+    # For a versioned index: the version folder holding each non-empty cell's
+    # files (a sync rewrites only the cells it touches).  None: all under ``path``.
+    homes: dict[int, str] | None = None
 
     def entries(self, spark: SparkSession) -> DataFrame:
-        return read_entries(spark, self.path, self.key, self.vector)
+        if not self.homes:
+            return read_entries(spark, self.path, self.key, self.vector)
+        by_home: dict[str, list[int]] = {}
+        for cell, home in self.homes.items():
+            by_home.setdefault(home, []).append(int(cell))
+        # One scan per home folder, pruned to its cells' partitions.
+        parts = [read_entries(spark, home, self.key, self.vector)
+                 .where(F.col("cell").isin(sorted(cells)))
+                 for home, cells in sorted(by_home.items())]
+        return reduce(DataFrame.unionByName, parts)
 
     def cell_counts(self) -> dict[int, int]:
         """Entries per non-empty cell (from the stats collected at open)."""

@@ -111,3 +111,58 @@ def test_a_late_older_update_cannot_revive_a_deleted_key(spark, tmp_path):
     late = sync_index(spark, root, spark.createDataFrame(
         [_row("a", [0.7] * 512, 1, "update_postimage", 5)], FEED_SCHEMA))
     assert late.entries(spark).count() == 0
+
+
+def test_sync_rewrites_only_touched_cells_and_compacts(spark, tmp_path, monkeypatch):
+    import os
+
+    import numpy as np
+
+    from imagelake.operators import index_sync
+    from imagelake.operators.index_sync import version_path
+    monkeypatch.setattr(index_sync, "MAX_HOMES", 3)
+    root = str(tmp_path / "ix")
+    corners = np.array([[0.0, 0.0], [10.0, 0.0], [0.0, 10.0], [10.0, 10.0]])
+    cents = Centroids(np.arange(4, dtype="int32"), corners)
+    state = {"k0": [1.0, 1.0], "k1": [2.0, 1.0], "k2": [9.0, 1.0], "k3": [9.0, 2.0],
+             "k4": [1.0, 9.0], "k5": [2.0, 9.0], "k6": [9.0, 9.0], "k7": [8.0, 9.0]}
+    ids = {k: i for i, k in enumerate(sorted(state))}
+    start = spark.createDataFrame([(k, v, ids[k]) for k, v in state.items()],
+                                  "file_path string, clip_embeddings array<float>, id bigint")
+    create_index(spark, root, start, cents)
+
+    def cell_of(v):
+        return int(np.argmin(((corners - np.array(v)) ** 2).sum(axis=1)))
+
+    def check(ix):
+        got = {r.file_path: (list(r.clip_embeddings), r.cell) for r in ix.entries(spark).collect()}
+        assert got == {k: (v, cell_of(v)) for k, v in state.items()}
+
+    def own_cells(v):
+        folder = os.path.join(version_path(root, v), "entries")
+        return sorted(int(d.split("=")[1]) for d in os.listdir(folder) if d.startswith("cell="))
+
+    # k0 moves from cell 0 to cell 1: only those two cells are rewritten.
+    state["k0"] = [9.5, 0.5]
+    ix = sync_index(spark, root, spark.createDataFrame(
+        [_row("k0", state["k0"], ids["k0"], "update_postimage", 2)], FEED_SCHEMA), dim=2)
+    check(ix)
+    assert own_cells(2) == [0, 1]
+    assert ix.homes == {0: version_path(root, 2), 1: version_path(root, 2),
+                        2: version_path(root, 1), 3: version_path(root, 1)}
+    # Deleting k4 touches cell 2 only; a replay of the first change touches nothing.
+    del state["k4"]
+    ix = sync_index(spark, root, spark.createDataFrame(
+        [_row("k4", [1.0, 9.0], ids["k4"], "delete", 3),
+         _row("k0", [9.5, 0.5], ids["k0"], "update_postimage", 2)], FEED_SCHEMA), dim=2)
+    check(ix)
+    assert own_cells(3) == [2]
+    assert len(set(ix.homes.values())) == 3
+    # Three homes reached the limit: the next sync rewrites every cell.
+    state["k8"] = [9.0, 8.0]
+    ix = sync_index(spark, root, spark.createDataFrame(
+        [_row("k8", state["k8"], 8, "insert", 4)], FEED_SCHEMA), dim=2)
+    check(ix)
+    assert own_cells(4) == [0, 1, 2, 3]
+    assert set(ix.homes.values()) == {version_path(root, 4)}
+    assert ix.cell_counts() == {0: 1, 1: 3, 2: 1, 3: 3}
