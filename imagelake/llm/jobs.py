@@ -11,6 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from imagelake.llm.decontamination import find_leaks
 from imagelake.llm.languages import identify_languages
 from imagelake.llm.mixing import mix
 from imagelake.llm.quality import quality_scores
@@ -42,6 +43,11 @@ def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return near_duplicates(documents(spark, tables_dir), shingle=3, distance=2)
 
 
+def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every benchmark item that a document holds: a row for each pair."""
+    return find_leaks(documents(spark, tables_dir), read_parquet(spark, tables_dir, "benchmark"))
+
+
 def exact_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Which documents are equal, and which of them stays."""
     return exact_duplicates(documents(spark, tables_dir))

@@ -131,3 +131,21 @@ def columns(batch_fields: list[tuple[str, pa.DataType]], *values) -> pa.RecordBa
     arrays = [v if isinstance(v, pa.Array) else pa.array(v, t)
               for v, (_, t) in zip(values, batch_fields, strict=True)]
     return pa.RecordBatch.from_arrays(arrays, schema=pa.schema(batch_fields))
+
+
+def summed(partials: DataFrame) -> dict[int, np.ndarray]:
+    """Sums of ``partials(slot int, numbers binary)``, arrays of doubles, by slot.
+    The partial sums of a slot stream through one task, which holds one array for
+    each of its slots, however many partial sums there are."""
+    out = [("slot", pa.int32()), ("numbers", pa.binary())]
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums: dict[int, np.ndarray] = {}
+        for batch in batches:
+            for slot, numbers in zip(batch[0].to_pylist(), batch[1]):
+                part = np.frombuffer(numbers.as_buffer(), np.float64)
+                sums[slot] = sums[slot] + part if slot in sums else part.copy()
+        yield columns(out, list(sums), [s.tobytes() for s in sums.values()])
+
+    rows = partials.repartition("slot").mapInArrow(run, "slot int, numbers binary").collect()
+    return {r.slot: np.frombuffer(r.numbers, np.float64) for r in rows}
