@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from imagelake.llm.decontamination import find_leaks
 from imagelake.llm.languages import identify_languages
 from imagelake.llm.mixing import mix
+from imagelake.llm.passages import shared_passages
 from imagelake.llm.quality import quality_scores
 from imagelake.llm.recipes import exact_duplicates
 from imagelake.llm.simhash import near_duplicates
@@ -67,6 +68,12 @@ def mixed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return mix(documents(spark, tables_dir), [domain(), "lang", "source"], TARGETS, epochs=MOST_EPOCHS)
 
 
+def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Passages of 50 words and more that an earlier document holds too, small
+    changes allowed: a row for each passage."""
+    return shared_passages(documents(spark, tables_dir))
+
+
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quality score of every document; a fifth of them is kept out of learning."""
     scores = quality_scores(documents(spark, tables_dir), read_parquet(spark, tables_dir, "labels"), ~held_out("doc_id"))

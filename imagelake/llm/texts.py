@@ -149,3 +149,18 @@ def summed(partials: DataFrame) -> dict[int, np.ndarray]:
 
     rows = partials.repartition("slot").mapInArrow(run, "slot int, numbers binary").collect()
     return {r.slot: np.frombuffer(r.numbers, np.float64) for r in rows}
+
+
+def anchors(hashes: np.ndarray, span: int) -> np.ndarray:
+    """Positions of values that are the smallest of some ``span`` neighbours.  Any
+    ``span`` neighbours hold one, and equal stretches hold the same ones."""
+    def slide(x: np.ndarray, best: np.ufunc) -> np.ndarray:
+        length = 1
+        while 2 * length <= span:
+            x, length = best(x[:-length], x[length:]), 2 * length
+        return best(x[:len(x) - (span - length)], x[span - length:]) if length < span else x
+
+    if len(hashes) < span:
+        return np.flatnonzero(hashes == hashes.min()) if len(hashes) else np.empty(0, np.int64)
+    edge = np.zeros(span - 1, hashes.dtype)
+    return np.flatnonzero(slide(np.r_[edge, slide(hashes, np.minimum), edge], np.maximum) == hashes)
