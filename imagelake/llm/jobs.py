@@ -18,6 +18,7 @@ from imagelake.llm.passages import shared_passages
 from imagelake.llm.quality import quality_scores
 from imagelake.llm.recipes import exact_duplicates
 from imagelake.llm.simhash import near_duplicates
+from imagelake.llm.substrings import remove_repeated
 from imagelake.llm.surrogates import replace_personal_data
 from imagelake.llm.texts import documents, held_out
 from imagelake.llm.token_counts import token_counts
@@ -68,6 +69,11 @@ def mixed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return mix(documents(spark, tables_dir), [domain(), "lang", "source"], TARGETS, epochs=MOST_EPOCHS)
 
 
+def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What stays of every document without the 50-byte strings of earlier ones."""
+    return remove_repeated(documents(spark, tables_dir), length=50).drop("kept")
+
+
 def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Passages of 50 words and more that an earlier document holds too, small
     changes allowed: a row for each passage."""
