@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from imagelake.llm.suffixes import common_prefixes, suffix_array
 from imagelake.llm.texts import BYTE_VALUES, anchors, columns, runs, saved, utf8, windows
 
-ANCHOR = 11         # bytes
+ANCHOR = 19         # bytes; shorter ones recur by chance, each time with other bytes around
 SHARD = 1 << 20     # bytes of a suffix array, but for an anchor with more surroundings
 
 
