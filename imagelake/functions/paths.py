@@ -23,6 +23,7 @@ URI_PATH_ESCAPES = [
     ("%", "%25"), (" ", "%20"), ('"', "%22"), ("#", "%23"), ("<", "%3C"),
     (">", "%3E"), ("?", "%3F"), ("[", "%5B"), ("\\", "%5C"), ("]", "%5D"),
     ("^", "%5E"), ("`", "%60"), ("{", "%7B"), ("|", "%7C"), ("}", "%7D"),
+    *((chr(c), f"%{c:02X}") for c in [*range(1, 32), 127]),
 ]
 
 

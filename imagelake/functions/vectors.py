@@ -65,11 +65,13 @@ def l2_distance(a: str | Column, b: str | Column) -> Column:
 def normalized(vec: str | Column, as_float: bool = True) -> Column:
     """Unit-length copy of a vector, null for a zero vector."""
     v = _col(vec)
-    norm = l2_norm(v)
-    scaled = F.transform(v, lambda x: x.cast("double") / norm)
-    if as_float:
-        scaled = scaled.cast("array<float>")
-    return F.when(norm > 0, scaled)
+
+    def scale(norm: Column) -> Column:
+        scaled = F.transform(v, lambda x: x.cast("double") / norm)
+        return F.when(norm > 0, scaled.cast("array<float>") if as_float else scaled)
+
+    # As an element of an array the norm is computed once, not for every number.
+    return F.element_at(F.transform(F.array(l2_norm(v)), scale), 1)
 
 
 def is_zero_vector(vec: str | Column) -> Column:

@@ -4,7 +4,8 @@ An index root holds numbered versions ``v=000001, v=000002, …``.  Each version
 is complete on its own: entries (partitioned by cell), centroids, per-cell
 stats, the key state and a sync report.  A version counts only once its report
 is written, so a reader never sees a half-written sync; readers take the
-newest complete version.
+newest complete version.  What a stopped sync left behind is never read, and
+the next attempt at the same version gets a folder of its own.
 
 The key state remembers, for every key ever changed, the rank of its last
 applied change (version, delete flag, id), deletes included.  A change applies
@@ -21,6 +22,9 @@ so reading an index never takes more than that many scans.
 
 from __future__ import annotations
 
+import re
+import uuid
+
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -38,6 +42,7 @@ VERSION_CELLS_SCHEMA = CELLS_SCHEMA + ", home string"
 # Reading a version unions one scan per home folder; beyond this many the next
 # sync rewrites all cells into one folder.
 MAX_HOMES = 16
+FOLDER_NAME = re.compile(r"v=(\d+)(-[0-9a-f]+)?")
 
 STATE_SCHEMA = ("`{key}` string, __rank struct<_commit_version: bigint, __is_delete: int, "
                 "__order: bigint, __has_vector: int, __length: int, __vector: array<float>>")
@@ -50,23 +55,32 @@ def _fs(spark: SparkSession, path: str):
     return p.getFileSystem(conf), p
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
+def path_exists(spark: SparkSession, path: str) -> bool:
     fs, p = _fs(spark, path)
     return bool(fs.exists(p))
 
 
-def list_versions(spark: SparkSession, root: str) -> list[int]:
-    """Complete versions under ``root``, oldest first."""
+def version_folders(spark: SparkSession, root: str) -> dict[int, str]:
+    """The folder of every complete version under ``root``, oldest first."""
     fs, p = _fs(spark, root)
     if not fs.exists(p):
-        return []
-    out = []
-    for status in fs.listStatus(p):
-        name = status.getPath().getName()
-        if name.startswith("v=") and name[2:].isdigit():
-            if _exists(spark, f"{root.rstrip('/')}/{name}/report/_SUCCESS"):
-                out.append(int(name[2:]))
-    return sorted(out)
+        return {}
+    names = sorted((s.getPath().getName() for s in fs.listStatus(p)), reverse=True)
+    found = {int(m[1]): f"{root.rstrip('/')}/{m[0]}" for m in map(FOLDER_NAME.fullmatch, names)
+             if m and path_exists(spark, f"{root.rstrip('/')}/{m[0]}/report/_SUCCESS")}
+    return dict(sorted(found.items()))
+
+
+def list_versions(spark: SparkSession, root: str) -> list[int]:
+    """Complete versions under ``root``, oldest first."""
+    return list(version_folders(spark, root))
+
+
+def new_version_path(spark: SparkSession, root: str, version: int) -> str:
+    """Where to write a version: its usual folder, or one of its own if an
+    attempt that stopped has left that one behind."""
+    path = version_path(root, version)
+    return f"{path}-{uuid.uuid4().hex[:12]}" if path_exists(spark, path) else path
 
 
 def version_path(root: str, version: int) -> str:
@@ -83,7 +97,7 @@ def open_version(spark: SparkSession, root: str, version: int | None = None,
     v = version if version is not None else latest_version(spark, root)
     if v is None:
         raise FileNotFoundError(f"no complete index version under {root}")
-    path = version_path(root, v)
+    path = version_folders(spark, root)[v]
     cents = collect_centroids(spark.read.parquet(f"{path}/centroids"))
     cells = spark.read.schema(VERSION_CELLS_SCHEMA).parquet(f"{path}/cells").toPandas()
     homes = {int(c): (h if isinstance(h, str) else path)
@@ -134,31 +148,29 @@ def create_index(spark: SparkSession, root: str, entries: DataFrame, centroids:
 
     def report(n: int) -> DataFrame:
         pdf = pd.DataFrame({"version": [1], "entries": [n], "upserts": [0], "deletes": [0],
-                            "rejected": [0], "synced_until": pd.Series([pd.NaT],
-                                                                       dtype="datetime64[us]")})
+                            "rejected": [0]})
         return small_frame(
-            spark, pdf, "version long, entries long, upserts long, deletes long, "
-                        "rejected long, synced_until timestamp")
-    _write_version(spark, version_path(root, 1), assigned, centroids, state, report, key)
+            spark, pdf, "version long, entries long, upserts long, deletes long, rejected long")
+    _write_version(spark, new_version_path(spark, root, 1), assigned, centroids, state, report, key)
     return open_version(spark, root, 1, key, vector)
 
 
 def sync_index(spark: SparkSession, root: str, changes: DataFrame, key: str = "file_path",
                vector: str = "clip_embeddings", dim: int = DEFAULT_DIM,
-               synced_until=None) -> CellIndex:
+               sources: DataFrame | None = None) -> CellIndex:
     """Apply a batch of feed rows to the newest version and write the next one.
 
     Preimages are ignored and repeats collapse; per key the deciding change
     applies when it outranks the key state.  A deciding delete, or an upsert
     with an invalid vector, removes the key; a valid upsert sets vector and id
     and is assigned its cell.  Applying the same changes again changes nothing.
-    ``synced_until`` (a staging stamp, UTC microseconds) is recorded in the
-    version's report."""
+    ``sources`` (a column ``file``) names the files that the changes came from;
+    it is kept with the version."""
     current = latest_version(spark, root)
     if current is None:
         raise FileNotFoundError(f"no index under {root}; create one first")
     prev = open_version(spark, root, current, key, vector)
-    prev_path = version_path(root, current)
+    prev_path = prev.path
     entries = prev.entries(spark)
     state = spark.read.schema(STATE_SCHEMA.format(key=key)).parquet(f"{prev_path}/key_state")
 
@@ -194,12 +206,14 @@ def sync_index(spark: SparkSession, root: str, changes: DataFrame, key: str = "f
         F.count_if(upsert_ok).cast("long").alias("upserts"),
         F.count_if(F.col("_change_type") == "delete").cast("long").alias("deletes"),
         F.count_if(F.col("_change_type").isin(*UPSERTS) & ~is_valid_vector(vector, dim))
-        .cast("long").alias("rejected"),
-        F.timestamp_micros(F.lit(synced_until).cast("long")).alias("synced_until"))
+        .cast("long").alias("rejected"))
 
     def with_entries(n: int) -> DataFrame:
         return report.withColumn("entries", F.lit(n).cast("long"))
-    _write_version(spark, version_path(root, current + 1), new_entries, prev.centroids,
+    path = new_version_path(spark, root, current + 1)
+    if sources is not None:
+        sources.write.mode("errorifexists").parquet(f"{path}/sources")
+    _write_version(spark, path, new_entries, prev.centroids,
                    new_state, with_entries, key, carried)
     return open_version(spark, root, current + 1, key, vector)
 

@@ -63,7 +63,7 @@ def change_feed_commit_summary(spark: SparkSession, tables_dir: str) -> DataFram
 
 def hot_key_change_counts(spark: SparkSession, tables_dir: str, top: int = HOT_KEYS) -> DataFrame:
     """The keys changed in the most commits, as a top-``top`` report."""
-    f = feed(spark, tables_dir).where(F.col("_change_type") != "update_preimage")
+    f = feed(spark, tables_dir).where(F.col("_change_type").isin("insert", "update_postimage", "delete"))
     per_key = (f.select("file_path", "_commit_version").distinct()
                .groupBy("file_path")
                .agg(F.count(F.lit(1)).alias("changes"),

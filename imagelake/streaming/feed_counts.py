@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from imagelake.operators.changes import row_digest
 from imagelake.streaming.ingest import use_rocksdb_state
 
 MICROS_PER_DAY = 86_400_000_000
@@ -24,13 +25,6 @@ def utc_date(ts: str):
     return F.date_from_unix_date(F.floor(F.unix_micros(F.col(ts)) / MICROS_PER_DAY).cast("int"))
 
 
-def row_digest(df: DataFrame) -> DataFrame:
-    """A SHA-256 digest of every column, so de-duplication state holds 32 bytes
-    per distinct row instead of the row with its vector."""
-    as_text = F.to_json(F.struct(*[F.col(c) for c in df.columns]))
-    return df.withColumn("__row", F.sha2(as_text, 256))
-
-
 def daily_counts(feed: DataFrame) -> DataFrame:
     distinct = row_digest(feed).dropDuplicates(["__row"])
     return (distinct.groupBy(utc_date("_commit_timestamp").alias("commit_date"), "_change_type")

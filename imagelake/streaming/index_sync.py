@@ -4,10 +4,9 @@ Each trigger has two steps:
 
 1. The feed stream (new files in the feed folder) is appended to a staging
    table by the Parquet file sink, checkpointed, so a restart reads only
-   unseen files and a replayed micro-batch is not written twice.  Every row is
-   stamped with its micro-batch time.
-2. The staged rows newer than the last synced stamp are folded into the next
-   index version (``operators.index_sync``), whose key state remembers every
+   unseen files and a replayed micro-batch is not written twice.
+2. The staged files that no index version names as its source yet are folded into
+   the next index version (``operators.index_sync``), whose key state remembers every
    key's last applied change, deletes included, so a late or replayed change
    can never undo a newer one.
 
@@ -22,11 +21,10 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import (ArrayType, FloatType, LongType, StringType, StructField,
                                StructType, TimestampType)
 
-from imagelake.operators.index_sync import (latest_version, open_version, sync_index,
-                                            version_path)
+from imagelake.operators.index_sync import (path_exists, open_version, sync_index,
+                                            version_folders)
 from imagelake.operators.vector_index import CellIndex
 from imagelake.session import cut_lineage
-from imagelake.streaming.feed_counts import MICROS_PER_DAY, utc_date
 
 FEED_SCHEMA = StructType([
     StructField("file_path", StringType()),
@@ -37,48 +35,31 @@ FEED_SCHEMA = StructType([
     StructField("_commit_timestamp", TimestampType()),
 ])
 
-STAMP = "_staged_at"
-STAMP_DATE = "_staged_date"
-
-
 def feed_stream(spark: SparkSession, folder: str) -> DataFrame:
     return spark.readStream.schema(FEED_SCHEMA).parquet(folder)
 
 
 def start_staging(feed: DataFrame, staging_path: str, checkpoint: str) -> StreamingQuery:
-    """Append the available feed rows to the staging table, then stop.  The
-    table is partitioned by staging date, so a sync reads only recent files."""
-    return (feed.withColumn(STAMP, F.current_timestamp())
-            .withColumn(STAMP_DATE, utc_date(STAMP))
-            .writeStream.format("parquet").option("checkpointLocation", checkpoint)
-            .partitionBy(STAMP_DATE).trigger(availableNow=True).start(staging_path))
+    """Append the available feed rows to the staging table, then stop."""
+    return (feed.writeStream.format("parquet").option("checkpointLocation", checkpoint)
+            .trigger(availableNow=True).start(staging_path))
 
 
-def _synced_until(spark: SparkSession, root: str) -> int | None:
-    """The newest staging stamp already synced, in UTC microseconds."""
-    v = latest_version(spark, root)
-    if v is None:
-        raise FileNotFoundError(f"no index under {root}")
-    row = (spark.read.parquet(f"{version_path(root, v)}/report")
-           .select(F.unix_micros("synced_until").alias("u")).first())
-    return None if row is None else row["u"]
+def synced_files(spark: SparkSession, root: str) -> DataFrame:
+    """Staged files (a column ``file``) that complete versions were made from."""
+    folders = [f"{f}/sources" for f in version_folders(spark, root).values() if path_exists(spark, f"{f}/sources")]
+    return spark.read.schema("file string").parquet(*folders) if folders else spark.createDataFrame([], "file string")
 
 
 def sync_from_staging(spark: SparkSession, root: str, staging_path: str) -> CellIndex:
-    """Fold staged rows newer than the last synced stamp into a new version
-    (no new version when nothing new was staged)."""
-    staged = spark.read.parquet(staging_path)
-    last = _synced_until(spark, root)
-    if last is not None:
-        last_day = last // MICROS_PER_DAY
-        staged = staged.where(
-            (F.col(STAMP_DATE) >= F.date_from_unix_date(F.lit(last_day).cast("int")))
-            & (F.unix_micros(STAMP) > F.lit(last)))
-    fresh = staged.transform(cut_lineage)
-    until = fresh.agg(F.max(F.unix_micros(STAMP))).first()[0]
-    if until is None:
+    """Fold the staged files not synced yet into a new version (no new version when
+    nothing new was staged).  Files count as synced once their version is complete,
+    so a stopped sync or a clock set back leaves none out."""
+    staged = spark.read.schema(FEED_SCHEMA).parquet(staging_path).withColumn("file", F.col("_metadata.file_path"))
+    fresh = staged.join(synced_files(spark, root), "file", "left_anti").transform(cut_lineage)
+    if fresh.isEmpty():
         return open_version(spark, root)
-    return sync_index(spark, root, fresh.drop(STAMP, STAMP_DATE), synced_until=until)
+    return sync_index(spark, root, fresh.drop("file"), sources=fresh.select("file").distinct())
 
 
 def sync_index_stream(spark: SparkSession, feed_folder: str, staging_path: str,
