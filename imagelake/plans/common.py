@@ -64,7 +64,3 @@ def corpus(spark: SparkSession, tables_dir: str) -> DataFrame:
 def distinct_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Search requests, a retried request (an exact repeat) counted once."""
     return table(spark, tables_dir, "search_requests").dropDuplicates(["request_id"])
-
-
-def lit_null(type_name: str):
-    return F.lit(None).cast(type_name)

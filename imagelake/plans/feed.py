@@ -100,22 +100,19 @@ def merge_changes_into_table(spark: SparkSession, tables_dir: str,
     start = embeddings(spark, tables_dir)
     decisive = decisive_changes(feed(spark, tables_dir)).transform(cut_lineage)
     merged = merge_into_table(start, decisive)
-    touched = start.join(decisive.select("file_path"), "file_path", "left_semi")
-    version = decisive.agg(F.max("_commit_version")).first()[0]
-    next_version = (version or 0) + 1
-    removed = touched.select("file_path", "clip_embeddings", "id",
-                             F.lit("update_preimage").alias("_change_type"))
-    written = decisive.where(F.col("_change_type") != "delete").select(
-        "file_path", "clip_embeddings", "id", F.lit("update_postimage").alias("_change_type"))
-    dropped_keys = decisive.where(F.col("_change_type") == "delete").select("file_path")
-    removed = (removed.join(dropped_keys.withColumn("__del", F.lit(True)), "file_path", "left")
-               .select("file_path", "clip_embeddings", "id",
-                       F.when(F.col("__del"), "delete").otherwise("update_preimage")
-                       .alias("_change_type")))
+    touched = start.join(decisive.select("file_path", F.col("_change_type").alias("__last")), "file_path")
+    latest = decisive.agg(F.max("_commit_version")).first()[0]
+    removed = touched.select("file_path", "clip_embeddings", "id", F.when(
+        F.col("__last") == "delete", "delete").otherwise("update_preimage").alias("_change_type"))
+    known = touched.select("file_path").distinct().withColumn("__known", F.lit(True))
+    written = (decisive.where(F.col("_change_type") != "delete").join(known, "file_path", "left")
+               .select("file_path", "clip_embeddings", "id", F.when(
+                   F.col("__known"), "update_postimage").otherwise("insert").alias("_change_type")))
     # Change rows first, the table last: a merged version is only visible once
     # the rows describing it exist.
     (removed.unionByName(written)
-     .withColumn("_commit_version", F.lit(next_version).cast("bigint"))
+     .withColumn("_commit_version", F.lit((latest or 0) + 1).cast("bigint"))
+     .withColumn("_commit_timestamp", F.current_timestamp())
      .write.mode("errorifexists").parquet(f"{base}/_change_feed"))
     merged.write.mode("errorifexists").parquet(f"{base}/data")
     return spark.read.parquet(f"{base}/data").select("file_path", "clip_embeddings", "id")

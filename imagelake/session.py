@@ -97,9 +97,3 @@ def work_path(spark: SparkSession, *parts: str) -> str:
     """A fresh, run-unique path under the shared checkpoint folder."""
     base = checkpoint_dir(spark).rstrip("/")
     return "/".join([base, "imagelake", *parts, uuid.uuid4().hex[:12]])
-
-
-def stable_work_path(spark: SparkSession, *parts: str) -> str:
-    """A fixed path under the checkpoint folder, for state that must survive restarts."""
-    base = checkpoint_dir(spark).rstrip("/")
-    return "/".join([base, "imagelake", *parts])
