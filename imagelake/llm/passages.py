@@ -24,6 +24,7 @@ SEED_WORDS = 5
 SPAN = 8          # any so many neighbouring seeds hold one that is compared
 GAP_COST = 0.05   # for a word by which the gaps of two matches differ
 LONGEST_GAP = 40  # words between two matches of a chain
+PLACES = 1 << 31  # more than the words of any text
 
 
 def seeds(docs: DataFrame) -> DataFrame:
@@ -184,12 +185,17 @@ def shared_passages(docs: DataFrame, least_words: int = 50, likeness: float = 0.
     Other columns are ignored.
     """
     docs = docs.select(F.col(id_column).cast("long").alias("doc_id"), F.col(text_column).alias("text")).dropna()
-    found = saved(seeds(docs), "seeds")
-    first = saved(found.groupBy("seed").agg(F.min(F.struct("doc_id", "place")).alias("first"), F.max("doc_id").alias("last"))
-                  .where("first.doc_id < last").select("seed", "first"), "first")
-    matches = (found.join(first, "seed").where("first.doc_id < doc_id").groupBy("doc_id")
-               .agg(F.collect_set(F.struct("place", F.col("first.doc_id").alias("other_id"),
-                                           F.col("first.place").alias("other_place"))).alias("matches")))
+    found = seeds(docs)
+    # Id and place in one number: Spark keeps the smallest number of each seed in a
+    # hash table, whereas it would sort all seeds to find the smallest struct.
+    least = F.min(F.col("doc_id").cast("decimal(19,0)") * PLACES + F.col("place"))
+    first = saved(found.groupBy("seed").agg(least.alias("at"), F.max("doc_id").alias("last"))
+                  .selectExpr("seed", "last", f"(at - pmod(at, {PLACES})) div {PLACES} AS other_id",
+                              f"int(pmod(at, {PLACES})) AS other_place")
+                  .where("other_id < last").drop("last"), "first")
+    matches = (found.join(first, "seed").where("other_id < doc_id").select("doc_id", "place", "other_id", "other_place")
+               .repartition("doc_id").groupBy("doc_id")
+               .agg(F.collect_set(F.struct("place", "other_id", "other_place")).alias("matches")))
     links = saved(matches.mapInArrow(_chained(least_words), "doc_id long, start int, end int, head int, other_id long, other_start int, other_end int, other_head int"),
                   "chains")
     asked = (links.select("doc_id", "start", "end").unionByName(
