@@ -1,9 +1,9 @@
 """Batch model inference over image columns.
 
 ``apply_model`` is the one way models run: an iterator pandas UDF that loads the
-model once per Python worker, decodes each row, runs the good rows through the
-model in small batches, and isolates failures per row (a batch that throws is
-retried row by row).  It returns one output per input, in order, with the
+model once per Python worker, decodes and predicts one model batch at a time, so
+that a worker never holds more decoded images than that, and isolates failures per
+row (a batch that throws is retried row by row).  It returns one output per input, in order, with the
 error message of a failed row in a separate column.
 
 The UDF is marked non-deterministic so that Catalyst evaluates it exactly once
@@ -29,7 +29,7 @@ from pyspark.sql.types import (ArrayType, BinaryType, DoubleType, FloatType, Int
 
 from imagelake.models.base import ImageModel
 from imagelake.models.standins import GridMeanEncoder, ThresholdSegmenter
-from imagelake.operators.codecs import DecodeError, decode_image
+from imagelake.operators.codecs import decode_image
 
 DEFAULT_MODEL_BATCH = 32
 
@@ -57,58 +57,50 @@ def _describe(exc: BaseException) -> str:
     return f"{type(exc).__name__}: {exc}"
 
 
-def run_model_on_batch(model: ImageModel, contents: pd.Series, batch_size: int,
-                       decode: bool = True) -> tuple[list[Any], list[str | None], list[float]]:
-    """Outputs, errors and per-row seconds for one Arrow batch."""
+def in_pieces(batches: Iterator[pd.Series], size: int) -> Iterator[pd.Series]:
+    """Cut Arrow batches so that only ``size`` decoded images are in memory at once."""
+    for batch in batches:
+        for start in range(0, len(batch), size):
+            yield batch.iloc[start:start + size]
+
+
+def run_model(model: ImageModel, contents: pd.Series,
+              decode: bool = True) -> tuple[list[Any], list[str | None], list[float]]:
+    """Outputs, errors and per-row seconds of one model batch."""
     n = len(contents)
     values: list[Any] = [None] * n
     errors: list[str | None] = [None] * n
     seconds = [0.0] * n
-    good_idx: list[int] = []
-    good_img: list[np.ndarray] = []
-    started = time.perf_counter()
+    images: dict[int, np.ndarray] = {}
     for i, raw in enumerate(contents):
         t0 = time.perf_counter()
         try:
-            img = decode_image(raw)[0] if decode else raw
-            good_idx.append(i)
-            good_img.append(img)
-        except DecodeError as exc:
-            errors[i] = f"DecodeError: {exc}"
+            images[i] = decode_image(raw)[0] if decode else raw
         except Exception as exc:  # any decoder failure is isolated to its row
             errors[i] = _describe(exc)
         seconds[i] = time.perf_counter() - t0
-    for start in range(0, len(good_idx), batch_size):
-        idx = good_idx[start:start + batch_size]
-        imgs = good_img[start:start + batch_size]
+
+    def predict(rows: list[int]) -> None:
         t0 = time.perf_counter()
         try:
-            outs = model.predict(imgs)
-            if outs is None or len(outs) != len(imgs):
+            outs = model.predict([images[i] for i in rows])
+            if outs is None or len(outs) != len(rows):
                 raise RuntimeError(f"model returned {0 if outs is None else len(outs)} outputs "
-                                   f"for {len(imgs)} inputs")
-            per = (time.perf_counter() - t0) / len(idx)
-            for i, out in zip(idx, outs):
+                                   f"for {len(rows)} inputs")
+            for i, out in zip(rows, outs):
                 values[i] = out
-                seconds[i] += per
-                if out is None:
-                    errors[i] = "model returned no output"
-        except Exception:
-            # Retry row by row so one bad image cannot null out its batch.
-            for i, img in zip(idx, imgs):
-                t1 = time.perf_counter()
-                try:
-                    outs = model.predict([img])
-                    if outs is None or len(outs) != 1:
-                        raise RuntimeError("model did not return exactly one output")
-                    values[i] = outs[0]
-                    if outs[0] is None:
-                        errors[i] = "model returned no output"
-                except Exception as exc:
-                    errors[i] = _describe(exc)
-                seconds[i] += time.perf_counter() - t1
-    if n and not good_idx:
-        seconds = [(time.perf_counter() - started) / n] * n
+                errors[i] = "model returned no output" if out is None else None
+        except Exception as exc:
+            if len(rows) > 1:  # row by row, so one bad image cannot null out its batch
+                for i in rows:
+                    predict([i])
+                return
+            errors[rows[0]] = _describe(exc)
+        for i in rows:
+            seconds[i] += (time.perf_counter() - t0) / len(rows)
+
+    if images:
+        predict(list(images))
     return values, errors, seconds
 
 
@@ -129,8 +121,10 @@ def model_udf(model: ImageModel, batch_size: int = DEFAULT_MODEL_BATCH, decode:
 
     def run(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         m = loaded_model(model, key)
-        for contents in batches:
-            values, errors, seconds = run_model_on_batch(m, contents, batch_size, decode)
+        for at, contents in enumerate(in_pieces(batches, batch_size)):
+            if with_timing and at == 0:
+                run_model(m, contents, decode)  # warms the model up: its first call is slower
+            values, errors, seconds = run_model(m, contents, decode)
             frame = {"value": [_normalise(v) for v in values], "error": errors}
             if with_timing:
                 frame["seconds"] = seconds
@@ -186,16 +180,17 @@ RASTER_TYPE = StructType([
 
 
 @F.pandas_udf(RASTER_TYPE)
-def _decode_udf(contents: pd.Series) -> pd.DataFrame:
-    rows = []
-    for raw in contents:
-        try:
-            rgb, channels = decode_image(raw)
-            h, w, _ = rgb.shape
-            rows.append((h, w, channels, rgb.tobytes(), None))
-        except Exception as exc:
-            rows.append((None, None, None, None, _describe(exc)))
-    return pd.DataFrame(rows, columns=["height", "width", "channels", "pixels", "error"])
+def _decode_udf(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+    for contents in in_pieces(batches, DEFAULT_MODEL_BATCH):
+        rows = []
+        for raw in contents:
+            try:
+                rgb, channels = decode_image(raw)
+                h, w, _ = rgb.shape
+                rows.append((h, w, channels, rgb.tobytes(), None))
+            except Exception as exc:
+                rows.append((None, None, None, None, _describe(exc)))
+        yield pd.DataFrame(rows, columns=["height", "width", "channels", "pixels", "error"])
 
 
 def decode_images(df: DataFrame, column: str = "content") -> DataFrame:
@@ -246,13 +241,14 @@ def preprocess_images(df: DataFrame, column: str = "content", output: str = "ten
     In normal use this runs fused inside the model call instead."""
 
     @F.pandas_udf(ArrayType(FloatType()))
-    def prep(contents: pd.Series) -> pd.Series:
-        out = []
-        for raw in contents:
-            try:
-                out.append(preprocess_raster(decode_image(raw)[0], size, mean, std).reshape(-1))
-            except Exception:
-                out.append(None)
-        return pd.Series(out)
+    def prep(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        for contents in in_pieces(batches, DEFAULT_MODEL_BATCH):
+            out = []
+            for raw in contents:
+                try:
+                    out.append(preprocess_raster(decode_image(raw)[0], size, mean, std).reshape(-1))
+                except Exception:
+                    out.append(None)
+            yield pd.Series(out, dtype=object)
 
     return df.withColumn(output, prep.asNondeterministic()(F.col(column)))

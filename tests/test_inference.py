@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, FloatType
 
 from imagelake.models.base import ImageModel
 from imagelake.models.standins import GridMeanEncoder
+from imagelake.operators import inference
 from imagelake.operators.codecs import encode_png, encode_ppm
 from imagelake.operators.inference import apply_model, decode_images, mask_rows, segment_images
 
@@ -149,3 +151,23 @@ def test_model_protocol_defaults():
     m.load()
     with pytest.raises(NotImplementedError):
         m.predict([])
+
+
+def test_one_model_batch_of_images_is_decoded_at_a_time(monkeypatch):
+    waiting = []
+
+    class CountsImages(GridMeanEncoder):
+        def predict(self, images):
+            assert len(waiting) == len(images) <= 4
+            waiting.clear()
+            return super().predict(images)
+
+    def decoded(raw):
+        waiting.append(raw)
+        return np.zeros((8, 8, 3), np.uint8), 3
+
+    monkeypatch.setattr(inference, "decode_image", decoded)
+    run = inference.model_udf(CountsImages(), batch_size=4).func
+    frames = list(run(iter([pd.Series([b"x"] * 10), pd.Series([b"x"] * 3)])))
+    assert [len(f) for f in frames] == [4, 4, 2, 3]
+    assert all(f["error"].isna().all() for f in frames)
