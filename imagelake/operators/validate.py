@@ -2,8 +2,9 @@
 
 The contract: a present, unique key; a non-null float vector of the declared
 dimension; no null, NaN or infinite element.  Per-key reductions use
-aggregates (partial aggregation before the shuffle), never windows over a key,
-so a key holding a large share of the rows does not land whole in one task.
+aggregates (partial aggregation before the shuffle), never windows over a key.
+Marking the rows joins them with the repeated keys; where those are too many to
+broadcast, all rows of one key meet in one task, without their vectors.
 """
 
 from __future__ import annotations
@@ -27,13 +28,17 @@ def validate_embeddings(df: DataFrame, key: str = "file_path", column: str = "cl
     every such row), null_vector, bad_dimension, bad_element, else ok."""
     counts = key_multiplicity(df.where(F.col(key).isNotNull()), key)
     v = F.col(column)
+    # Judged before the join, so that vectors nobody selects do not travel through it.
+    vector_status = (F.when(v.isNull(), "null_vector")
+                     .when(F.size(v) != dim, "bad_dimension")
+                     .when(has_bad_element(v), "bad_element")
+                     .otherwise("ok"))
     status = (F.when(F.col(key).isNull(), "null_key")
-              .when(F.coalesce(F.col("__key_rows"), F.lit(1)) > 1, "duplicate_key")
-              .when(v.isNull(), "null_vector")
-              .when(F.size(v) != dim, "bad_dimension")
-              .when(has_bad_element(v), "bad_element")
-              .otherwise("ok"))
-    return (df.join(counts, key, "left").withColumn("status", status).drop("__key_rows"))
+              .when(F.col("__key_rows") > 1, "duplicate_key")
+              .otherwise(F.col("__vector_status")))
+    return (df.withColumn("__vector_status", vector_status)
+            .join(counts.where("__key_rows > 1"), key, "left")
+            .withColumn("status", status).drop("__key_rows", "__vector_status"))
 
 
 def latest_valid_entries(df: DataFrame, key: str = "file_path", column: str = "clip_embeddings",

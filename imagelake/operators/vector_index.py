@@ -261,7 +261,7 @@ def choose_pivots(entries: DataFrame, vector: str, key: str, n: int | None = Non
     better spread only prunes more)."""
     total = entries.count()
     if n is None:
-        n = int(min(4096, max(1, math.ceil(math.sqrt(max(total, 1))))))
+        n = min(MAX_CELLS, max(1, math.ceil(math.sqrt(total))))
     rows = (entries.select(F.col(vector).cast("array<double>").alias("v"),
                            F.xxhash64(key).alias("h"))
             .orderBy("h").limit(n).collect())

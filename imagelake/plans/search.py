@@ -83,26 +83,38 @@ def knn_exact_dot(spark: SparkSession, tables_dir: str) -> DataFrame:
         "request_id", "rank", "file_path", (-F.col("cost")).alias("score"))
 
 
-def _graph(spark, tables_dir, exact: bool, min_candidates: int | None = None) -> DataFrame:
-    entries = corpus(spark, tables_dir)
-    index = index_over(spark, entries)
-    q = index.entries(spark).select("file_path", "clip_embeddings")
-    return search(index, q, query_key="file_path", query_vector="clip_embeddings", k=K,
-                  metric="l2", exact=exact, exclude_self="file_path", result_key="neighbor",
-                  min_candidates=min_candidates).select(
+def _neighbours(index: CellIndex, images: DataFrame, candidates: int | None = None) -> DataFrame:
+    """The ``K`` nearest other images of each of ``images``: exactly, or among the
+    ``candidates`` entries and more of the nearest cells."""
+    return search(index, images, query_key="file_path", query_vector="clip_embeddings", k=K,
+                  metric="l2", exact=candidates is None, exclude_self="file_path",
+                  result_key="neighbor", min_candidates=candidates).select(
         "file_path", "rank", "neighbor", F.col("cost").alias("distance"))
 
 
 def knn_graph(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each stored image's 10 nearest other images, exactly."""
-    return _graph(spark, tables_dir, exact=True)
+    index = index_over(spark, corpus(spark, tables_dir))
+    return _neighbours(index, index.entries(spark).select("file_path", "clip_embeddings"))
 
 
-def approx_knn_graph(spark: SparkSession, tables_dir: str, candidates: int = 20 * K) -> DataFrame:
+def approx_knn_graph(spark: SparkSession, tables_dir: str, recall: float = 0.95,
+                     tested: int = 200) -> DataFrame:
     """About 10 nearest other images per image: each image searches only its
-    nearest cells until they hold ``candidates`` entries, then ranks them by
-    exact distance."""
-    return _graph(spark, tables_dir, exact=False, min_candidates=candidates)
+    nearest cells, then ranks their entries by exact distance.
+
+    How many entries a search covers follows from the data: it grows until
+    ``tested`` images, chosen by a hash of their path, find the share ``recall`` of
+    their true neighbours."""
+    index = index_over(spark, corpus(spark, tables_dir))
+    images = index.entries(spark).select("file_path", "clip_embeddings")
+    some = cut_lineage(images.orderBy(F.xxhash64("file_path"), "file_path").limit(tested))
+    true = cut_lineage(_neighbours(index, some).select("file_path", "neighbor"))
+    wanted, entries, candidates = recall * true.count(), sum(index.cell_counts().values()), 20 * K
+    while candidates < entries and _neighbours(index, some, candidates).join(
+            true, ["file_path", "neighbor"], "left_semi").count() < wanted:
+        candidates *= 2
+    return _neighbours(index, images, candidates)
 
 
 def near_duplicate_pairs(spark: SparkSession, tables_dir: str,
@@ -235,8 +247,13 @@ def resolved_requests(spark: SparkSession, tables_dir: str, entries: DataFrame,
     status = request_status(spark, tables_dir)
     ex = entries.select(F.col("file_path").alias("example_path"),
                         F.col("clip_embeddings").alias("__ex"))
-    r = (status.join(ex, "example_path", "left")
-         .withColumn("qvec", F.coalesce(F.col("query_vector"), F.col("__ex"))))
+    # Only requests that name an example and give no vector need the index, and of
+    # the index only the entries they name.
+    by_example = F.col("example_path").isNotNull() & F.col("query_vector").isNull()
+    asking = status.where(by_example)
+    ex = ex.join(asking.select("example_path").distinct(), "example_path", "left_semi")
+    r = (status.where(~by_example).withColumn("qvec", F.col("query_vector"))
+         .unionByName(asking.join(ex, "example_path", "left").withColumnRenamed("__ex", "qvec")))
     r = r.transform(cut_lineage)
     (r.where(F.col("status") != "ok").select("request_id", "status")
      .write.mode("errorifexists").parquet(rejects_path or work_path(spark, "rejected_requests")))
