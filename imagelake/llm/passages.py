@@ -3,8 +3,8 @@
 Seeds are runs of ``SEED_WORDS`` words.  Each seed of a document is matched with its
 first occurrence in the corpus (the smallest id), so a seed that very many
 documents hold gives one match in each, not one for every pair.  A document's
-matches with one earlier document are chained in order, at a cost for gaps, with a
-Fenwick tree; the words under each chain are then aligned.
+matches with one earlier document are chained in order, at a cost for gaps; the
+words under each chain are then aligned.
 """
 
 from __future__ import annotations
@@ -22,7 +22,7 @@ from imagelake.llm.texts import anchors, columns, runs, saved, utf8, windows, wo
 
 SEED_WORDS = 5
 SPAN = 8          # any so many neighbouring seeds hold one that is compared
-GAP_COST = 0.05   # for a word by which the gaps of two matches differ
+GAP_COST = 0.05   # for each word between two matches of a chain, in both texts
 LONGEST_GAP = 40  # words between two matches of a chain
 PLACES = 1 << 31  # more than the words of any text
 
@@ -45,48 +45,43 @@ def seeds(docs: DataFrame) -> DataFrame:
     return docs.mapInArrow(run, "seed long, doc_id long, place int")
 
 
-class Fenwick:
-    """Largest value so far among the places up to a given one."""
-
-    def __init__(self, size: int):
-        self.best = [(-np.inf, -1)] * (size + 1)
-
-    def add(self, place: int, value: tuple[float, int]) -> None:
-        place += 1
-        while place < len(self.best):
-            self.best[place] = max(self.best[place], value)
-            place += place & -place
-
-    def up_to(self, place: int) -> tuple[float, int]:
-        value = (-np.inf, -1)
-        place += 1
-        while place > 0:
-            value = max(value, self.best[place])
-            place -= place & -place
-        return value
+def stretches(here: np.ndarray, there: np.ndarray) -> list[tuple[int, int, int, int]]:
+    """``(first, last)`` places here and there of matches that follow each other at
+    the same distance in both texts without a word between."""
+    order = np.lexsort((here, there - here))
+    here, there = here[order].astype(np.int64), there[order].astype(np.int64)
+    step = np.diff(here)
+    fresh = np.r_[True, (step != np.diff(there)) | (step > SEED_WORDS)]
+    first = np.flatnonzero(fresh)
+    last = np.r_[first[1:], len(here)] - 1
+    return sorted(zip(here[first].tolist(), here[last].tolist(), there[first].tolist(), there[last].tolist()))
 
 
 def chains(here: np.ndarray, there: np.ndarray) -> list[tuple[int, int, int, int]]:
     """Best chains of matches that move forward in both texts, as ``(first, last)``
     places here and there.  A match is in one chain at most.
 
-    A match adds the words it covers and pays ``GAP_COST`` for each word between it
-    and the match it follows, in both texts.  The cost is a difference of two terms,
-    one of each match, so the tree need only keep the best score plus term among
-    the places before."""
-    order = np.argsort(here, kind="stable")
-    here, there = here[order].tolist(), there[order].tolist()
-    rank = {y: i for i, y in enumerate(sorted(set(there)))}
-    tree, score, before = Fenwick(len(rank)), [float(SEED_WORDS)] * len(here), [-1] * len(here)
-    for i, (x, y) in enumerate(zip(here, there)):
-        value, best = tree.up_to(rank[y] - 1)
-        if best >= 0 and 0 < x - here[best] <= LONGEST_GAP and y - there[best] <= LONGEST_GAP:
-            gain = value - GAP_COST * (x + y) + min(SEED_WORDS, x - here[best], y - there[best])
-            if gain > SEED_WORDS:
-                score[i], before[i] = gain, best
-        tree.add(rank[y], (score[i] + GAP_COST * (x + y), i))
+    Matches are chained by the stretches they make up.  A stretch adds the words it
+    covers and pays ``GAP_COST`` for each word between it and the stretch it follows,
+    in both texts.  It may follow any that ends at most ``LONGEST_GAP`` words before
+    it in both; only these few are kept at hand, and each of them is tried."""
+    parts = stretches(here, there)
+    score, before = [float(b - a + SEED_WORDS) for a, b, _, _ in parts], [-1] * len(parts)
+    near: list[int] = []
+    for i, (a, b, c, d) in enumerate(parts):
+        near = [j for j in near if a - parts[j][1] - SEED_WORDS <= LONGEST_GAP]
+        own = score[i]
+        for j in near:
+            first, last, other_first, other_last = parts[j]
+            between, other_between = a - last - SEED_WORDS, c - other_last - SEED_WORDS
+            added = min(own, b - last, d - other_last)
+            if first < a and other_first < c and added > 0 and other_between <= LONGEST_GAP:
+                gain = score[j] + added - GAP_COST * (max(0, between) + max(0, other_between))
+                if gain > score[i]:
+                    score[i], before[i] = gain, j
+        near.append(i)
     found, used = [], set()
-    for end in sorted(range(len(here)), key=lambda i: -score[i]):
+    for end in sorted(range(len(parts)), key=lambda i: -score[i]):
         if end in used:
             continue
         start = end
@@ -94,7 +89,7 @@ def chains(here: np.ndarray, there: np.ndarray) -> list[tuple[int, int, int, int
         while before[start] >= 0 and before[start] not in used:
             start = before[start]
             used.add(start)
-        found.append((here[start], here[end], there[start], there[end]))
+        found.append((parts[start][0], parts[end][1], parts[start][2], parts[end][3]))
     return found
 
 

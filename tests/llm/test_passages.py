@@ -39,6 +39,15 @@ def test_chain_follows_the_order():
     assert (0, 14, 50, 65) in found and (200, 204, 70, 74) in found and (9, 9, 10, 10) in found
 
 
+def test_second_passage_in_the_same_order(spark):
+    """A header and a footer that two made-up documents share around texts of their own."""
+    rng = random.Random(3)
+    header, footer = prose(rng, 60), prose(rng, 60)
+    docs = spark.createDataFrame([(i, f"{header} {prose(rng, 100)} {footer}") for i in range(2)], "doc_id long, text string")
+    got = sorted((r.doc_id, r.start, r.end, r.other_id) for r in shared_passages(docs).collect())
+    assert got == [(1, 0, 60, 0), (1, 160, 220, 0)]
+
+
 def test_align():
     a, b = np.array([9, 1, 2, 3, 4, 5, 8]), np.array([7, 1, 2, 6, 4, 5, 8])
     assert align(a, b, (4, 5, 4, 5)) == (1, 7, 1, 7, 5 / 6)
