@@ -18,17 +18,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from imagelake.llm.decontamination import _places, common_words
-from imagelake.llm.texts import anchors, columns, runs, saved, utf8, windows, words
+from imagelake.llm.texts import columns, runs, saved, utf8, windows, words
 
 SEED_WORDS = 5
-SPAN = 8          # any so many neighbouring seeds hold one that is compared
+EDGE = 16         # words at each end of a passage that changes may keep out of all seeds
 GAP_COST = 0.05   # for each word between two matches of a chain, in both texts
 LONGEST_GAP = 40  # words between two matches of a chain
 PLACES = 1 << 31  # more than the words of any text
 
 
 def seeds(docs: DataFrame) -> DataFrame:
-    """``(seed, doc_id, place)`` of the compared seeds of ``docs(doc_id, text)``."""
+    """``(seed, doc_id, place)`` of all seeds of ``docs(doc_id, text)``."""
     out = [("seed", pa.int64()), ("doc_id", pa.int64()), ("place", pa.int32())]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -37,10 +37,9 @@ def seeds(docs: DataFrame) -> DataFrame:
             for first, last, part, rows in runs(data, offsets):
                 hashes, at = words(part, rows)
                 found = [windows(hashes[a:b], SEED_WORDS) for a, b in zip(at, at[1:])]
-                places = [anchors(f, SPAN) for f in found]
                 ids = batch[0].slice(first, last - first).to_numpy(zero_copy_only=False)
-                yield columns(out, np.concatenate([f[p] for f, p in zip(found, places)]).view(np.int64),
-                              np.repeat(ids, [len(p) for p in places]), np.concatenate(places).astype(np.int32))
+                yield columns(out, np.concatenate(found).view(np.int64), np.repeat(ids, [len(f) for f in found]),
+                              np.concatenate([np.arange(len(f), dtype=np.int32) for f in found]))
 
     return docs.mapInArrow(run, "seed long, doc_id long, place int")
 
@@ -107,10 +106,10 @@ def _chained(least: int):
                     by_other[other].append(i)
                 for other, at in by_other.items():
                     if len(at) > 1:
-                        # Up to SPAN words at each end may lie outside the outer seeds.
-                        rows += [(doc, max(0, a - SPAN), b + SEED_WORDS + SPAN, min(a, SPAN),
-                                  other, max(0, c - SPAN), d + SEED_WORDS + SPAN, min(c, SPAN))
-                                 for a, b, c, d in chains(fields[0][at], fields[2][at]) if b - a + SEED_WORDS + 2 * SPAN >= least]
+                        # Up to EDGE words at each end may lie outside the outer seeds.
+                        rows += [(doc, max(0, a - EDGE), b + SEED_WORDS + EDGE, min(a, EDGE),
+                                  other, max(0, c - EDGE), d + SEED_WORDS + EDGE, min(c, EDGE))
+                                 for a, b, c, d in chains(fields[0][at], fields[2][at]) if b - a + SEED_WORDS + 2 * EDGE >= least]
             yield columns(out, *(zip(*rows) if rows else [[]] * 8))
 
     return run
@@ -130,11 +129,11 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def reach(a: np.ndarray, b: np.ndarray) -> int:
-    """How many words two texts go on alike, changed words allowed where more than
-    as many equal ones follow."""
+    """How many words two texts go on alike, changed words allowed where as many
+    equal ones follow."""
     size = min(len(a), len(b))
     gain = np.cumsum(np.where(a[:size] == b[:size], 1, -1))
-    return int(np.argmax(gain)) + 1 if size and gain.max() > 0 else 0
+    return size - int(np.argmax(gain[::-1])) if size and gain.max() >= 0 else 0
 
 
 def align(a: np.ndarray, b: np.ndarray, inner: tuple[int, int, int, int]) -> tuple[int, int, int, int, float]:
@@ -157,7 +156,7 @@ def _aligned(least: int, likeness: float):
             rows = []
             for doc, start, end, head, other, other_start, other_end, other_head, *texts in zip(
                     *(c.to_pylist() for c in batch.columns)):
-                inner = head, end - SPAN - start, other_head, other_end - SPAN - other_start
+                inner = head, end - EDGE - start, other_head, other_end - EDGE - other_start
                 a, b, c, d, same = align(*(np.frombuffer(t, np.uint32) for t in texts), inner)
                 if b - a >= least and same >= likeness:
                     rows.append((doc, start + a, start + b, other, other_start + c, other_start + d, same))

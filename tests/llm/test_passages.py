@@ -48,6 +48,19 @@ def test_second_passage_in_the_same_order(spark):
     assert got == [(1, 0, 60, 0), (1, 160, 220, 0)]
 
 
+def test_words_changed_throughout(spark):
+    """Made-up passages of 50 words and more with every seventh or eighth word changed."""
+    rng = random.Random(4)
+    texts = []
+    for n in range(20):
+        passage = prose(rng, 50 + n).split()
+        changed = ["new" if at % (7 + n % 2) == 5 else word for at, word in enumerate(passage)]
+        texts += [(2 * n, " ".join([prose(rng, 30), *passage, prose(rng, 30)])),
+                  (2 * n + 1, " ".join([prose(rng, 50), *changed, prose(rng, 20)]))]
+    rows = shared_passages(spark.createDataFrame(texts, "doc_id long, text string")).collect()
+    assert {(r.doc_id, r.other_id) for r in rows} == {(2 * n + 1, 2 * n) for n in range(20)}
+
+
 def test_align():
     a, b = np.array([9, 1, 2, 3, 4, 5, 8]), np.array([7, 1, 2, 6, 4, 5, 8])
     assert align(a, b, (4, 5, 4, 5)) == (1, 7, 1, 7, 5 / 6)
