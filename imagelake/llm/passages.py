@@ -2,7 +2,10 @@
 
 Seeds are runs of ``SEED_WORDS`` words.  Each seed of a document is matched with its
 first occurrence in the corpus (the smallest id), so a seed that very many
-documents hold gives one match in each, not one for every pair.  A document's
+documents hold gives one match in each, not one for every pair.  The seeds of one
+passage may first occur in different documents, none of which holds all of it.  So
+two seeds some way apart are also matched, as a pair, with the first document that
+holds both.  A document's
 matches with one earlier document are chained in order, at a cost for gaps; the
 words under each chain are then aligned.
 """
@@ -18,13 +21,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from imagelake.llm.decontamination import _places, common_words
-from imagelake.llm.texts import columns, runs, saved, utf8, windows, words
+from imagelake.llm.texts import BASE, columns, mixed, runs, saved, utf8, windows, words
 
 SEED_WORDS = 5
 EDGE = 16         # words at each end of a passage that changes may keep out of all seeds
 GAP_COST = 0.05   # for each word between two matches of a chain, in both texts
 LONGEST_GAP = 40  # words between two matches of a chain
 PLACES = 1 << 31  # more than the words of any text
+STEPS = 64        # more than the words from one seed of a pair to the other
 
 
 def seeds(docs: DataFrame) -> DataFrame:
@@ -44,6 +48,50 @@ def seeds(docs: DataFrame) -> DataFrame:
     return docs.mapInArrow(run, "seed long, doc_id long, place int")
 
 
+def first_places(found: DataFrame, key: str, places: int) -> DataFrame:
+    """``(key, other_id, other_place)``: the first occurrence of each key of
+    ``found(key, doc_id, place)`` that several documents hold."""
+    # Id and place in one number: Spark keeps the smallest number of each key in a
+    # hash table, whereas it would sort all rows to find the smallest struct.
+    least = F.min(F.col("doc_id").cast("decimal(19,0)") * places + F.col("place"))
+    return (found.groupBy(key).agg(least.alias("at"), F.max("doc_id").alias("last"))
+            .selectExpr(key, "last", f"(at - pmod(at, {places})) div {places} AS other_id",
+                        f"bigint(pmod(at, {places})) AS other_place")
+            .where("other_id < last").drop("last"))
+
+
+def _pairs(least: int):
+    """``(pair, doc_id, place)`` of seeds so far apart that a passage of ``least``
+    words just holds both, or up to a third less; ``place`` is the first seed's times
+    ``STEPS`` plus the words to the other.  Left out are pairs that the first document
+    of both seeds holds in the same order and near each other: there, the seeds' own
+    matches do."""
+    out = [("pair", pa.int64()), ("doc_id", pa.int64()), ("place", pa.int64())]
+    most = max(1, min(least, LONGEST_GAP + 2 * SEED_WORDS) - SEED_WORDS)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for doc, matches in zip(batch[0].to_pylist(), batch[1]):
+                place, seed, other, there = (matches.values.field(i).to_numpy() for i in range(4))
+                order = np.argsort(place, kind="stable")
+                place, seed, other, there = place[order].astype(np.int64), seed[order].view(np.uint64), other[order], there[order]
+                found = []
+                for step in range(most - most // 3, most + 1):
+                    one = np.arange(len(place))
+                    two = np.searchsorted(place, place + step)
+                    one, two = one[two < len(place)], two[two < len(place)]
+                    ahead = there[two] - there[one]
+                    apart = (other[one] != other[two]) | (ahead <= 0) | (ahead > most)
+                    right = (place[two] == place[one] + step) & apart
+                    one, two = one[right], two[right]
+                    found.append((mixed(seed[one] * np.uint64(BASE) + seed[two]).view(np.int64), place[one] * STEPS + step))
+                pairs, places = (np.concatenate(x) for x in zip(*found))
+                if len(pairs):
+                    yield columns(out, pairs, np.full(len(pairs), doc), places)
+
+    return run
+
+
 def stretches(here: np.ndarray, there: np.ndarray) -> list[tuple[int, int, int, int]]:
     """``(first, last)`` places here and there of matches that follow each other at
     the same distance in both texts without a word between."""
@@ -180,16 +228,19 @@ def shared_passages(docs: DataFrame, least_words: int = 50, likeness: float = 0.
     """
     docs = docs.select(F.col(id_column).cast("long").alias("doc_id"), F.col(text_column).alias("text")).dropna()
     found = seeds(docs)
-    # Id and place in one number: Spark keeps the smallest number of each seed in a
-    # hash table, whereas it would sort all seeds to find the smallest struct.
-    least = F.min(F.col("doc_id").cast("decimal(19,0)") * PLACES + F.col("place"))
-    first = saved(found.groupBy("seed").agg(least.alias("at"), F.max("doc_id").alias("last"))
-                  .selectExpr("seed", "last", f"(at - pmod(at, {PLACES})) div {PLACES} AS other_id",
-                              f"int(pmod(at, {PLACES})) AS other_place")
-                  .where("other_id < last").drop("last"), "first")
-    matches = (found.join(first, "seed").where("other_id < doc_id").select("doc_id", "place", "other_id", "other_place")
-               .repartition("doc_id").groupBy("doc_id")
-               .agg(F.collect_set(F.struct("place", "other_id", "other_place")).alias("matches")))
+    first = saved(first_places(found, "seed", PLACES), "first")
+    known = saved(found.join(first, "seed").groupBy("doc_id")
+                  .agg(F.collect_set(F.struct("place", "seed", "other_id", "other_place")).alias("matches")), "matches")
+    pairs = saved(known.mapInArrow(_pairs(least_words), "pair long, doc_id long, place long"), "pairs")
+    both = (pairs.join(first_places(pairs, "pair", PLACES * STEPS), "pair").where("other_id < doc_id")
+            .selectExpr("doc_id", "other_id", f"place div {STEPS} AS one", f"place % {STEPS} AS step",
+                        f"other_place div {STEPS} AS other_one", f"other_place % {STEPS} AS other_step")
+            .selectExpr("doc_id", "inline(array(struct(int(one) AS place, other_id, other_one AS other_place), "
+                                  "struct(int(one + step) AS place, other_id, other_one + other_step AS other_place)))")
+            .groupBy("doc_id").agg(F.collect_set(F.struct("place", "other_id", "other_place")).alias("more")))
+    matches = known.join(both, "doc_id", "left").selectExpr(
+        "doc_id", "array_union(transform(filter(matches, m -> m.other_id < doc_id), m -> struct(m.place, m.other_id, m.other_place)), "
+                  "coalesce(more, array())) AS matches")
     links = saved(matches.mapInArrow(_chained(least_words), "doc_id long, start int, end int, head int, other_id long, other_start int, other_end int, other_head int"),
                   "chains")
     asked = (links.select("doc_id", "start", "end").unionByName(

@@ -61,6 +61,17 @@ def test_words_changed_throughout(spark):
     assert {(r.doc_id, r.other_id) for r in rows} == {(2 * n + 1, 2 * n) for n in range(20)}
 
 
+def test_parts_first_held_elsewhere(spark):
+    """Made-up passages whose parts, and the joins between them, occur in other documents first."""
+    rng = random.Random(6)
+    halves, lines = prose(rng, 60), [prose(rng, 15) for _ in range(4)]
+    texts = [" ".join(halves.split()[:30]), halves, halves,
+             *(f"{a} {b}" for a, b in zip(lines, lines[1:])), " ".join(lines), " ".join(lines)]
+    docs = spark.createDataFrame([(i, f"{prose(rng, 20)} {t} {prose(rng, 20)}") for i, t in enumerate(texts)], "doc_id long, text string")
+    got = [(r.doc_id, r.start, r.end, r.other_id) for r in shared_passages(docs).collect()]
+    assert sorted(got) == [(2, 20, 80, 1), (7, 20, 80, 6)]
+
+
 def test_align():
     a, b = np.array([9, 1, 2, 3, 4, 5, 8]), np.array([7, 1, 2, 6, 4, 5, 8])
     assert align(a, b, (4, 5, 4, 5)) == (1, 7, 1, 7, 5 / 6)
