@@ -5,7 +5,9 @@ hash is the smallest around it.  Equal strings hold the same anchors, so sorting
 the anchors brings all places of a repeated string together.  Where an anchor's
 surroundings are equal too, the later document's are repeated as a whole.  Where
 an anchor has several surroundings, these go to one shard; its suffix array and
-common prefixes show which strings in them an earlier document holds.
+common prefixes show which strings in them an earlier document holds.  An anchor
+with more surroundings than a shard takes, such as one in a very common line, is
+taken apart into its strings, of which Spark finds the first holders.
 """
 
 from __future__ import annotations
@@ -23,7 +25,7 @@ from imagelake.llm.suffixes import common_prefixes, suffix_array
 from imagelake.llm.texts import BYTE_VALUES, anchors, columns, runs, saved, utf8, windows
 
 ANCHOR = 19         # bytes; shorter ones recur by chance, each time with other bytes around
-SHARD = 1 << 20     # bytes of a suffix array, but for an anchor with more surroundings
+SHARD = 1 << 20     # bytes of a suffix array; the last anchor's surroundings may add as many
 
 
 def _surroundings(length: int):
@@ -49,38 +51,52 @@ def _surroundings(length: int):
     return run
 
 
-def _sort_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _sort_out(most: int):
     """From rows in the order (anchor, around, doc_id): places whose surroundings an
     earlier document holds too, and first holders' places (``open``) of anchors
-    with more than one surroundings.  Of an anchor that goes on in the next batch
-    only the first holders are kept, not all documents."""
+    with more than one surroundings.  An anchor with more than ``most`` open places
+    is named once, as the place of a row without id.  Between batches only places
+    of one document are kept."""
     out = [("doc_id", pa.int64()), ("place", pa.int64()), ("open", pa.bool_())]
-    kept = np.empty((4, 0), np.int64)
-    for batch in batches:
-        rows = np.c_[kept, np.stack([c.to_numpy() for c in batch.columns])]
-        if not rows.size:
-            continue
-        anchor, around, doc, place = rows
-        fresh = np.r_[True, (anchor[1:] != anchor[:-1]) | (around[1:] != around[:-1])]
-        first = doc[np.flatnonzero(fresh)][np.cumsum(fresh) - 1]
-        later = doc > first
-        yield columns(out, doc[later], place[later], np.zeros(int(later.sum()), bool))
-        kept = rows[:, ~later & (anchor == anchor[-1])]
-        ready = ~later & (anchor != anchor[-1])
-        yield from _open_places(out, rows[:, ready])
-    yield from _open_places(out, kept)
-
-
-def _open_places(out: list, rows: np.ndarray) -> Iterator[pa.RecordBatch]:
-    anchor, around, doc, place = rows
-    if len(anchor):
-        begin = np.flatnonzero(np.r_[True, anchor[1:] != anchor[:-1]])
-        several = np.repeat(np.minimum.reduceat(around, begin) != np.maximum.reduceat(around, begin),
-                            np.diff(np.r_[begin, len(anchor)]))
-        yield columns(out, doc[several], place[several], np.ones(int(several.sum()), bool))
-
-
-def _cut_surroundings(length: int):
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # The last surroundings' first holder, and the open places told of its anchor.
+        kept, told = np.empty((4, 0), np.int64), 0
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            rows = np.c_[kept, np.stack([c.to_numpy() for c in batch.columns])]
+            anchor, around, doc, place = rows
+            fresh = np.r_[True, (anchor[1:] != anchor[:-1]) | (around[1:] != around[:-1])]
+            first = doc[np.flatnonzero(fresh)][np.cumsum(fresh) - 1]
+            later = doc > first
+            yield columns(out, doc[later], place[later], np.zeros(int(later.sum()), bool))
+            begin = np.flatnonzero(np.r_[True, anchor[1:] != anchor[:-1]])
+            several = np.minimum.reduceat(around, begin) != np.maximum.reduceat(around, begin)
+            several[0] |= told > 0
+            opened = ~later & np.repeat(several, np.diff(np.r_[begin, len(anchor)]))
+            if told:
+                opened[:kept.shape[1]] = False
+            yield columns(out, doc[opened], place[opened], np.ones(int(opened.sum()), bool))
+            before = np.zeros(len(begin), np.int64)
+            before[0] = told
+            total = before + np.add.reduceat(opened.astype(np.int64), begin)
+            many = anchor[begin][(before <= most) & (total > most)]
+            yield columns(out, pa.nulls(len(many), pa.int64()), many, np.ones(len(many), bool))
+            told = int(total[-1])
+            kept = rows[:, ~later & (anchor == anchor[-1]) & (around == around[-1])]
+            if told:
+                kept = kept[:, :1]
+
+    return run
+
+
+def _anchor_hashes(text: memoryview, places: np.ndarray) -> np.ndarray:
+    return windows(BYTE_VALUES[np.frombuffer(text, np.uint8)], ANCHOR)[places].view(np.int64)
+
+
+def _cut_surroundings(length: int, common: np.ndarray):
+    """The bytes around each open place, but for places of the ``common`` anchors."""
     out = [("anchor", pa.int64()), ("doc_id", pa.int64()), ("start", pa.int64()), ("around", pa.binary())]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -88,7 +104,10 @@ def _cut_surroundings(length: int):
             rows = []
             for doc, text, places in zip(batch[0].to_pylist(), batch[1], batch[2]):
                 text = memoryview(text.as_buffer())
-                for p in sorted(places.as_py()):
+                places = np.sort(places.values.to_numpy())
+                if len(common):
+                    places = places[~np.isin(_anchor_hashes(text, places), common)]
+                for p in places.tolist():
                     start = max(0, p - length + ANCHOR)
                     key = xxhash.xxh3_64_intdigest(text[p:p + ANCHOR]) - (1 << 63)
                     rows.append((key, doc, start, bytes(text[start:p + length])))
@@ -97,6 +116,25 @@ def _cut_surroundings(length: int):
     return run
 
 
+def _strings(length: int, common: np.ndarray):
+    """``(string, doc_id, start)``: hashes of all strings of ``length`` bytes that hold
+    a ``common`` anchor at an open place."""
+    out = [("string", pa.int64()), ("doc_id", pa.int64()), ("start", pa.int64())]
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for doc, text, places in zip(batch[0].to_pylist(), batch[1], batch[2]):
+                text, places = text.as_buffer(), places.values.to_numpy()
+                places = places[np.isin(_anchor_hashes(text, places), common)]
+                if len(places):
+                    strings = windows(BYTE_VALUES[np.frombuffer(text, np.uint8)], length)
+                    starts = np.unique(places[:, None] - np.arange(length - ANCHOR + 1))
+                    starts = starts[(starts >= 0) & (starts < len(strings))]
+                    yield columns(out, strings[starts].view(np.int64), np.full(len(starts), doc), starts)
+
+    return run
+
+
 def repeated_starts(docs: np.ndarray, texts: list[bytes], length: int) -> tuple[np.ndarray, np.ndarray]:
     """``(text number, place)`` of every string of ``length`` bytes in ``texts`` that
     also starts in a text of a smaller document."""
@@ -181,13 +219,19 @@ def remove_repeated(docs: DataFrame, length: int = 50, id_column: str = "doc_id"
     known = docs.where("doc_id IS NOT NULL AND text IS NOT NULL")
     places = (known.mapInArrow(_surroundings(length), "anchor long, around long, doc_id long, place long")
               .repartition("anchor").sortWithinPartitions("anchor", "around", "doc_id")
-              .mapInArrow(_sort_out, "doc_id long, place long, open boolean"))
+              .mapInArrow(_sort_out(SHARD // (2 * length)), "doc_id long, place long, open boolean"))
     places = saved(places.groupBy("doc_id").agg(F.collect_set(F.when(~F.col("open"), F.col("place"))).alias("places"),
                                                 F.collect_set(F.when(F.col("open"), F.col("place"))).alias("opened")), "places")
-    spans = (known.join(places.where(F.size("opened") > 0).select("doc_id", "opened"), "doc_id")
-             .mapInArrow(_cut_surroundings(length), "anchor long, doc_id long, start long, around binary")
+    common = np.array([r.anchor for r in places.where("doc_id IS NULL").select(F.explode("opened").alias("anchor")).collect()], np.int64)
+    opened = known.join(places.where(F.size("opened") > 0).select("doc_id", "opened"), "doc_id")
+    spans = (opened.mapInArrow(_cut_surroundings(length, common), "anchor long, doc_id long, start long, around binary")
              .repartition("anchor").sortWithinPartitions("anchor")
              .mapInArrow(_search(length), "doc_id long, start long, end long"))
+    if len(common):
+        strings = opened.mapInArrow(_strings(length, common), "string long, doc_id long, start long")
+        first = strings.groupBy("string").agg(F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id")).where("first_id < last_id")
+        spans = spans.unionByName(strings.join(first, "string").where("doc_id > first_id")
+                                  .select("doc_id", "start", (F.col("start") + length).alias("end")))
     spans = saved(spans.groupBy("doc_id").agg(F.collect_list("start").alias("starts"), F.collect_list("end").alias("ends")), "spans")
     found = saved(places.select("doc_id", "places").join(spans, "doc_id", "full")
                   .where("size(places) > 0 OR starts IS NOT NULL"), "found")

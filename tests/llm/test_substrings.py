@@ -52,6 +52,23 @@ def test_overlapping_repeats(spark, monkeypatch, shard):
     assert sorted(map(tuple, remove_repeated(docs).drop("kept").collect())) == plain(rows)
 
 
+def test_common_line_in_bounded_shards(spark, monkeypatch):
+    """A line that all documents hold, each between other words."""
+    search = substrings.repeated_starts
+
+    def bounded(docs, texts, length):
+        assert sum(map(len, texts)) <= 2 * 4000 + 2 * length
+        return search(docs, texts, length)
+
+    monkeypatch.setattr(substrings, "SHARD", 4000)
+    monkeypatch.setattr(substrings, "repeated_starts", bounded)
+    rng = random.Random(12)
+    line = prose(rng, 40)[:70]
+    rows = [(i, f"{prose(rng, 20)} {line} {prose(rng, 20)}") for i in range(400)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(7)
+    assert sorted(map(tuple, remove_repeated(docs).drop("kept").collect())) == plain(rows)
+
+
 def test_odd_rows(odd_docs, no_docs):
     rows, docs = odd_docs
     rows = [r for r in rows if len(r[1] or "") < 50_000]
