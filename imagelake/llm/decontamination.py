@@ -6,12 +6,13 @@ hashed words, gives every passage a short latent vector.  The strongest directio
 tell languages apart rather than passages, so they are left out.  Where a document's
 passage points the same way as an item's, the two texts are compared word by word:
 the longest common subsequence must cover most of the item, or a good part of it
-and its answer.
+and its answer.  Items shorter than a passage are compared with passages of about
+their own length, so that the words around them count for little.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Collection, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -22,6 +23,9 @@ from imagelake.llm.texts import columns, runs, summed, utf8, words
 
 PASSAGE, STEP = 32, 8    # words of a passage, and between a document's passages
 ITEM_STEP = 4            # words between an item's passages
+SHORT_STEP = 4           # words between a document's passages of the lengths in SHORT
+SHORT = 12, 16, 20, 28   # for items of up to so many words, but more than TINY
+TINY = 8                 # items of up to so many words are compared at every word
 LONG = 128               # words of the longer passages that the decomposition is made from
 TERMS = 1024             # hashed words
 COMMON, RANK, SPARE = 8, 128, 24  # directions left out, kept, and more to find these among
@@ -99,18 +103,34 @@ def _unit(vectors: np.ndarray) -> np.ndarray:
     return (vectors / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-12)).astype(np.float32)
 
 
-def _passages(latent: np.ndarray, hashes: np.ndarray, at: np.ndarray, step: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """``(first word, row, latent vector)`` of passages ``step`` words apart."""
+def _passages(latent: np.ndarray, hashes: np.ndarray, at: np.ndarray, step: int,
+              lengths: Collection[int] = (PASSAGE,)) -> tuple[np.ndarray, np.ndarray, dict[int, np.ndarray]]:
+    """``(first word, row, latent vectors by length)`` of passages ``step`` words apart."""
     starts, rows = every(at, step)
     place = starts[:, None] + np.arange(step)
     terms = np.r_[hashes % np.uint64(TERMS), np.uint64(TERMS)].astype(np.int64)
     terms = terms[np.where(place < at[1:][rows][:, None], place, len(hashes))]
-    sums = np.r_[latent, np.zeros((1, latent.shape[1]), np.float32)][terms].sum(1)
-    whole = sums.copy()
-    for k in range(1, min(len(sums), PASSAGE // step)):
-        inside = rows[k:] == rows[:-k]
-        whole[:-k][inside] += sums[k:][inside]
-    return starts, rows, _unit(whole)
+    padded = np.r_[latent, np.zeros((1, latent.shape[1]), np.float32)]
+    sums = padded[terms[:, 0]]
+    for k in range(1, step):
+        sums += padded[terms[:, k]]
+    whole, found = sums.copy(), {}
+    for k in range(1, max(lengths) // step + 1):
+        if k * step in lengths:
+            found[k * step] = _unit(whole)
+        if k < len(sums):
+            ended = np.flatnonzero(rows[k:] != rows[:-k])
+            kept = whole[ended]
+            whole[:-k] += sums[k:]
+            whole[ended] = kept
+    return starts, rows, found
+
+
+def passage_length(size: int) -> int:
+    """Words of the document passages that an item of ``size`` words is compared with."""
+    if size <= TINY:
+        return size
+    return next((n for n in SHORT if size <= n), SHORT[-1] if size < PASSAGE else PASSAGE)
 
 
 def common_words(places: dict[int, int], size: int, text: list[int]) -> int:
@@ -159,10 +179,11 @@ def find_leaks(docs: DataFrame, items: DataFrame, likeness: float = 0.5, copied:
         starts, rows, found = _passages(latent, hashes, at, ITEM_STEP)
         # Only passages that lie in the item, and the first one of a short item.
         fits = (starts + PASSAGE <= at[1:][rows]) | (starts == at[:-1][rows])
-        vectors.append(found[fits])
+        vectors.append(found[PASSAGE][fits])
         segments += [(first + r, s - at[r]) for s, r in zip(starts[fits].tolist(), rows[fits].tolist())]
         known += [hashes[a:b].tolist() for a, b in zip(at, at[1:])]
     answers = [hashes[a:b].tolist() for _, hashes, at in _terms(wanted["answer"].combine_chunks()) for a, b in zip(at, at[1:])]
+    lengths = np.array([passage_length(len(known[item])) for item, _ in segments], np.int64)
     shipped = docs.sparkSession.sparkContext.broadcast((
         latent, np.concatenate(vectors) if vectors else np.zeros((0, RANK), np.float32), np.array(segments, np.int64).reshape(-1, 2),
         wanted["item_id"].to_pylist(), known, [_places(k) for k in known], answers))
@@ -181,18 +202,32 @@ def find_leaks(docs: DataFrame, items: DataFrame, likeness: float = 0.5, copied:
             answered = (bits >> size - last).bit_count() / last
         return bits.bit_count() / size, answered >= copied
 
+    def alike(latent: np.ndarray, vectors: np.ndarray, segments: np.ndarray, hashes: np.ndarray,
+              at: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """Rows, the words at which an item would begin in them, and the items."""
+        wanted = set(lengths.tolist())
+        for step, some in ((1, {n for n in wanted if n <= TINY}), (SHORT_STEP, {n for n in wanted if n > TINY})):
+            if not some:
+                continue
+            starts, rows, found = _passages(latent, hashes, at, step, some)
+            for length, passages in found.items():
+                which = np.flatnonzero(lengths == length)
+                taken = np.arange(len(starts))
+                if length == PASSAGE:
+                    taken = np.flatnonzero((starts - at[rows]) % STEP == 0)
+                    passages = passages[taken]
+                for block in range(0, len(taken), 4096):
+                    near, item = np.nonzero(passages[block:block + 4096] @ vectors[which].T >= likeness)
+                    near, item = taken[near + block], which[item]
+                    yield rows[near], starts[near] - at[rows[near]] - segments[item, 1], segments[item, 0]
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         latent, vectors, segments, ids, *_ = shipped.value
         for batch in batches:
             best: dict[tuple[int, int], tuple[float, bool]] = {}
             for first, hashes, at in _terms(batch[1]):
-                starts, rows, found = _passages(latent, hashes, at, STEP)
-                for block in range(0, len(starts) if len(segments) else 0, 4096):
-                    near, which = np.nonzero(found[block:block + 4096] @ vectors.T >= likeness)
-                    near += block
-                    # Where the item would begin in the document.
-                    tries = np.unique(np.c_[rows[near], segments[which, 0], starts[near] - at[rows[near]] - segments[which, 1]], axis=0)
-                    for row, item, begin in tries.tolist():
+                for rows, begins, items in alike(latent, vectors, segments, hashes, at):
+                    for row, item, begin in np.unique(np.c_[rows, items, begins], axis=0).tolist():
                         key = first + row, item
                         if best.get(key, (0,))[0] < 1:
                             low = max(0, begin - STEP)

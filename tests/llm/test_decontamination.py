@@ -57,6 +57,19 @@ def test_copies_and_paraphrases(spark, tables):
     assert len({d for d, _ in got if d < 100_000} - {d for d, _ in exact}) <= 0.002 * docs.count()
 
 
+def test_short_items_at_every_offset(spark, tables):
+    """Copies of short made-up items, each between the words of a document."""
+    docs = tables[0].select("doc_id", "text")
+    words = docs.where("n_chars > 3000").orderBy("doc_id").first().text.split()
+    other = docs.where("n_chars > 3000").orderBy(F.desc("doc_id")).first().text.split()
+    items = [(n, " ".join(other[7 * n:8 * n])) for n in (3, 5, 8, 9, 13, 15, 17, 21, 31)]
+    planted = [(100_000 + 100 * n + k, " ".join([*words[:40 + k], text, *words[40 + k:120]])) for n, text in items for k in range(8)]
+    found = find_leaks(docs.unionByName(spark.createDataFrame(planted, "doc_id long, text string")),
+                       spark.createDataFrame(items, "item_id long, text string"))
+    got = {(r.doc_id, r.item_id) for r in found.where("doc_id >= 100000").collect()}
+    assert {(i, (i - 100_000) // 100) for i, _ in planted} <= got
+
+
 def test_odd_rows(spark, odd_docs, no_docs):
     rows, docs = odd_docs
     odd = spark.createDataFrame([(1, rows[5][1]), (1, rows[5][1]), (None, rows[6][1]), (2, None), (3, ""), (4, " .")],
