@@ -3,7 +3,7 @@
 Documents and items are compared as passages of ``PASSAGE`` words.  A randomised
 singular value decomposition of the TF-IDF vectors of all the corpus's text, over
 hashed words, gives every passage a short latent vector.  The strongest directions
-tell languages apart rather than passages, so they are left out.  Where a document's
+tell languages apart rather than passages, so they are left out where there are many.  Where a document's
 passage points the same way as an item's, the two texts are compared word by word:
 the longest common subsequence must cover most of the item, or a good part of it
 and its answer.  Items shorter than a passage are compared with passages of about
@@ -93,8 +93,10 @@ def latent_terms(texts: DataFrame, seed: int = 0) -> np.ndarray:
         return images.T @ images
 
     values, vectors = np.linalg.eigh(_over_passages(texts, products).reshape(width, width))
-    chosen = slice(-1 - COMMON, -1 - COMMON - RANK, -1)
-    real = values[chosen] > 1e-6 * values[-1]
+    real = values > 1e-6 * values[-1]
+    common = min(COMMON, int(real.sum()) // 4)  # a small table has few directions in all
+    chosen = slice(-1 - common, -1 - common - RANK, -1)
+    real = real[chosen]
     scale = np.where(real, np.sqrt(counts[TERMS] / np.where(real, values[chosen], 1)), 0)
     return (directions @ (vectors[:, chosen] * scale)).astype(np.float32)
 
@@ -206,6 +208,8 @@ def find_leaks(docs: DataFrame, items: DataFrame, likeness: float = 0.5, copied:
               at: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
         """Rows, the words at which an item would begin in them, and the items."""
         wanted = set(lengths.tolist())
+        # In a very small table all passages may hold an item's words, which then tell nothing.
+        blank = ~vectors.any(1)
         for step, some in ((1, {n for n in wanted if n <= TINY}), (SHORT_STEP, {n for n in wanted if n > TINY})):
             if not some:
                 continue
@@ -217,7 +221,7 @@ def find_leaks(docs: DataFrame, items: DataFrame, likeness: float = 0.5, copied:
                     taken = np.flatnonzero((starts - at[rows]) % STEP == 0)
                     passages = passages[taken]
                 for block in range(0, len(taken), 4096):
-                    near, item = np.nonzero(passages[block:block + 4096] @ vectors[which].T >= likeness)
+                    near, item = np.nonzero((passages[block:block + 4096] @ vectors[which].T >= likeness) | blank[which])
                     near, item = taken[near + block], which[item]
                     yield rows[near], starts[near] - at[rows[near]] - segments[item, 1], segments[item, 0]
 

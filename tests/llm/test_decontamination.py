@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from imagelake.llm.decontamination import _places, common_words, find_leaks
+from tests.llm.conftest import prose
 
 
 def plain_common(a, b):
@@ -70,6 +71,17 @@ def test_short_items_at_every_offset(spark, tables):
     assert {(i, (i - 100_000) // 100) for i, _ in planted} <= got
 
 
+@pytest.mark.parametrize("others", [0, 2, 7, 12])
+def test_small_tables(spark, others):
+    """A copy of a made-up item among few short documents, or alone."""
+    rng = random.Random(8)
+    item = prose(rng, 40)
+    docs = [(0, f"{prose(rng, 20)} {item} {prose(rng, 20)}")] + [(i + 1, prose(rng, 80)) for i in range(others)]
+    found = find_leaks(spark.createDataFrame(docs, "doc_id long, text string"),
+                       spark.createDataFrame([(5, item)], "item_id long, text string"))
+    assert [(r.doc_id, r.item_id, r.overlap) for r in found.collect()] == [(0, 5, 1.0)]
+
+
 def test_odd_rows(spark, odd_docs, no_docs):
     rows, docs = odd_docs
     odd = spark.createDataFrame([(1, rows[5][1]), (1, rows[5][1]), (None, rows[6][1]), (2, None), (3, ""), (4, " .")],
