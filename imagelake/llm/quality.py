@@ -106,7 +106,10 @@ def calibrated(model: Model, good: np.ndarray, bad: np.ndarray) -> Model:
 
 
 def _sample(docs: DataFrame, rows: int) -> np.ndarray:
-    """Measures of about ``rows`` rows, picked by a hash of the text."""
+    """Measures of about ``rows`` rows, picked by a hash of the id, so that copies of a
+    text are not taken all or none.  Rows without id are told apart by their text;
+    those with neither are left out."""
+    docs = docs.dropna("all", subset=["doc_id", "text"])
     total = docs.count()
     out = [("measures", pa.list_(pa.float32()))]
 
@@ -114,7 +117,7 @@ def _sample(docs: DataFrame, rows: int) -> np.ndarray:
         for batch in batches:
             yield columns(out, list(style(batch[0])))
 
-    picked = docs.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < 1_000_000 * rows / max(total, 1))
+    picked = docs.where(F.pmod(F.xxhash64(F.coalesce("doc_id", F.xxhash64("text"))), F.lit(1_000_000)) < 1_000_000 * rows / max(total, 1))
     found = picked.select("text").mapInArrow(run, "measures array<float>").toArrow()
     values = found["measures"].combine_chunks()
     return np.asarray(values.flatten() if len(values) else []).reshape(-1, MEASURES)

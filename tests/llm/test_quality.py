@@ -5,9 +5,10 @@ from __future__ import annotations
 import os
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
-from imagelake.llm.quality import fit, quality_scores
+from imagelake.llm.quality import _sample, fit, quality_scores
 from imagelake.llm.texts import held_out
 
 
@@ -43,6 +44,12 @@ def test_no_labels_and_no_rows(spark, odd_docs, no_docs):
     assert quality_scores(no_docs, none, F.lit(True)).collect() == []
 
 
+@pytest.mark.parametrize("text", [None, "the same text in all rows"])
+def test_sample_of_equal_texts_is_bounded(spark, text):
+    docs = spark.range(5000).select(F.col("id").alias("doc_id"), F.lit(text).cast("string").alias("text"))
+    assert 400 < len(_sample(docs, 500)) < 600
+
+
 def test_fit_without_negatives():
     """Good texts against a mixture of good and bad ones, told apart by the first measure."""
     rng = np.random.default_rng(4)
