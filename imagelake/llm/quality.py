@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from imagelake.llm.texts import columns, runs, utf8, words
+from imagelake.llm.texts import columns, runs, saved, utf8, words
 
 # Kinds of bytes: small and capital letters, digits, other alphabets, and every
 # other ASCII character by itself.
@@ -105,22 +105,31 @@ def calibrated(model: Model, good: np.ndarray, bad: np.ndarray) -> Model:
     return Model(model.centre, model.spread, w[0] * model.weights, w[0] * model.bias + w[1])
 
 
-def _sample(docs: DataFrame, rows: int) -> np.ndarray:
-    """Measures of about ``rows`` rows, picked by a hash of the id, so that copies of a
-    text are not taken all or none.  Rows without id are told apart by their text;
-    those with neither are left out."""
-    docs = docs.dropna("all", subset=["doc_id", "text"])
-    total = docs.count()
-    out = [("measures", pa.list_(pa.float32()))]
+def _sample(docs: DataFrame, classes: DataFrame, rows: int) -> dict[int, np.ndarray]:
+    """Measures of about ``rows`` documents of each class, by class.
+
+    ``classes(doc_id, class)`` holds no text.  The ids are picked from it by a hash, so
+    that no more than some ``rows`` of a class are sent to the tasks and no text is
+    shuffled.  Of rows that share an id one counts."""
+    shares = {r["class"]: min(1.0, rows / r["n"]) for r in classes.groupBy("class").agg(F.count("*").alias("n")).collect()}
+    if not shares:
+        return {}
+    draw = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 40)) / float(1 << 40)
+    wanted = F.create_map(*[F.lit(x) for pair in shares.items() for x in pair])[F.col("class")]
+    picked = F.broadcast(classes.where(draw < wanted))
+    out = [("doc_id", pa.int64()), ("class", pa.int32()), ("measures", pa.list_(pa.float32()))]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield columns(out, list(style(batch[0])))
+            yield columns(out, batch[0], batch[1], list(style(batch[2])))
+
+    found = (docs.join(picked, "doc_id").select("doc_id", "class", "text")
+             .mapInArrow(run, "doc_id long, class int, measures array<float>").dropDuplicates(["doc_id"]).toArrow())
+    of, values = np.asarray(found["class"]), np.array(found["measures"].to_pylist(), np.float32).reshape(-1, MEASURES)
+    return {c: values[of == c] for c in shares}
+
 
-    picked = docs.where(F.pmod(F.xxhash64(F.coalesce("doc_id", F.xxhash64("text"))), F.lit(1_000_000)) < 1_000_000 * rows / max(total, 1))
-    found = picked.select("text").mapInArrow(run, "measures array<float>").toArrow()
-    values = found["measures"].combine_chunks()
-    return np.asarray(values.flatten() if len(values) else []).reshape(-1, MEASURES)
+GOOD, BAD, UNLABELLED = 1, 0, 2
 
 
 def learn_quality(docs: DataFrame, labels: DataFrame, learn: Column, rows: int = 20_000) -> Model:
@@ -128,16 +137,17 @@ def learn_quality(docs: DataFrame, labels: DataFrame, learn: Column, rows: int =
     holds: about ``rows`` texts labelled 1 and as many without a label.  The prior
     is the share of 1 among all labels there, and texts labelled 0 serve only to
     turn the fitted model's scores into probabilities.  Without texts of either
-    kind to fit, the model gives the prior (0.5 without labels)."""
+    kind to fit, the model gives the prior (0.5 without labels).  Rows without an id
+    are not learned from."""
     labels = labels.where(learn).dropna().dropDuplicates(["doc_id"])
-    docs = docs.where(learn)
     prior = labels.agg(F.avg("label")).first()[0]
-    good = _sample(docs.join(labels.where("label = 1"), "doc_id", "left_semi"), rows)
-    unlabelled = _sample(docs.join(labels, "doc_id", "left_anti"), rows)
+    classes = saved(docs.where(learn).select("doc_id").dropna().distinct().join(labels, "doc_id", "left")
+                    .select("doc_id", F.coalesce("label", F.lit(UNLABELLED)).alias("class")), "classes")
+    found = _sample(docs, classes, rows)
+    good, bad, unlabelled = (found.get(c, ()) for c in (GOOD, BAD, UNLABELLED))
     if not len(good) or not len(unlabelled):
         level = 0.5 if prior is None else min(max(prior, 1e-6), 1 - 1e-6)
         return Model(np.zeros(MEASURES), np.ones(MEASURES), np.zeros(MEASURES), float(np.log(level / (1 - level))))
-    bad = _sample(docs.join(labels.where("label = 0"), "doc_id", "left_semi"), rows)
     model = fit(good, unlabelled, float(prior))
     return calibrated(model, good, bad) if len(bad) else model
 

@@ -45,9 +45,25 @@ def test_no_labels_and_no_rows(spark, odd_docs, no_docs):
 
 
 @pytest.mark.parametrize("text", [None, "the same text in all rows"])
-def test_sample_of_equal_texts_is_bounded(spark, text):
-    docs = spark.range(5000).select(F.col("id").alias("doc_id"), F.lit(text).cast("string").alias("text"))
-    assert 400 < len(_sample(docs, 500)) < 600
+def test_sample_is_bounded_and_shuffles_no_text(spark, text, tmp_path):
+    """Of equal texts and of a repeated id no more rows are taken than asked for."""
+    docs = spark.range(5000).select(F.greatest("id", F.lit(1000)).alias("doc_id"), F.lit(text).cast("string").alias("text"))
+    classes = docs.select("doc_id").distinct().withColumn("class", (F.col("doc_id") % 2).cast("int"))
+    found = _sample(docs, classes, 500)
+    assert {c: 400 < len(x) < 600 for c, x in found.items()} == {0: True, 1: True}
+
+
+def test_texts_stay_where_they_are_read(spark, tmp_path, monkeypatch):
+    """The plan of the pass over the texts moves ids and measures only."""
+    docs = spark.createDataFrame([(i, f"text {i}") for i in range(50)], "doc_id long, text string")
+    docs.write.parquet(str(tmp_path / "docs"))
+    plans = []
+    whole = type(docs).toArrow
+    monkeypatch.setattr(type(docs), "toArrow", lambda df: (plans.append(df._jdf.queryExecution().executedPlan().toString()), whole(df))[1])
+    classes = docs.select("doc_id", F.lit(1).alias("class"))
+    assert len(_sample(spark.read.parquet(str(tmp_path / "docs")), classes, 100)[1]) == 50
+    below = plans[0][plans[0].index("MapInArrow"):]
+    assert "BroadcastHashJoin" in below and "hashpartitioning" not in below
 
 
 def test_fit_without_negatives():
