@@ -12,12 +12,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from imagelake.llm.decontamination import find_leaks
+from imagelake.llm.hosts import filter_urls
 from imagelake.llm.languages import identify_languages
 from imagelake.llm.mixing import mix
 from imagelake.llm.passages import shared_passages
 from imagelake.llm.quality import quality_scores
+from imagelake.llm.ranking import rank_documents
 from imagelake.llm.recipes import exact_duplicates
 from imagelake.llm.simhash import near_duplicates
+from imagelake.llm.spellings import spelling_variants
 from imagelake.llm.substrings import remove_repeated
 from imagelake.llm.surrogates import replace_personal_data
 from imagelake.llm.texts import documents, held_out
@@ -34,6 +37,10 @@ TARGETS = {
        for lang, share in {"en": 0.55, "de": 0.16, "fr": 0.16, "es": 0.13}.items()},
 }
 MOST_EPOCHS = 4
+# Which hosts, and on them which paths, the crawl may keep.
+URL_RULES = {"org/": "allow", "example.org/es/": "block", "example.org/en/1": "block", "com/fr/": "allow", "com/de/": "block"}
+# One in so many words is misspelt on purpose, to measure how variants are grouped.
+SLIP = 31
 
 
 def domain() -> Column:
@@ -96,3 +103,19 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Main language of every document and all it mixes; a fifth is kept out of learning."""
     found = identify_languages(documents(spark, tables_dir), ~held_out("doc_id"))
     return found.select("doc_id", held_out("doc_id").alias("held_out"), "lang_pred", "score", "languages")
+
+
+def judged_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether each of the ``pages`` may be kept: by rules for its address, else by the
+    standing of its host."""
+    return filter_urls(read_parquet(spark, tables_dir, "pages"), URL_RULES)
+
+
+def best_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    return rank_documents(documents(spark, tables_dir), read_parquet(spark, tables_dir, "benchmark"))
+
+
+def word_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every word of seven letters and more with the spelling it is a variant of."""
+    return spelling_variants(documents(spark, tables_dir), slip=SLIP)
