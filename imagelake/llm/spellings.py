@@ -18,6 +18,8 @@ from imagelake.llm.texts import saved
 
 # Letters of words: a-z and, as they stand, U+00C0 to U+00FF.
 LETTERS = 26 + 64
+# By how much each more letter that two words must share lowers the number of such words.
+NARROWING = 6.0
 
 
 def corpus_words(docs: DataFrame, least_length: int, least_count: int, slip: int | None = None) -> DataFrame:
@@ -47,23 +49,29 @@ def _grams(word: Column) -> Column:
     return F.transform(F.sequence(F.lit(1), F.length(word) - 1), lambda i: letter(i) * LETTERS + letter(i + 1))
 
 
-def _pivots(ranks: Column, limit: Column) -> Column:
-    """Places (from 0) of the two grams with the least sum of ranks among those up to
-    ``limit`` that don't overlap: the best pair that ends at each place is the gram there
-    and the best one that ends before it begins."""
-    none = F.lit(1 << 40)
-    single = lambda rank, at: F.struct(rank.cast("long").alias("cost"), at.cast("int").alias("at"))
-    pair = lambda cost, first, second: F.struct(cost.cast("long").alias("cost"), first.cast("int").alias("first"), second.cast("int").alias("second"))
+def _pivots(costs: Column) -> Column:
+    """Places (from 0) of the two grams that don't overlap and cost least in all, from
+    ``costs(first, second)``, what each gram costs in either role: the best pair that ends
+    at each place is the gram there and the best one that ends before it begins."""
+    none = F.lit(float("inf"))
+    single = lambda cost, at: F.struct(cost.alias("cost"), at.cast("int").alias("at"))
+    pair = lambda cost, first, second: F.struct(cost.alias("cost"), first.cast("int").alias("first"), second.cast("int").alias("second"))
     start = F.struct(single(none, F.lit(-1)).alias("before"), single(none, F.lit(-1)).alias("last"),
                      pair(none, F.lit(-1), F.lit(-1)).alias("best"), F.lit(0).alias("at"))
 
-    def step(state: Column, rank: Column) -> Column:
-        own = F.when(rank <= limit, rank).otherwise(none)
-        here = pair(state["before"]["cost"] + own, state["before"]["at"], state["at"])
-        return F.struct(F.least(state["before"], state["last"]).alias("before"), single(own, state["at"]).alias("last"),
+    def step(state: Column, cost: Column) -> Column:
+        here = pair(state["before"]["cost"] + cost["second"], state["before"]["at"], state["at"])
+        return F.struct(F.least(state["before"], state["last"]).alias("before"), single(cost["first"], state["at"]).alias("last"),
                         F.least(state["best"], here).alias("best"), (state["at"] + 1).alias("at"))
 
-    return F.aggregate(ranks, start, step, lambda state: state["best"])
+    return F.aggregate(costs, start, step, lambda state: state["best"])
+
+
+def _letters_held(word: Column) -> Column:
+    """A bit for each letter (some share one), set if the word holds it an odd number of
+    times.  One edit changes two bits at most."""
+    bits = F.transform(F.split(word, ""), lambda c: F.pow(F.lit(2.0), F.ascii(c) % 62).cast("long"))
+    return F.aggregate(bits, F.lit(0).cast("long"), lambda held, bit: held.bitwiseXOR(bit))
 
 
 def near_words(words: DataFrame) -> DataFrame:
@@ -71,24 +79,31 @@ def near_words(words: DataFrame) -> DataFrame:
     four letters and more, that differ by one inserted, deleted or replaced letter."""
     counts = words.select(F.explode(_grams(F.col("word"))).alias("gram")).groupBy("gram").agg(F.count("*").alias("n"))
     # There are no more than LETTERS * LETTERS different grams.
-    ranks = ["0"] * LETTERS * LETTERS
+    ranks, held = ["0"] * LETTERS * LETTERS, ["0"] * LETTERS * LETTERS
     for rank, row in enumerate(counts.orderBy("n", "gram").collect()):
-        ranks[row.gram] = str(rank)
-    table = F.split(F.lit(",".join(ranks)), ",").cast("array<int>")
-    ranked = words.select("word", "n", F.transform(_grams(F.col("word")), lambda g: F.get(table, g)).alias("ranks"))
+        ranks[row.gram], held[row.gram] = str(rank), str(row.n)
+    looked_up = lambda table: F.transform("grams", lambda g: F.get(F.split(F.lit(",".join(table)), ",").cast("array<long>"), g))
+    ranked = words.select("word", "n", _grams(F.col("word")).alias("grams"), _letters_held(F.col("word")).alias("letters"))
+    ranked = ranked.select("word", "n", "letters", looked_up(ranks).alias("ranks"), looked_up(held).alias("held"))
     ranked = ranked.withColumn("limit", F.get(F.array_sort("ranks"), F.lit(2)))
-    ranked = saved(ranked.withColumn("pivots", _pivots(F.col("ranks"), F.col("limit"))), "ranked")
+    # A gram is as good as the words are few that share it and the text on its outer side.
+    cost = lambda held, more: held / F.pow(F.lit(NARROWING), more)
+    costs = F.transform(F.arrays_zip("ranks", "held"), lambda g, i: F.when(g["ranks"] <= F.col("limit"), F.struct(
+        cost(g["held"], i).alias("first"), cost(g["held"], F.size("ranks") - 1 - i).alias("second"))).otherwise(
+        F.struct(F.lit(float("inf")).alias("first"), F.lit(float("inf")).alias("second"))))
+    ranked = saved(ranked.withColumn("pivots", _pivots(costs)).drop("held"), "ranked")
 
     # "<" marks the text up to a gram's end, ">" the text from its start.
     upto = lambda at: F.concat(F.lit("<"), F.substr("word", F.lit(1), at + 2))
     onward = lambda at: F.concat(F.lit(">"), F.substr("word", at + 1))
-    asking = ranked.select("word", "n", "limit", F.explode(F.array(upto(F.col("pivots.first")), onward(F.col("pivots.second")))).alias("piece"))
+    asking = ranked.select("word", "n", "limit", "letters", F.explode(F.array(upto(F.col("pivots.first")), onward(F.col("pivots.second")))).alias("piece"))
     asking = asking.select("*", F.explode(F.transform(F.array(*map(F.lit, (-1, 0, 1))), lambda d: F.length("word") + d)).alias("length"))
     places = F.filter(F.transform("ranks", lambda r, i: F.when(r <= F.col("limit"), i)), lambda i: i.isNotNull())
-    asked = ranked.select(F.col("word").alias("near"), F.col("n").alias("near_n"), F.col("limit").alias("near_limit"), F.length("word").alias("length"),
+    asked = ranked.select(F.col("word").alias("near"), F.col("n").alias("near_n"), F.col("limit").alias("near_limit"), F.col("letters").alias("near_letters"), F.length("word").alias("length"),
                           F.explode(F.flatten(F.transform(places, lambda i: F.array(upto(i), onward(i))))).alias("piece"))
     pairs = (asking.join(asked, ["piece", "length"])
-             .where((F.col("limit") <= F.col("near_limit")) & (F.levenshtein("word", "near", 1) == 1))
+             .where((F.col("limit") <= F.col("near_limit"))
+                   & (F.bit_count(F.col("letters").bitwiseXOR(F.col("near_letters"))) <= 2) & (F.levenshtein("word", "near", 1) == 1))
              .select("word", "n", "near", "near_n"))
     turned = pairs.select(F.col("near").alias("word"), F.col("near_n").alias("n"), F.col("word").alias("near"), F.col("n").alias("near_n"))
     return pairs.unionByName(turned).distinct()
