@@ -16,7 +16,7 @@ from __future__ import annotations
 
 import hashlib
 import time
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from typing import Any
 
 import numpy as np
@@ -64,10 +64,17 @@ def in_pieces(batches: Iterator[pd.Series], size: int) -> Iterator[pd.Series]:
             yield batch.iloc[start:start + size]
 
 
-def run_model(model: ImageModel, contents: pd.Series,
-              decode: bool = True) -> tuple[list[Any], list[str | None], list[float]]:
-    """Outputs, errors and per-row seconds of one model batch."""
+def decoded_rgb(content: bytes | None) -> np.ndarray:
+    return decode_image(content)[0]
+
+
+def run_model(model: ImageModel, contents: pd.Series | pd.DataFrame,
+              decode: Callable = decoded_rgb) -> tuple[list[Any], list[str | None], list[float]]:
+    """Outputs, errors and per-row seconds of one model batch.  ``decode`` turns a value
+    of the column (a tuple if it is a struct) into an RGB array."""
     n = len(contents)
+    if isinstance(contents, pd.DataFrame):
+        contents = contents.itertuples(index=False, name=None)
     values: list[Any] = [None] * n
     errors: list[str | None] = [None] * n
     seconds = [0.0] * n
@@ -75,7 +82,7 @@ def run_model(model: ImageModel, contents: pd.Series,
     for i, raw in enumerate(contents):
         t0 = time.perf_counter()
         try:
-            images[i] = decode_image(raw)[0] if decode else raw
+            images[i] = decode(raw)
         except Exception as exc:  # any decoder failure is isolated to its row
             errors[i] = _describe(exc)
         seconds[i] = time.perf_counter() - t0
@@ -110,7 +117,7 @@ def _normalise(value: Any) -> Any:
     return value
 
 
-def model_udf(model: ImageModel, batch_size: int = DEFAULT_MODEL_BATCH, decode: bool = True,
+def model_udf(model: ImageModel, batch_size: int = DEFAULT_MODEL_BATCH, decode: Callable = decoded_rgb,
               with_timing: bool = False):
     """The pandas UDF behind ``apply_model``: bytes in, struct<value, error[, seconds]> out."""
     fields = [StructField("value", model.output_type), StructField("error", StringType())]
@@ -135,7 +142,7 @@ def model_udf(model: ImageModel, batch_size: int = DEFAULT_MODEL_BATCH, decode:
 
 def apply_model(df: DataFrame, model: ImageModel, column: str = "content", output: str = "value",
                 error_column: str | None = "error", batch_size: int = DEFAULT_MODEL_BATCH,
-                timing_column: str | None = None, decode: bool = True) -> DataFrame:
+                timing_column: str | None = None, decode: Callable = decoded_rgb) -> DataFrame:
     """Run ``model`` over ``column`` (encoded image bytes), adding ``output``
     (null when the row fails) and, if named, ``error_column`` and the per-row
     wall seconds in ``timing_column``."""
