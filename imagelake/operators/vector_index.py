@@ -8,7 +8,10 @@ An index version is a folder holding
   cell's centroid), written partitioned by ``cell`` so that a search reads only
   the cells it probes;
 - ``centroids``: the cell reference points;
-- ``cells``: per-cell entry count and radii (a few bytes per cell).
+- ``cells``: per-cell entry count, radii, and the least and greatest value of each
+  metadata column (a few bytes per cell);
+- ``layout``: the names of key, vector and metadata and the schema of the entries, so
+  that an index is opened by its path alone, whatever its key type and metadata.
 
 Search
 ------
@@ -33,14 +36,15 @@ bit-equal scores and ties break on the entry key in code-point order.
 
 from __future__ import annotations
 
+import json
 import math
 import uuid
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import reduce
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, IntegerType, StructField, StructType
 
@@ -176,8 +180,8 @@ def nearest_cells(df: DataFrame, vector: str, centroids: Centroids, n: int | str
 # --------------------------------------------------------------------------
 
 def entries_schema(key: str = "file_path", vector: str = "clip_embeddings") -> str:
-    """Declared schema of an index version's entries (an emptied index has no
-    files to infer it from)."""
+    """Declared schema of the entries of an index that is synced by file path (an
+    emptied index has no files to infer it from)."""
     return (f"`{key}` string, `{vector}` array<float>, id bigint, cell_distance double, "
             f"unit_distance double, cell int")
 
@@ -193,10 +197,17 @@ class CellIndex:
     # For a versioned index: the version folder holding each non-empty cell's
     # files (a sync rewrites only the cells it touches).  None: all under ``path``.
     homes: dict[int, str] | None = None
+    schema: StructType | None = None    # of the entries; None: as ``entries_schema`` says
+    within: dict[str, tuple] | None = None   # only entries with metadata in these ranges
 
     def entries(self, spark: SparkSession) -> DataFrame:
         if not self.homes:
-            return read_entries(spark, self.path, self.key, self.vector)
+            entries = read_entries(spark, self.path, self.key, self.vector, self.schema)
+            if not self.within:
+                return entries
+            # The cells left are partitions; the ranges reach the scan as filters too.
+            return entries.where(F.col("cell").isin([int(c) for c in self.stats["cell"]])
+                                 & _in_ranges(self.within))
         by_home: dict[str, list[int]] = {}
         for cell, home in self.homes.items():
             by_home.setdefault(home, []).append(int(cell))
@@ -214,12 +225,50 @@ class CellIndex:
         return spark.read.schema(CELLS_SCHEMA).parquet(f"{self.path}/cells")
 
 
+    def filtered(self, spark: SparkSession, **within: tuple) -> CellIndex:
+        """This index with only the entries whose metadata lie in the given ranges:
+        ``modificationTime=(earliest, None)``; both ends count, None is open, and a null
+        is in no range.  Cells that can hold none are known from their least and greatest
+        values and not read; in the others matching entries are counted without reading
+        vectors.  Searches then rank matching entries only."""
+        unknown = set(within) - set(self.metadata)
+        if unknown or self.schema is None:
+            raise ValueError(f"not stored as metadata: {sorted(unknown or within)}")
+        cells = spark.read.schema(_ranges_schema(self.schema, self.metadata)).parquet(f"{self.path}/cells")
+        for column, (low, high) in within.items():
+            cells = cells.where((F.lit(True) if low is None else F.col(f"greatest_{column}") >= low)
+                                & (F.lit(True) if high is None else F.col(f"least_{column}") <= high))
+        possible = [r.cell for r in cells.select("cell").collect()]
+        stats = self.stats[self.stats["cell"].isin(possible)]
+        out = replace(self, stats=stats, within=within)
+        matching = out.entries(spark).groupBy("cell").agg(F.count("*").alias("n")).collect()
+        counts = stats["cell"].map({r.cell: r.n for r in matching})
+        return replace(out, stats=stats.assign(entries=counts).dropna(subset="entries").astype({"entries": "int64"}))
+
+
+def _in_ranges(within: dict[str, tuple]) -> Column:
+    out = F.lit(True)
+    for column, (low, high) in within.items():
+        out = out & F.col(column).isNotNull()
+        if low is not None:
+            out = out & (F.col(column) >= low)
+        if high is not None:
+            out = out & (F.col(column) <= high)
+    return out
+
+
 CELLS_SCHEMA = "cell int, entries bigint, radius double, unit_radius double"
 
 
+def _ranges_schema(entries: StructType, metadata: tuple[str, ...]) -> StructType:
+    """The part of the cell table that holds the ranges of metadata."""
+    return StructType([StructField("cell", IntegerType()), *[
+        StructField(f"{end}_{m}", entries[m].dataType) for m in metadata for end in ("least", "greatest")]])
+
+
 def read_entries(spark: SparkSession, path: str, key: str = "file_path",
-                 vector: str = "clip_embeddings") -> DataFrame:
-    return spark.read.schema(entries_schema(key, vector)).parquet(f"{path}/entries")
+                 vector: str = "clip_embeddings", schema: StructType | None = None) -> DataFrame:
+    return spark.read.schema(schema or entries_schema(key, vector)).parquet(f"{path}/entries")
 
 
 def write_index(entries: DataFrame, centroids: Centroids, path: str, key: str = "file_path",
@@ -228,31 +277,42 @@ def write_index(entries: DataFrame, centroids: Centroids, path: str, key: str =
     """Assign cells (unless already assigned), write the entries partitioned by
     cell, then the centroids and per-cell stats.  Range partitioning on
     (cell, key) gives evenly sized files and splits a hot cell over several
-    writers."""
+    writers.  The key may have any type that sorts; metadata may be anything that
+    sorts, and is returned by searches that ask for it."""
     spark = entries.sparkSession
+    metadata = tuple(m for m in metadata if m != key)
     if any(entries.schema[c].dataType.typeName() == "binary" for c in metadata):
         raise ValueError("binary metadata is not stored in the index; store a path instead")
     df = entries if assigned else assign_cells(entries, vector, centroids)
     cols = [key, vector, *metadata, "cell", "cell_distance", "unit_distance"]
     (df.select(*cols).repartitionByRange("cell", key)
      .write.mode("errorifexists").partitionBy("cell").parquet(f"{path}/entries"))
-    written = read_entries(spark, path, key, vector)
+    schema = StructType([StructField(f.name, f.dataType) for f in df.select(*cols).schema
+                         if f.name != "cell"] + [StructField("cell", IntegerType())])
+    layout = {"key": key, "vector": vector, "metadata": metadata, "schema": schema.jsonValue()}
+    small_frame(spark, pd.DataFrame({"value": [json.dumps(layout)]}), "value string").write.mode(
+        "errorifexists").text(f"{path}/layout")
+    written = read_entries(spark, path, key, vector, schema)
     stats_df = written.groupBy("cell").agg(
         F.count(F.lit(1)).alias("entries"),
         F.max("cell_distance").alias("radius"),
-        F.max("unit_distance").alias("unit_radius"))
+        F.max("unit_distance").alias("unit_radius"),
+        *[end(m).alias(f"{name}_{m}") for m in metadata
+          for name, end in (("least", F.min), ("greatest", F.max))])
     stats_df.coalesce(1).write.mode("errorifexists").parquet(f"{path}/cells")
     centroids_frame(spark, centroids).coalesce(1).write.mode("errorifexists").parquet(
         f"{path}/centroids")
     stats = spark.read.schema(CELLS_SCHEMA).parquet(f"{path}/cells").toPandas()
-    return CellIndex(path, key, vector, tuple(metadata), centroids, stats)
+    return CellIndex(path, key, vector, metadata, centroids, stats, schema=schema)
 
 
-def open_index(spark: SparkSession, path: str, key: str = "file_path",
-               vector: str = "clip_embeddings", metadata: tuple[str, ...] = ("id",)) -> CellIndex:
+def open_index(spark: SparkSession, path: str) -> CellIndex:
+    """The index that ``write_index`` saved under ``path``."""
+    layout = json.loads(spark.read.text(f"{path}/layout").first().value)
     cents = collect_centroids(spark.read.parquet(f"{path}/centroids"))
     stats = spark.read.schema(CELLS_SCHEMA).parquet(f"{path}/cells").toPandas()
-    return CellIndex(path, key, vector, tuple(metadata), cents, stats)
+    return CellIndex(path, layout["key"], layout["vector"], tuple(layout["metadata"]), cents, stats,
+                     schema=StructType.fromJson(layout["schema"]))
 
 
 def choose_pivots(entries: DataFrame, vector: str, key: str, n: int | None = None) -> Centroids:
@@ -322,10 +382,9 @@ def _score_group(metric: str, mode: str, radius: float | None, payload: list[str
         E = _stack(edf["__ev"].values)
         en = np.sqrt(np.einsum("ij,ij->i", E, E))
         ekeys = edf["__e"].astype(object).values
-        ekeys_str = np.array([str(x) for x in ekeys], dtype=object)
         # Fixed-width unicode copy: vectorised prefix tests and code-point comparisons.
-        ekeys_u = ekeys_str.astype(str)
-        position = {k: i for i, k in enumerate(ekeys_str)}
+        ekeys_u = ekeys.astype(str) if isinstance(ekeys[0], str) else edf["__e"].to_numpy()
+        position = {k: i for i, k in enumerate(ekeys)}
         has_prefix = "__prefix" in qdf.columns
         has_self = "__self" in qdf.columns
         rows: dict[str, list] = {c: [] for c in out_cols}
@@ -352,9 +411,9 @@ def _score_group(metric: str, mode: str, radius: float | None, payload: list[str
                     sk = qdf["__self"].iloc[i]
                     if sk is not None:
                         if mode == "range":
-                            allowed = allowed & (ekeys_u > str(sk))
+                            allowed = allowed & (ekeys_u > sk)
                         else:
-                            at = position.get(str(sk))
+                            at = position.get(sk)
                             if at is not None:
                                 allowed = allowed.copy()
                                 allowed[at] = False
@@ -378,7 +437,7 @@ def _score_group(metric: str, mode: str, radius: float | None, payload: list[str
                 if len(sel) == 0:
                     continue
                 q = Qall[i]
-                scored = sorted(((exact_cost(metric, q, E[t]), ekeys_str[t], t) for t in sel),
+                scored = sorted(((exact_cost(metric, q, E[t]), ekeys[t], t) for t in sel),
                                 key=lambda x: (x[0], x[1]))
                 if mode == "topk":
                     scored = scored[:kk]

@@ -10,21 +10,25 @@ from __future__ import annotations
 
 import uuid
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from imagelake.functions.paths import file_uri, folder_of
 from imagelake.functions.vectors import (has_bad_element, is_valid_vector, is_zero_vector,
                                          vector_status)
 from imagelake.models.standins import GridMeanEncoder
 from imagelake.operators.inference import embed_images
 from imagelake.operators.audit import key_counts
+from imagelake.operators.index_build import build_index
 from imagelake.operators.validate import latest_valid_entries
 from imagelake.operators.vector_index import (CellIndex, choose_pivots, collect_centroids,
-                                              new_index_path, range_pairs, search, write_index)
+                                              new_index_path, open_index, range_pairs, search,
+                                              write_index)
 from imagelake.plans import sql_parts as sql
 from imagelake.plans.common import (DIM, corpus, distinct_requests, embeddings, scanned_rows,
                                     table, with_scan_key)
-from imagelake.session import cut_lineage, work_path
+from imagelake.session import cut_lineage, small_frame, work_path
 
 K = 10
 NEAR_DUPLICATE_RADIUS = 1.0
@@ -32,15 +36,16 @@ DEFAULT_N_PROBE = 8
 RECALL_PROBES = (1, 4, 8, 16, 64)
 
 
-def index_over(spark: SparkSession, entries: DataFrame, centroids=None) -> CellIndex:
-    """Write a fresh index version of ``entries`` (file_path, id, vector).
+def index_over(spark: SparkSession, entries: DataFrame, centroids=None,
+               metadata: tuple[str, ...] = ("id",)) -> CellIndex:
+    """Write a fresh index version of ``entries`` (file_path, vector, metadata).
     The entries are checkpointed first: picking reference points and writing
     the index both read them."""
     entries = entries.transform(cut_lineage)
     cents = centroids if centroids is not None else choose_pivots(entries, "clip_embeddings",
                                                                  "file_path")
     return write_index(entries, cents, new_index_path(work_path(spark, "index")),
-                       "file_path", "clip_embeddings", ("id",))
+                       "file_path", "clip_embeddings", metadata)
 
 
 def centroid_index(spark: SparkSession, tables_dir: str, entries: DataFrame | None = None) -> CellIndex:
@@ -168,6 +173,34 @@ def index_recall_at_k(spark: SparkSession, tables_dir: str,
                     "recall_at_10"))
 
 
+def knn_exact_filtered(spark: SparkSession, tables_dir: str, since: str = "2026-04-01 00:00:00 UTC") -> DataFrame:
+    """Exact 10 nearest stored embeddings (L2) for every logged query vector, among
+    images whose file was modified at ``since`` or later.  The time is stored in the
+    index; cells without such files are not searched."""
+    files = (table(spark, tables_dir, "image_files").select(file_uri("path").alias("file_path"), "modificationTime")
+             .dropDuplicates(["file_path"]))
+    entries = corpus(spark, tables_dir).join(files, "file_path", "left")
+    index = index_over(spark, entries, metadata=("id", "modificationTime"))
+    recent = index.filtered(spark, modificationTime=(F.lit(since).cast("timestamp"), None))
+    return search(recent, valid_queries(spark, tables_dir), query_key="request_id", query_vector="query_vector", k=K,
+                  exact=True, payload=("modificationTime",)).select(
+        "request_id", "rank", "file_path", "modificationTime", F.col("cost").alias("distance"))
+
+
+def build_vector_index_by_id(spark: SparkSession, tables_dir: str, path: str | None = None) -> DataFrame:
+    """Index the embedding table by row id, so that files listed twice keep both rows,
+    with path and folder as metadata.  Fails if an id is null or on several rows.  The
+    counts of skipped rows per fault are written beside the index; returns the entries
+    as read back from it."""
+    path = path or new_index_path(work_path(spark, "index_by_id"))
+    rows = embeddings(spark, tables_dir).withColumn("folder", folder_of("file_path"))
+    cents = collect_centroids(table(spark, tables_dir, "index_centroids"))
+    skipped = build_index(rows, path, "id", "clip_embeddings", DIM, cents, metadata=("file_path", "folder")).skipped
+    small_frame(spark, pd.DataFrame({"fault": list(skipped), "rows": list(skipped.values())}).astype({"fault": object, "rows": "int64"}),
+                "fault string, rows long").write.mode("errorifexists").parquet(f"{path}/skipped")
+    return open_index(spark, path).entries(spark).select("id", "file_path", "folder", "cell", "clip_embeddings")
+
+
 def build_vector_index(spark: SparkSession, tables_dir: str, table_name: str | None = None,
                        report_dir: str | None = None) -> DataFrame:
     """Read the embedding table by name, check it against the index contract,
@@ -318,6 +351,19 @@ EXACT_L2_NEIGHBOURS_SQL = "SELECT request_id, rank, file_path, distance FROM ("
 SELECT q.request_id, c.file_path, {sql.dist('q.query_vector', 'c.clip_embeddings')} AS distance
 FROM ({sql.VALID_QUERIES}) q, ({sql.CORPUS}) c""", "distance, file_path") + ")"
 
+RECENT_NEIGHBOURS_SQL = "SELECT request_id, rank, file_path, \"modificationTime\", distance FROM (" + _ranked(f"""
+SELECT q.request_id, c.file_path, f.t AS "modificationTime", {sql.dist('q.query_vector', 'c.clip_embeddings')} AS distance
+FROM ({sql.VALID_QUERIES}) q, ({sql.CORPUS}) c
+JOIN (SELECT DISTINCT {sql.uri('path')} AS file_path, "modificationTime" AS t FROM image_files) f ON f.file_path = c.file_path
+WHERE f.t >= TIMESTAMPTZ '2026-04-01 00:00:00+00'""", "distance, file_path") + ")"
+
+ENTRIES_BY_ID_SQL = f"""
+SELECT id, file_path, {sql.folder('file_path')} AS folder, cell, clip_embeddings FROM (
+  SELECT e.id, e.file_path, e.clip_embeddings, c.cell,
+         row_number() OVER (PARTITION BY e.id ORDER BY {sql.dist('e.clip_embeddings', 'c.centroid')}, c.cell) AS r
+  FROM image_embeddings e, index_centroids c WHERE {sql.valid('e.clip_embeddings')}) WHERE r = 1
+"""
+
 EXACT_COSINE_NEIGHBOURS_SQL = "SELECT request_id, rank, file_path, distance FROM (" + _ranked(f"""
 SELECT q.request_id, c.file_path,
        1 - list_inner_product(q.query_vector::DOUBLE[], c.clip_embeddings::DOUBLE[])

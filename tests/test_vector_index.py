@@ -9,6 +9,7 @@ import pandas as pd
 import pytest
 
 from imagelake.operators import vector_index as vi
+from imagelake.operators.index_build import KeyFault, build_index, search_index
 
 
 def _data(n=120, dim=8, seed=7):
@@ -200,3 +201,31 @@ def test_search_index_returns_metadata_and_matches_brute_force_over_all_cells(sp
         have = sorted(by_q.get(qr.qid, []))
         assert [key for _, key, _ in have] == [key for _, key in want]
         assert [c for _, _, c in have] == pytest.approx([c for c, _ in want])
+
+
+def test_keys_and_metadata_of_any_type(spark, tmp_path, tiny_blocks):
+    """Numbers as keys, tied by value and not as text; ranges of metadata cut the search
+    before ranking, and cells outside them are left out."""
+    keys, X = _data()
+    rows = [(i, k, float(i % 7) if i % 5 else None, [float(v) for v in x]) for i, (k, x) in enumerate(zip(keys, X))]
+    table = spark.createDataFrame(rows, "id long, file_path string, age double, clip_embeddings array<float>")
+    built = build_index(table, str(tmp_path / "v1"), "id", dim=8, n_cells=6, metadata=("id", "file_path", "age")).index
+    index = vi.open_index(spark, built.path)
+    assert (index.key, index.metadata) == ("id", ("file_path", "age"))
+    queries = spark.createDataFrame([(i, rows[i][3]) for i in (0, 10, 20, 55)], "request_id int, query_vector array<float>")
+    for low, high in ((None, None), (2.0, None), (None, 1.0), (3.0, 3.0), (9.0, None)):
+        some = index.filtered(spark, age=(low, high))
+        assert (low or 0) < 9 or not len(some.stats)
+        found = vi.search(some, queries, query_key="request_id", query_vector="query_vector", k=6, payload=("file_path", "age"))
+        got = {(r.request_id, r["rank"]): (r.id, r.file_path, r.age) for r in found.collect()}
+        for i in (0, 10, 20, 55):
+            fits = [r for r in rows if r[2] is not None and (low is None or r[2] >= low) and (high is None or r[2] <= high)]
+            best = sorted(fits, key=lambda r: (vi.exact_cost("l2", X[i].astype(np.float64), X[r[0]].astype(np.float64)), r[0]))[:6]
+            assert [got.get((i, n + 1)) for n in range(len(best))] == [r[:3] for r in best]
+        assert len(got) == 4 * min(6, len(fits))
+    found = search_index(index, queries, 3, 2, metadata=("file_path",)).collect()
+    assert found[0].asDict().keys() == {"request_id", "rank", "id", "cost", "file_path"}
+    with pytest.raises(ValueError):
+        index.filtered(spark, size=(1, None))
+    with pytest.raises(KeyFault):
+        build_index(table.union(table.limit(1)), str(tmp_path / "v2"), "id", dim=8)
