@@ -32,20 +32,22 @@ def band_edges(n: int, bands: int) -> list[tuple[int, int]]:
 class GridMeanEncoder(ImageModel):
     """Mean of each colour channel over a ``grid`` × ``grid`` raster of bands,
     divided by 255: ``grid·grid·3`` float values in band row-major, channel
-    R, G, B order (48 values for the default 4 × 4 grid)."""
+    R, G, B order (48 values for the default 4 × 4 grid).  With ``length``, they are
+    repeated to that many values, the length of another model's vectors."""
 
     name = "grid-mean-encoder"
     output_type = ArrayType(FloatType())
 
-    def __init__(self, grid: int = 4):
+    def __init__(self, grid: int = 4, length: int | None = None):
         self.grid = grid
+        self.length = length or grid * grid * 3
         self.tags = {"model_name": f"grid-mean-{grid}x{grid}",
                      "description": "Per-band channel means; a stand-in image encoder.",
                      "source": "imagelake", "type": "image-embedding"}
 
     @property
     def dimension(self) -> int:
-        return self.grid * self.grid * 3
+        return self.length
 
     def embed(self, rgb: np.ndarray) -> np.ndarray:
         h, w, _ = rgb.shape
@@ -60,7 +62,7 @@ class GridMeanEncoder(ImageModel):
         return (out.reshape(-1) / 255.0).astype(np.float32)
 
     def predict(self, images):
-        return [self.embed(img).tolist() for img in images]
+        return [np.resize(self.embed(img), self.length).tolist() for img in images]
 
 
 def pack_mask(mask: np.ndarray) -> bytes:

@@ -60,14 +60,15 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
-def version_folders(spark: SparkSession, root: str) -> dict[int, str]:
-    """The folder of every complete version under ``root``, oldest first."""
+def version_folders(spark: SparkSession, root: str, last: str = "report") -> dict[int, str]:
+    """The folder of every complete version under ``root``, oldest first; ``last`` is the
+    part that is written last."""
     fs, p = _fs(spark, root)
     if not fs.exists(p):
         return {}
     names = sorted((s.getPath().getName() for s in fs.listStatus(p)), reverse=True)
     found = {int(m[1]): f"{root.rstrip('/')}/{m[0]}" for m in map(FOLDER_NAME.fullmatch, names)
-             if m and path_exists(spark, f"{root.rstrip('/')}/{m[0]}/report/_SUCCESS")}
+             if m and path_exists(spark, f"{root.rstrip('/')}/{m[0]}/{last}/_SUCCESS")}
     return dict(sorted(found.items()))
 
 
