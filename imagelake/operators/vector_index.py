@@ -387,6 +387,9 @@ def _score_group(metric: str, mode: str, radius: float | None, payload: list[str
         position = {k: i for i, k in enumerate(ekeys)}
         has_prefix = "__prefix" in qdf.columns
         has_self = "__self" in qdf.columns
+        has_moment = "__at" in qdf.columns
+        if has_moment:
+            starts, ends = edf["__from"].to_numpy(), edf["__until"].to_numpy()
         rows: dict[str, list] = {c: [] for c in out_cols}
         Qall = _stack(qdf["__qv"].values)
         qn_all = np.sqrt(np.einsum("ij,ij->i", Qall, Qall))
@@ -407,6 +410,8 @@ def _score_group(metric: str, mode: str, radius: float | None, payload: list[str
                         if p not in prefix_masks:
                             prefix_masks[p] = np.char.startswith(ekeys_u, p)
                         allowed = allowed & prefix_masks[p]
+                if has_moment:
+                    allowed = allowed & (starts <= qdf["__at"].iloc[i]) & (qdf["__at"].iloc[i] < ends)
                 if has_self:
                     sk = qdf["__self"].iloc[i]
                     if sk is not None:
@@ -585,7 +590,8 @@ def search(index: CellIndex, queries: DataFrame, *, query_key: str, query_vector
            k: int | str, metric: str = "l2", exact: bool = True, n_probe: int | str = 8,
            exclude_self: str | None = None, prefix: str | None = None,
            payload: tuple[str, ...] = ("cell",), entries: DataFrame | None = None,
-           result_key: str | None = None, min_candidates: int | None = None) -> DataFrame:
+           result_key: str | None = None, min_candidates: int | None = None,
+           moment: str | None = None, valid: tuple[str, str] = ("valid_from", "valid_until")) -> DataFrame:
     """Top-k entries per query.
 
     Returns ``query_key, rank, <result_key or index key>, cost`` plus
@@ -595,6 +601,10 @@ def search(index: CellIndex, queries: DataFrame, *, query_key: str, query_vector
     means any).  ``cost`` is the L2 distance, the cosine distance, or minus the
     dot product.
 
+    ``moment`` names a query column, and ``valid`` two entry columns, of times: a query
+    meets only the entries valid at its moment, from the first time until before the
+    second.
+
     Approximate search (``exact=False``) probes the ``n_probe`` nearest cells,
     or, with ``min_candidates``, the nearest cells until they hold that many
     entries."""
@@ -604,7 +614,8 @@ def search(index: CellIndex, queries: DataFrame, *, query_key: str, query_vector
     out_key = result_key or index.key
     ent = (entries if entries is not None else index.entries(spark)).select(
         F.col(index.key).alias("__e"), F.col(index.vector).alias("__ev"), "cell",
-        *[c for c in payload if c != "cell"])
+        *[c for c in payload if c != "cell"],
+        *([F.unix_micros(valid[0]).alias("__from"), F.unix_micros(valid[1]).alias("__until")] if moment else []))
     pay = list(dict.fromkeys(["cell", *payload]))
     counts = None if entries is not None else index.cell_counts()
     kcol = F.col(k) if isinstance(k, str) else F.lit(int(k))
@@ -614,6 +625,7 @@ def search(index: CellIndex, queries: DataFrame, *, query_key: str, query_vector
         kcol.cast("int").alias("__k"),
         *([F.col(exclude_self).alias("__self")] if exclude_self else []),
         *([F.col(prefix).alias("__prefix")] if prefix else []),
+        *([F.unix_micros(moment).alias("__at")] if moment else []),
         *([(F.col(n_probe) if isinstance(n_probe, str) else F.lit(int(n_probe))).alias("__np")]
           if use_np else []),
     ).where(F.col("__k") > 0)

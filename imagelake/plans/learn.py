@@ -7,14 +7,17 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from imagelake.models.base import ImageModel
+from imagelake.models.standins import GridMeanEncoder
 from imagelake.operators.classify import predict, train_classifier
+from imagelake.operators.inference import embed_images
 from imagelake.operators.kmeans import kmeans_from
 from imagelake.operators.labels import clean_labels, label_disagreements, majority_vote
 from imagelake.operators.vector_index import (Centroids, assign_cells, choose_pivots,
                                               collect_centroids, new_index_path, search,
                                               write_index)
 from imagelake.plans import sql_parts as sql
-from imagelake.plans.common import corpus, table
+from imagelake.plans.common import corpus, table, with_scan_key
 from imagelake.session import cut_lineage, small_frame, work_path
 
 K = 10
@@ -73,6 +76,34 @@ def label_knn_vote(spark: SparkSession, tables_dir: str, k: int = K) -> DataFram
     return majority_vote(voted, "file_path", "label").select("file_path", "predicted", "votes")
 
 
+def compare_embedding_models(spark: SparkSession, tables_dir: str, new_model: ImageModel | None = None, k: int = K) -> DataFrame:
+    """For the stored vectors (model ``current``) and those of another encoder (``new``), how
+    often an image's ``k`` nearest images carry its label, by label.  Both are measured on
+    the same labelled images: those with a valid stored vector and a file that decodes."""
+    labelled = labelled_entries(spark, tables_dir).select("file_path", "id", "label", F.col("clip_embeddings").alias("current")).transform(cut_lineage)
+    files = with_scan_key(table(spark, tables_dir, "image_files")).select("file_path", "content")
+    fresh = (embed_images(files.join(labelled.select("file_path"), "file_path", "left_semi"), new_model or GridMeanEncoder(), output="new")
+             .where("new IS NOT NULL").select("file_path", "new").dropDuplicates(["file_path"]))
+    images = labelled.join(fresh, "file_path").transform(cut_lineage)
+    sizes = images.groupBy("label").agg(F.count("*").alias("images"))
+    out = None
+    for model in ("current", "new"):
+        entries = images.select("file_path", F.col(model).alias("clip_embeddings"), "label")
+        if images.isEmpty():
+            shares = spark.createDataFrame([], "label string, precision_at_10 double")
+        else:
+            index = write_index(entries, choose_pivots(entries, "clip_embeddings", "file_path"),
+                                new_index_path(work_path(spark, "compared")), "file_path", "clip_embeddings", ("label",))
+            near = search(index, entries, query_key="file_path", query_vector="clip_embeddings", k=k, exact=True,
+                          exclude_self="file_path", result_key="neighbour", payload=("label",)).withColumnRenamed("label", "found")
+            shares = (near.join(images.select("file_path", "label"), "file_path")
+                      .groupBy("label", "file_path").agg(F.avg((F.col("found") == F.col("label")).cast("int")).alias("share"))
+                      .groupBy("label").agg(F.avg("share").alias("precision_at_10")))
+        rows = sizes.join(shares, "label", "left").select(F.lit(model).alias("model"), "label", "images", "precision_at_10")
+        out = rows if out is None else out.unionByName(rows)
+    return out
+
+
 def image_classifier(spark: SparkSession, tables_dir: str, model_path: str | None = None,
                      predictions_path: str | None = None) -> DataFrame:
     """Train a classifier on labelled embeddings, save it, and write a

@@ -11,13 +11,14 @@ from __future__ import annotations
 import uuid
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from imagelake.functions.paths import file_uri, folder_of
 from imagelake.functions.vectors import (has_bad_element, is_valid_vector, is_zero_vector,
                                          vector_status)
 from imagelake.models.standins import GridMeanEncoder
+from imagelake.operators.changes import change_rank
 from imagelake.operators.inference import embed_images
 from imagelake.operators.audit import key_counts
 from imagelake.operators.index_build import build_index
@@ -318,6 +319,46 @@ def answer_search_requests_index(spark: SparkSession, tables_dir: str,
         "request_id", "rank", "file_path", F.col("cost").alias("distance"))
 
 
+def index_history(table_rows: DataFrame, feed: DataFrame) -> DataFrame:
+    """``(file_path, clip_embeddings, valid_from, valid_until)``: every vector that the index
+    held, with the times between which it did.
+
+    A change decides from its commit until one that outranks it is committed.  Only keys
+    and times go through the window, and of a commit one row per key."""
+    last = F.lit("9999-12-31 00:00:00 UTC").cast("timestamp")
+    upserts = ("insert", "update_postimage", "delete")
+    changes = (feed.where(F.col("_change_type").isin(*upserts)).groupBy("file_path", "_commit_version", "_commit_timestamp")
+               .agg(F.max_by(F.struct("_change_type", "clip_embeddings"), change_rank()).alias("row")).transform(cut_lineage))
+    later = Window.partitionBy("file_path").orderBy("_commit_version", "_commit_timestamp").rowsBetween(1, Window.unboundedFollowing)
+    times = changes.select("file_path", "_commit_version", "_commit_timestamp",
+                           F.coalesce(F.min("_commit_timestamp").over(later), last).alias("valid_until"))
+    changed = (changes.where("row._change_type != 'delete'").where(is_valid_vector(F.col("row.clip_embeddings"), DIM))
+               .join(times.where("_commit_timestamp < valid_until"), ["file_path", "_commit_version", "_commit_timestamp"])
+               .select("file_path", "row.clip_embeddings", F.col("_commit_timestamp").alias("valid_from"), "valid_until"))
+    first = changes.groupBy("file_path").agg(F.min("_commit_timestamp").alias("until"))
+    stored = table_rows.join(first, "file_path", "left").select(
+        "file_path", "clip_embeddings", F.lit("0001-01-01 00:00:00 UTC").cast("timestamp").alias("valid_from"),
+        F.coalesce("until", last).alias("valid_until"))
+    return stored.unionByName(changed)
+
+
+def replay_search_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every logged request answered exactly from the index as it stood at that moment:
+    what its user would have seen then.  One index holds all vectors with the times of
+    their validity, so requests of all times are answered in one search."""
+    entries = index_history(corpus(spark, tables_dir), table(spark, tables_dir, "embedding_changes"))
+    index = index_over(spark, entries, metadata=("valid_from", "valid_until"))
+    asked = distinct_requests(spark, tables_dir).where("k >= 1").select(
+        "request_id", "requested_at", "example_path", "query_vector", "k", "path_prefix").transform(cut_lineage)
+    by_example = asked.where("query_vector IS NULL").drop("query_vector")
+    examples = index.entries(spark).join(by_example.select(F.col("example_path").alias("file_path")).distinct(), "file_path", "left_semi")
+    found = by_example.join(examples, (F.col("example_path") == F.col("file_path")) & (F.col("valid_from") <= F.col("requested_at"))
+                            & (F.col("requested_at") < F.col("valid_until"))).withColumnRenamed("clip_embeddings", "query_vector")
+    queries = asked.unionByName(found.select(asked.columns)).where(is_valid_vector("query_vector", DIM))
+    return search(index, queries, query_key="request_id", query_vector="query_vector", k="k", prefix="path_prefix",
+                  exact=True, moment="requested_at").select("request_id", "rank", "file_path", F.col("cost").alias("distance"))
+
+
 def similar_images(spark: SparkSession, tables_dir: str, k: int = 5) -> DataFrame:
     """Which k images are most like each one?  Embeds every scanned image with
     the registered encoder and links it to its k nearest other images by L2."""
@@ -479,3 +520,22 @@ SELECT request_id, rank, file_path, distance FROM (
   WHERE a.path_prefix IS NULL OR starts_with(e.file_path, a.path_prefix))
 WHERE rank <= k
 """
+
+REPLAYED_REQUESTS_SQL = f"""
+WITH r AS (SELECT DISTINCT request_id, requested_at, example_path, query_vector, k, path_prefix FROM search_requests WHERE k >= 1),
+changes AS (SELECT r.request_id, c.* FROM r JOIN embedding_changes c
+            ON c._commit_timestamp <= r.requested_at AND c._change_type <> 'update_preimage'
+            QUALIFY row_number() OVER (PARTITION BY r.request_id, c.file_path ORDER BY c._commit_version DESC,
+                c._change_type = 'delete' DESC, c.id DESC, c.clip_embeddings IS NOT NULL DESC, len(c.clip_embeddings) DESC,
+                c.clip_embeddings DESC) = 1),
+held AS (SELECT request_id, file_path, clip_embeddings FROM changes WHERE _change_type <> 'delete' AND {sql.valid('clip_embeddings')}
+         UNION ALL SELECT r.request_id, c.file_path, c.clip_embeddings FROM r, ({sql.CORPUS}) c
+         WHERE NOT EXISTS (SELECT 1 FROM changes x WHERE x.request_id = r.request_id AND x.file_path = c.file_path)),
+q AS (SELECT r.*, coalesce(r.query_vector, h.clip_embeddings) AS v
+      FROM r LEFT JOIN held h ON h.request_id = r.request_id AND h.file_path = r.example_path)
+SELECT request_id, rank, file_path, distance FROM (
+  SELECT q.request_id, q.k, h.file_path, {sql.dist('q.v', 'h.clip_embeddings')} AS distance,
+         row_number() OVER (PARTITION BY q.request_id ORDER BY {sql.dist('q.v', 'h.clip_embeddings')}, h.file_path)::INT AS rank
+  FROM q JOIN held h USING (request_id)
+  WHERE {sql.valid('q.v')} AND (q.path_prefix IS NULL OR starts_with(h.file_path, q.path_prefix))) WHERE rank <= k
+"""
