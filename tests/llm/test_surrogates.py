@@ -75,3 +75,37 @@ def test_odd_rows_and_no_python(odd_docs, no_docs):
     assert sorted((r.text or "-") for r in found.collect()) == sorted((t or "-" if t is None else t) or "-" for _, t in rows)
     assert "Python" not in found._jdf.queryExecution().toString()
     assert replace_personal_data(no_docs, "k").collect() == []
+
+
+def test_later_mentions_of_a_name(spark):
+    text = "Mr John Smith came. Smith said no. John left with the smith, John's hat and Mary."
+    row = replaced(spark, [text, "Smith and John are words here."])
+    given, surname = re.match(r"Mr (\w+) (\w+) came", row[0].text).groups()
+    assert row[0].text == text.replace("Smith", surname).replace("John", given)
+    assert row[1].text == "Smith and John are words here."
+
+
+def test_scripts_check_digits_and_long_addresses(spark):
+    rows = replaced(spark, ["a иван@почта.рф b", "κύριος Mr Παππάς", "card 4111 1111 1111 1111.", "at 2001:db8:0:12::a1f, 12:30:45", "fe80::1 and a::b"])
+    assert re.fullmatch(r"a [а-я]{4}@[а-я]{5}\.рф b", rows[0].text) and "иван" not in rows[0].text
+    assert re.fullmatch(r"κύριος Mr [Α-ω]+", rows[1].text) and "Παππάς" not in rows[1].text
+    digits = [int(d) for d in re.sub(r"\D", "", rows[2].text)]
+    assert len(digits) == 16 and sum(sum(divmod(2 * d, 10)) if i % 2 == 0 else d for i, d in enumerate(digits)) % 10 == 0
+    assert re.fullmatch(r"at \d{4}:[a-f]{2}\d:\d:\d\d::[a-f]\d[a-f], 12:30:45", rows[3].text) and "2001" not in rows[3].text
+    assert re.fullmatch(r"[a-f]{2}\d\d::\d and a::b", rows[4].text)
+
+
+def test_very_long_domain(spark):
+    """No stack is deep enough for a pattern without a bound."""
+    for text in ("x@" + "a." * 20_000, "x@" + "a." * 20_000 + "com", "1." * 30_000, "A1:" * 30_000):
+        assert len(replaced(spark, [text])[0].text) >= len(text) - 2
+
+
+def test_more_items_than_short_surrogates(spark):
+    """All addresses of one letter at one domain letter, and all versions like 1.2.3.4 under
+    6000: more than half of all surrogates of the same form are items themselves."""
+    letters = "abcdefghijklmnopqrstuvwxyz"
+    items = [f"{a}@{b}.com" for a in letters for b in letters[:20]] + [".".join(f"{n:04d}") for n in range(6000)]
+    row = replaced(spark, [" ".join(items)])[0]
+    safe = row.text.split(" ")
+    assert row.n_replaced == len(items) == len(set(safe)) and not set(safe) & set(items)
