@@ -1,7 +1,7 @@
 """Documents that hold benchmark items, found by latent semantic retrieval.
 
 Documents and items are compared as passages of ``PASSAGE`` words.  A randomised
-singular value decomposition of the TF-IDF vectors of all the corpus's text, over
+singular value decomposition of the TF-IDF vectors of a bounded part of the corpus, over
 hashed words, gives every passage a short latent vector.  The strongest directions
 tell languages apart rather than passages, so they are left out where there are many.  Where a document's
 passage points the same way as an item's, the two texts are compared word by word:
@@ -31,6 +31,7 @@ TERMS = 1024             # hashed words
 COMMON, RANK, SPARE = 8, 128, 24  # directions left out, kept, and more to find these among
 SLOTS = 32               # parts in which sums over the terms travel
 # The items go to every task.
+FIT_ROWS = 20_000
 MOST_ITEM_BYTES = 64 << 20
 
 
@@ -76,7 +77,7 @@ def latent_terms(texts: DataFrame, seed: int = 0) -> np.ndarray:
     """A latent vector for every term, such that a passage's is the sum of its
     terms'.  Latent dimensions are scaled to the same spread over the corpus.
 
-    Three passes over the corpus: passages that hold each term; the passages' matrix
+    Three passes over the texts: passages that hold each term; the passages' matrix
     times its transpose times random directions; its singular values among these."""
     width = COMMON + RANK + SPARE
     counts = _over_passages(texts, lambda a: np.r_[(a > 0).sum(0), len(a), np.zeros(SLOTS - 1)])
@@ -161,7 +162,9 @@ def find_leaks(docs: DataFrame, items: DataFrame, likeness: float = 0.5, copied:
     (``overlap``), or ``paraphrased`` of it and ``copied`` of its answer.  The
     answer is ``answer_column``, looked for after the item too, or else the last
     quarter of the item.  Case and punctuation do not matter.  Only passages whose
-    latent vectors have a cosine of ``likeness`` or more are compared word by word.
+    latent vectors have a cosine of ``likeness`` or more are compared word by word.  These
+    vectors are fitted on about ``FIT_ROWS`` documents picked by a hash (all of a smaller
+    table); every passage of every document is then compared.
 
     Null or wordless texts and items match nothing; repeated rows are reported as
     often as they occur, an item repeated under one id once.  The items must fit in
@@ -174,8 +177,9 @@ def find_leaks(docs: DataFrame, items: DataFrame, likeness: float = 0.5, copied:
     if size > MOST_ITEM_BYTES:
         raise ValueError(f"the items have {size} bytes; look for {MOST_ITEM_BYTES} at most at a time")
     wanted = items.toArrow().combine_chunks()
-    texts = docs.select(F.col(text_column).alias("text")).where("text IS NOT NULL")
-    latent = latent_terms(texts)
+    share = FIT_ROWS / max(docs.count(), 1)
+    some = F.pmod(F.xxhash64(id_column, text_column), F.lit(1 << 30)) < share * (1 << 30)
+    latent = latent_terms(docs.where(some).select(F.col(text_column).alias("text")).where("text IS NOT NULL"))
     known, vectors, segments = [], [], []  # segments: (item, first word in it)
     for first, hashes, at in _terms(wanted["text"].combine_chunks()):
         starts, rows, found = _passages(latent, hashes, at, ITEM_STEP)
