@@ -8,12 +8,18 @@ two seeds some way apart are also matched, as a pair, with the first document th
 holds both.  A document's
 matches with one earlier document are chained in order, at a cost for gaps; the
 words under each chain are then aligned.
+
+Seeds outnumber all else, so they are shuffled once, and packed.  Documents are sorted
+by id and cut into runs.  A run sends one block of sorted seeds to each bucket of
+seeds.  A bucket takes its blocks in order of id: whatever comes first is the first
+occurrence, and only first occurrences are kept in memory.
 """
 
 from __future__ import annotations
 
-from collections import defaultdict
+from bisect import bisect_left
 from collections.abc import Iterator
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -29,65 +35,140 @@ GAP_COST = 0.05   # for each word between two matches of a chain, in both texts
 LONGEST_GAP = 40  # words between two matches of a chain
 PLACES = 1 << 31  # more than the words of any text
 STEPS = 64        # more than the words from one seed of a pair to the other
+PART_BYTES = 1 << 22  # text in a run of documents, and text whose seeds make up a bucket
+WAITING = 1 << 20     # occurrences that a bucket gathers before it looks for the first ones
+
+BLOCK = "bucket int, run long, numbers binary"
+MATCHES = "run long, numbers binary"
+
+
+def packed(*rows: np.ndarray) -> bytes:
+    """Rows of 64-bit numbers with the lowest bytes of all numbers first, then the
+    next, and so on: the upper ones are mostly alike, so Spark's compression takes
+    them down to almost nothing."""
+    return np.stack([r.view(np.int64) for r in rows]).view(np.uint8).reshape(len(rows), -1, 8).transpose(0, 2, 1).tobytes()
+
+
+def unpacked(data: pa.Scalar, rows: int) -> np.ndarray:
+    numbers = np.frombuffer(data.as_buffer(), np.uint8).reshape(rows, 8, -1).transpose(0, 2, 1)
+    return np.ascontiguousarray(numbers).view(np.int64)[:, :, 0]
 
 
-def seeds(docs: DataFrame) -> DataFrame:
-    """``(seed, doc_id, place)`` of all seeds of ``docs(doc_id, text)``."""
-    out = [("seed", pa.int64()), ("doc_id", pa.int64()), ("place", pa.int32())]
+def _grouped(batches: Iterator[pa.RecordBatch]):
+    """Rows by their first column, by which they are sorted."""
+    rows = (row for batch in batches for row in zip(*(c if pa.types.is_binary(c.type) else c.to_pylist() for c in batch.columns)))
+    return groupby(rows, lambda row: row[0])
 
+
+def _cuts(*keys: np.ndarray) -> np.ndarray:
+    """Where a new combination of sorted ``keys`` begins, and the end."""
+    fresh = np.ones(len(keys[0]) + 1, bool)
+    fresh[1:-1] = np.any([k[1:] != k[:-1] for k in keys], axis=0)
+    return np.flatnonzero(fresh)
+
+
+def _blocks(run: int, keys: np.ndarray, ids: np.ndarray, places: np.ndarray, buckets: int) -> pa.RecordBatch:
+    """A run's occurrences, given in order of id and place, as a block for each bucket."""
+    order = np.argsort(keys, kind="stable")
+    keys, ids, places = keys[order], ids[order] - run, places[order]
+    bucket = (((keys >> np.uint64(32)) * np.uint64(buckets)) >> np.uint64(32)).astype(np.int32)
+    at = _cuts(bucket)
+    return columns([("bucket", pa.int32()), ("run", pa.int64()), ("numbers", pa.binary())],
+                   bucket[at[:-1]], [run] * (len(at) - 1),
+                   [packed(keys[a:b], ids[a:b], places[a:b]) for a, b in zip(at, at[1:])])
+
+
+def _seeds(buckets: int):
+    """Blocks of all seeds of documents that come sorted by id."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             data, offsets = utf8(batch[1])
-            for first, last, part, rows in runs(data, offsets):
+            ids = batch[0].to_numpy(zero_copy_only=False)
+            for first, last, part, rows in runs(data, offsets, PART_BYTES):
                 hashes, at = words(part, rows)
-                found = [windows(hashes[a:b], SEED_WORDS) for a, b in zip(at, at[1:])]
-                ids = batch[0].slice(first, last - first).to_numpy(zero_copy_only=False)
-                yield columns(out, np.concatenate(found).view(np.int64), np.repeat(ids, [len(f) for f in found]),
-                              np.concatenate([np.arange(len(f), dtype=np.int32) for f in found]))
-
-    return docs.mapInArrow(run, "seed long, doc_id long, place int")
+                seeds = windows(hashes, SEED_WORDS)
+                doc = np.repeat(np.arange(last - first), np.diff(at))[:len(seeds)]
+                whole = np.flatnonzero(np.arange(SEED_WORDS, len(seeds) + SEED_WORDS) <= at[doc + 1])
+                doc = doc[whole]
+                yield _blocks(int(ids[first]), seeds[whole], ids[first:last][doc], whole - at[doc], buckets)
 
-
-def first_places(found: DataFrame, key: str, places: int) -> DataFrame:
-    """``(key, other_id, other_place)``: the first occurrence of each key of
-    ``found(key, doc_id, place)`` that several documents hold."""
-    # Id and place in one number: Spark keeps the smallest number of each key in a
-    # hash table, whereas it would sort all rows to find the smallest struct.
-    least = F.min(F.col("doc_id").cast("decimal(19,0)") * places + F.col("place"))
-    return (found.groupBy(key).agg(least.alias("at"), F.max("doc_id").alias("last"))
-            .selectExpr(key, "last", f"(at - pmod(at, {places})) div {places} AS other_id",
-                        f"bigint(pmod(at, {places})) AS other_place")
-            .where("other_id < last").drop("last"))
+    return run
 
 
-def _pairs(least: int):
-    """``(pair, doc_id, place)`` of seeds so far apart that a passage of ``least``
-    words just holds both, or up to a third less; ``place`` is the first seed's times
+def _first(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Match every occurrence in a bucket with the first one of the same key."""
+    out = [("run", pa.int64()), ("numbers", pa.binary())]
+
+    def by_run(run, ids, places, others, other_places) -> pa.RecordBatch:
+        order = np.argsort(run, kind="stable")
+        rows = [x[order] for x in (run, ids, places, others, other_places)]
+        at = _cuts(rows[0])
+        return columns(out, rows[0][at[:-1]], [packed(*(x[a:b] for x in rows[1:])) for a, b in zip(at, at[1:])])
+
+    for _, blocks in _grouped(batches):
+        # Rows are key, run, id, place, and whether other documents hold the key.
+        held, waiting = np.empty((5, 0), np.int64), []
+        for block in (*blocks, None):
+            if block is not None:
+                keys, ids, places = unpacked(block[2], 3)
+                waiting.append(np.stack([keys, np.full(len(keys), block[1]), ids + block[1], places, np.zeros_like(keys)]))
+                if sum(w.shape[1] for w in waiting) < max(WAITING, held.shape[1]):
+                    continue
+            if not waiting:
+                continue
+            rows = np.hstack([held, *waiting])
+            rows = rows[:, np.argsort(rows[0], kind="stable")]
+            at = _cuts(rows[0])
+            first = np.repeat(at[:-1], np.diff(at))
+            later = np.flatnonzero(first != np.arange(len(first)))
+            yield by_run(*rows[1:4, later], *rows[2:4, first[later]])
+            held, waiting = rows[:, at[:-1]], []
+            held[4] |= held[2] != rows[2, at[1:] - 1]
+        _, run, ids, places, _ = held[:, held[4] > 0]
+        yield by_run(run, ids, places, ids, places)
+
+
+def first_occurrences(blocks: DataFrame) -> DataFrame:
+    """``(run, numbers)``: each occurrence's id and place, and those of the first
+    occurrence of its key.  First ones are matched with themselves, if other
+    documents hold the key too."""
+    return blocks.repartition("bucket").sortWithinPartitions("bucket", "run").mapInArrow(_first, MATCHES)
+
+
+def _merged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """All matches of each run in one row, in order of id and place, each once."""
+    for run, rows in _grouped(batches):
+        found = np.hstack([unpacked(row[1], 4) for row in rows])
+        found = found[:, np.lexsort(found[::-1])]
+        yield columns([("run", pa.int64()), ("numbers", pa.binary())], [run], [packed(*found[:, _cuts(*found)[:-1]])])
+
+
+def _pairs(least: int, buckets: int):
+    """Blocks of pairs of seeds so far apart that a passage of ``least``
+    words just holds both, or up to a third less; the place is the first seed's times
     ``STEPS`` plus the words to the other.  Left out are pairs that the first document
     of both seeds holds in the same order and near each other: there, the seeds' own
     matches do."""
-    out = [("pair", pa.int64()), ("doc_id", pa.int64()), ("place", pa.int64())]
     most = max(1, min(least, LONGEST_GAP + 2 * SEED_WORDS) - SEED_WORDS)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for doc, matches in zip(batch[0].to_pylist(), batch[1]):
-                place, seed, other, there = (matches.values.field(i).to_numpy() for i in range(4))
-                order = np.argsort(place, kind="stable")
-                place, seed, other, there = place[order].astype(np.int64), seed[order].view(np.uint64), other[order], there[order]
+            for start, numbers in zip(batch[0].to_pylist(), batch[1]):
+                ids, place, other, there = unpacked(numbers, 4)
+                at = np.cumsum(np.r_[0, ids[1:] != ids[:-1]]) * PLACES + place
+                seed = mixed(other.view(np.uint64) * np.uint64(BASE) + there.view(np.uint64))
                 found = []
                 for step in range(most - most // 3, most + 1):
-                    one = np.arange(len(place))
-                    two = np.searchsorted(place, place + step)
-                    one, two = one[two < len(place)], two[two < len(place)]
+                    two = np.searchsorted(at, at + step)
+                    one = np.flatnonzero(at[np.minimum(two, len(at) - 1)] == at + step)
+                    two = two[one]
                     ahead = there[two] - there[one]
                     apart = (other[one] != other[two]) | (ahead <= 0) | (ahead > most)
-                    right = (place[two] == place[one] + step) & apart
-                    one, two = one[right], two[right]
-                    found.append((mixed(seed[one] * np.uint64(BASE) + seed[two]).view(np.int64), place[one] * STEPS + step))
-                pairs, places = (np.concatenate(x) for x in zip(*found))
-                if len(pairs):
-                    yield columns(out, pairs, np.full(len(pairs), doc), places)
+                    found.append((one[apart], two[apart], np.full(int(apart.sum()), step)))
+                one, two, step = (np.concatenate(x) for x in zip(*found))
+                order = np.argsort(one, kind="stable")
+                one, two, step = one[order], two[order], step[order]
+                yield _blocks(start, mixed(seed[one] * np.uint64(BASE) + seed[two]), ids[one], place[one] * STEPS + step, buckets)
 
     return run
 
@@ -104,29 +185,66 @@ def stretches(here: np.ndarray, there: np.ndarray) -> list[tuple[int, int, int,
     return sorted(zip(here[first].tolist(), here[last].tolist(), there[first].tolist(), there[last].tolist()))
 
 
+class Best:
+    """The best of the values at some places, for any range of places: a Fenwick tree
+    of maxima whose values can also be taken back."""
+
+    def __init__(self, size: int) -> None:
+        self.own, self.best = [NOTHING] * (size + 1), [NOTHING] * (size + 1)
+
+    def put(self, at: int, value: tuple[float, int]) -> None:
+        self.own[at] = value
+        while at < len(self.own):
+            top, step = self.own[at], 1
+            while step < at & -at:
+                top = max(top, self.best[at - step])
+                step *= 2
+            self.best[at] = top
+            at += at & -at
+
+    def among(self, first: int, last: int) -> tuple[float, int]:
+        top = NOTHING
+        while last >= first:
+            if last - (last & -last) + 1 >= first:
+                top = max(top, self.best[last])
+                last -= last & -last
+            else:
+                top = max(top, self.own[last])
+                last -= 1
+        return top
+
+
+NOTHING = (float("-inf"), -1)
+
+
 def chains(here: np.ndarray, there: np.ndarray) -> list[tuple[int, int, int, int]]:
     """Best chains of matches that move forward in both texts, as ``(first, last)``
     places here and there.  A match is in one chain at most.
 
     Matches are chained by the stretches they make up.  A stretch adds the words it
-    covers and pays ``GAP_COST`` for each word between it and the stretch it follows,
-    in both texts.  It may follow any that ends at most ``LONGEST_GAP`` words before
-    it in both; only these few are kept at hand, and each of them is tried."""
+    covers and pays ``GAP_COST`` for each word from the stretch it follows, in both
+    texts.  It may follow any that ends at most ``LONGEST_GAP`` words before it in
+    both.  A tree over the ends there holds the scores of stretches that end within
+    this distance here, each raised by the cost up to its own end."""
     parts = stretches(here, there)
     score, before = [float(b - a + SEED_WORDS) for a, b, _, _ in parts], [-1] * len(parts)
-    near: list[int] = []
-    for i, (a, b, c, d) in enumerate(parts):
-        near = [j for j in near if a - parts[j][1] - SEED_WORDS <= LONGEST_GAP]
-        own = score[i]
-        for j in near:
-            first, last, other_first, other_last = parts[j]
-            between, other_between = a - last - SEED_WORDS, c - other_last - SEED_WORDS
-            added = min(own, b - last, d - other_last)
-            if first < a and other_first < c and added > 0 and other_between <= LONGEST_GAP:
-                gain = score[j] + added - GAP_COST * (max(0, between) + max(0, other_between))
-                if gain > score[i]:
-                    score[i], before[i] = gain, j
-        near.append(i)
+    reach = LONGEST_GAP + SEED_WORDS
+    if len(parts) > 1:
+        ended = sorted(range(len(parts)), key=lambda i: parts[i][1])
+        ends = sorted((parts[i][3], i) for i in ended)
+        place = {i: at for at, (_, i) in enumerate(ends, 1)}
+        tree, fresh, stale = Best(len(parts)), 0, 0
+        for i, (a, _, c, _) in enumerate(parts):
+            while fresh < len(parts) and parts[ended[fresh]][1] < a:
+                j = ended[fresh]
+                tree.put(place[j], (score[j] + GAP_COST * (parts[j][1] + parts[j][3]), j))
+                fresh += 1
+            while stale < fresh and parts[ended[stale]][1] < a - reach:
+                tree.put(place[ended[stale]], NOTHING)
+                stale += 1
+            top, j = tree.among(bisect_left(ends, (c - reach, -1)) + 1, bisect_left(ends, (c, -1)))
+            if top > GAP_COST * (a + c):
+                score[i], before[i] = score[i] + top - GAP_COST * (a + c), j
     found, used = [], set()
     for end in sorted(range(len(parts)), key=lambda i: -score[i]):
         if end in used:
@@ -145,19 +263,26 @@ def _chained(least: int):
                                   (pa.int64(), pa.int32(), pa.int32(), pa.int32()) * 2)]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            rows = []
-            for doc, matches in zip(batch[0].to_pylist(), batch[1]):
-                fields = [matches.values.field(i).to_numpy() for i in range(3)]
-                by_other = defaultdict(list)
-                for i, other in enumerate(fields[1].tolist()):
-                    by_other[other].append(i)
-                for other, at in by_other.items():
-                    if len(at) > 1:
-                        # Up to EDGE words at each end may lie outside the outer seeds.
-                        rows += [(doc, max(0, a - EDGE), b + SEED_WORDS + EDGE, min(a, EDGE),
-                                  other, max(0, c - EDGE), d + SEED_WORDS + EDGE, min(c, EDGE))
-                                 for a, b, c, d in chains(fields[0][at], fields[2][at]) if b - a + SEED_WORDS + 2 * EDGE >= least]
+        for _, blocks in _grouped(batches):
+            found = []
+            for _, numbers, paired in blocks:
+                ids, place, other, there = unpacked(numbers, 4)
+                if paired:
+                    found.append(np.stack([ids, other, place // STEPS, there // STEPS]))
+                    place, there = place // STEPS + place % STEPS, there // STEPS + there % STEPS
+                found.append(np.stack([ids, other, place, there]))
+            found = np.hstack(found)
+            found = found[:, found[1] < found[0]]
+            found = found[:, np.lexsort(found[::-1])]
+            ids, other, here, there = found[:, _cuts(*found)[:-1]]
+            at, rows = _cuts(ids, other), []
+            # Up to EDGE words at each end may lie outside the outer seeds.
+            short = least - SEED_WORDS - 2 * EDGE
+            for i in np.flatnonzero((np.diff(at) > 1) & (here[at[1:] - 1] - here[at[:-1]] >= short)) if len(ids) else ():
+                part = slice(at[i], at[i + 1])
+                rows += [(ids[at[i]], max(0, a - EDGE), b + SEED_WORDS + EDGE, min(a, EDGE),
+                          other[at[i]], max(0, c - EDGE), d + SEED_WORDS + EDGE, min(c, EDGE))
+                         for a, b, c, d in chains(here[part], there[part]) if b - a >= short]
             yield columns(out, *(zip(*rows) if rows else [[]] * 8))
 
     return run
@@ -227,21 +352,14 @@ def shared_passages(docs: DataFrame, least_words: int = 50, likeness: float = 0.
     Other columns are ignored.
     """
     docs = docs.select(F.col(id_column).cast("long").alias("doc_id"), F.col(text_column).alias("text")).dropna()
-    found = seeds(docs)
-    first = saved(first_places(found, "seed", PLACES), "first")
-    known = saved(found.join(first, "seed").groupBy("doc_id")
-                  .agg(F.collect_set(F.struct("place", "seed", "other_id", "other_place")).alias("matches")), "matches")
-    pairs = saved(known.mapInArrow(_pairs(least_words), "pair long, doc_id long, place long"), "pairs")
-    both = (pairs.join(first_places(pairs, "pair", PLACES * STEPS), "pair").where("other_id < doc_id")
-            .selectExpr("doc_id", "other_id", f"place div {STEPS} AS one", f"place % {STEPS} AS step",
-                        f"other_place div {STEPS} AS other_one", f"other_place % {STEPS} AS other_step")
-            .selectExpr("doc_id", "inline(array(struct(int(one) AS place, other_id, other_one AS other_place), "
-                                  "struct(int(one + step) AS place, other_id, other_one + other_step AS other_place)))")
-            .groupBy("doc_id").agg(F.collect_set(F.struct("place", "other_id", "other_place")).alias("more")))
-    matches = known.join(both, "doc_id", "left").selectExpr(
-        "doc_id", "array_union(transform(filter(matches, m -> m.other_id < doc_id), m -> struct(m.place, m.other_id, m.other_place)), "
-                  "coalesce(more, array())) AS matches")
-    links = saved(matches.mapInArrow(_chained(least_words), "doc_id long, start int, end int, head int, other_id long, other_start int, other_end int, other_head int"),
+    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    buckets = size // PART_BYTES + 1
+    found = docs.repartitionByRange("doc_id").sortWithinPartitions("doc_id").mapInArrow(_seeds(buckets), BLOCK)
+    known = saved(first_occurrences(found).repartition("run").sortWithinPartitions("run").mapInArrow(_merged, MATCHES), "matches")
+    pairs = first_occurrences(known.mapInArrow(_pairs(least_words, buckets), BLOCK))
+    matches = known.withColumn("paired", F.lit(False)).unionByName(pairs.withColumn("paired", F.lit(True)))
+    links = saved(matches.repartition("run").sortWithinPartitions("run").mapInArrow(
+        _chained(least_words), "doc_id long, start int, end int, head int, other_id long, other_start int, other_end int, other_head int"),
                   "chains")
     asked = (links.select("doc_id", "start", "end").unionByName(
         links.select(F.col("other_id").alias("doc_id"), F.col("other_start").alias("start"), F.col("other_end").alias("end")))
