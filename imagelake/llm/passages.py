@@ -35,8 +35,9 @@ GAP_COST = 0.05   # for each word between two matches of a chain, in both texts
 LONGEST_GAP = 40  # words between two matches of a chain
 PLACES = 1 << 31  # more than the words of any text
 STEPS = 64        # more than the words from one seed of a pair to the other
-PART_BYTES = 1 << 22  # text in a run of documents, and text whose seeds make up a bucket
-WAITING = 1 << 20     # occurrences that a bucket gathers before it looks for the first ones
+PART_BYTES = 1 << 22    # text in a run of documents
+BUCKET_BYTES = 1 << 21  # text whose seeds would fill a bucket
+WAITING = 1 << 18       # occurrences that a bucket gathers, at least, before it looks for the first ones
 
 BLOCK = "bucket int, run long, numbers binary"
 MATCHES = "run long, numbers binary"
@@ -54,6 +55,18 @@ def unpacked(data: pa.Scalar, rows: int) -> np.ndarray:
     return np.ascontiguousarray(numbers).view(np.int64)[:, :, 0]
 
 
+def _matches(data: pa.Scalar) -> np.ndarray:
+    """Ids and places of matches here, and there."""
+    found = unpacked(data, 4)
+    found[3] += found[1]
+    return found
+
+
+def _packed_matches(ids: np.ndarray, places: np.ndarray, others: np.ndarray, other_places: np.ndarray) -> bytes:
+    # Neighbours in one passage are equally far apart in both texts.
+    return packed(ids, places, others, other_places - places)
+
+
 def _grouped(batches: Iterator[pa.RecordBatch]):
     """Rows by their first column, by which they are sorted."""
     rows = (row for batch in batches for row in zip(*(c if pa.types.is_binary(c.type) else c.to_pylist() for c in batch.columns)))
@@ -84,13 +97,18 @@ def _seeds(buckets: int):
         for batch in batches:
             data, offsets = utf8(batch[1])
             ids = batch[0].to_numpy(zero_copy_only=False)
-            for first, last, part, rows in runs(data, offsets, PART_BYTES):
+            found, size, start = [], 0, 0
+            for first, last, part, rows in runs(data, offsets):
                 hashes, at = words(part, rows)
                 seeds = windows(hashes, SEED_WORDS)
                 doc = np.repeat(np.arange(last - first), np.diff(at))[:len(seeds)]
                 whole = np.flatnonzero(np.arange(SEED_WORDS, len(seeds) + SEED_WORDS) <= at[doc + 1])
                 doc = doc[whole]
-                yield _blocks(int(ids[first]), seeds[whole], ids[first:last][doc], whole - at[doc], buckets)
+                found.append((seeds[whole], ids[first:last][doc], whole - at[doc]))
+                size += len(part)
+                if size >= PART_BYTES or last == len(ids):
+                    yield _blocks(int(ids[start]), *(np.concatenate(x) for x in zip(*found)), buckets)
+                    found, size, start = [], 0, last
 
     return run
 
@@ -100,10 +118,10 @@ def _first(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     out = [("run", pa.int64()), ("numbers", pa.binary())]
 
     def by_run(run, ids, places, others, other_places) -> pa.RecordBatch:
-        order = np.argsort(run, kind="stable")
+        order = np.lexsort((places, ids, run))
         rows = [x[order] for x in (run, ids, places, others, other_places)]
         at = _cuts(rows[0])
-        return columns(out, rows[0][at[:-1]], [packed(*(x[a:b] for x in rows[1:])) for a, b in zip(at, at[1:])])
+        return columns(out, rows[0][at[:-1]], [_packed_matches(*(x[a:b] for x in rows[1:])) for a, b in zip(at, at[1:])])
 
     for _, blocks in _grouped(batches):
         # Rows are key, run, id, place, and whether other documents hold the key.
@@ -138,9 +156,9 @@ def first_occurrences(blocks: DataFrame) -> DataFrame:
 def _merged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """All matches of each run in one row, in order of id and place, each once."""
     for run, rows in _grouped(batches):
-        found = np.hstack([unpacked(row[1], 4) for row in rows])
+        found = np.hstack([_matches(row[1]) for row in rows])
         found = found[:, np.lexsort(found[::-1])]
-        yield columns([("run", pa.int64()), ("numbers", pa.binary())], [run], [packed(*found[:, _cuts(*found)[:-1]])])
+        yield columns([("run", pa.int64()), ("numbers", pa.binary())], [run], [_packed_matches(*found[:, _cuts(*found)[:-1]])])
 
 
 def _pairs(least: int, buckets: int):
@@ -154,7 +172,7 @@ def _pairs(least: int, buckets: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for start, numbers in zip(batch[0].to_pylist(), batch[1]):
-                ids, place, other, there = unpacked(numbers, 4)
+                ids, place, other, there = _matches(numbers)
                 at = np.cumsum(np.r_[0, ids[1:] != ids[:-1]]) * PLACES + place
                 seed = mixed(other.view(np.uint64) * np.uint64(BASE) + there.view(np.uint64))
                 found = []
@@ -266,7 +284,7 @@ def _chained(least: int):
         for _, blocks in _grouped(batches):
             found = []
             for _, numbers, paired in blocks:
-                ids, place, other, there = unpacked(numbers, 4)
+                ids, place, other, there = _matches(numbers)
                 if paired:
                     found.append(np.stack([ids, other, place // STEPS, there // STEPS]))
                     place, there = place // STEPS + place % STEPS, there // STEPS + there % STEPS
@@ -353,7 +371,7 @@ def shared_passages(docs: DataFrame, least_words: int = 50, likeness: float = 0.
     """
     docs = docs.select(F.col(id_column).cast("long").alias("doc_id"), F.col(text_column).alias("text")).dropna()
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    buckets = size // PART_BYTES + 1
+    buckets = size // BUCKET_BYTES + 1
     found = docs.repartitionByRange("doc_id").sortWithinPartitions("doc_id").mapInArrow(_seeds(buckets), BLOCK)
     known = saved(first_occurrences(found).repartition("run").sortWithinPartitions("run").mapInArrow(_merged, MATCHES), "matches")
     pairs = first_occurrences(known.mapInArrow(_pairs(least_words, buckets), BLOCK))
