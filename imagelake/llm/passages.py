@@ -44,15 +44,17 @@ MATCHES = "run long, numbers binary"
 
 
 def packed(*rows: np.ndarray) -> bytes:
-    """Rows of 64-bit numbers with the lowest bytes of all numbers first, then the
-    next, and so on: the upper ones are mostly alike, so Spark's compression takes
-    them down to almost nothing."""
-    return np.stack([r.view(np.int64) for r in rows]).view(np.uint8).reshape(len(rows), -1, 8).transpose(0, 2, 1).tobytes()
+    """Rows of 64-bit numbers, compressed with the lowest bytes of all numbers first,
+    then the next, and so on: the upper ones are mostly alike and take up almost
+    nothing.  The first 8 bytes tell the size."""
+    numbers = np.stack([r.view(np.int64) for r in rows]).view(np.uint8).reshape(len(rows), -1, 8).transpose(0, 2, 1)
+    return numbers.size.to_bytes(8, "little") + pa.compress(numbers.tobytes(), "zstd", asbytes=True)
 
 
 def unpacked(data: pa.Scalar, rows: int) -> np.ndarray:
-    numbers = np.frombuffer(data.as_buffer(), np.uint8).reshape(rows, 8, -1).transpose(0, 2, 1)
-    return np.ascontiguousarray(numbers).view(np.int64)[:, :, 0]
+    data = data.as_buffer()
+    numbers = np.frombuffer(pa.decompress(data.slice(8), int.from_bytes(data.slice(0, 8).to_pybytes(), "little"), "zstd"), np.uint8)
+    return np.ascontiguousarray(numbers.reshape(rows, 8, -1).transpose(0, 2, 1)).view(np.int64)[:, :, 0]
 
 
 def _matches(data: pa.Scalar) -> np.ndarray:
