@@ -83,14 +83,16 @@ def _cuts(*keys: np.ndarray) -> np.ndarray:
 
 
 def _blocks(run: int, keys: np.ndarray, ids: np.ndarray, places: np.ndarray, buckets: int) -> pa.RecordBatch:
-    """A run's occurrences, given in order of id and place, as a block for each bucket."""
+    """A run's occurrences, given in order of id and place, as a block for each bucket.
+    Of each key 56 bits are sent, as the distance from the key before it.  Should two
+    keys be alike in these, the words under the match settle it."""
     order = np.argsort(keys, kind="stable")
     keys, ids, places = keys[order], ids[order] - run, places[order]
     bucket = (((keys >> np.uint64(32)) * np.uint64(buckets)) >> np.uint64(32)).astype(np.int32)
     at = _cuts(bucket)
     return columns([("bucket", pa.int32()), ("run", pa.int64()), ("numbers", pa.binary())],
                    bucket[at[:-1]], [run] * (len(at) - 1),
-                   [packed(keys[a:b], ids[a:b], places[a:b]) for a, b in zip(at, at[1:])])
+                   [packed(np.diff(keys[a:b] >> np.uint64(8), prepend=np.uint64(0)), ids[a:b], places[a:b]) for a, b in zip(at, at[1:])])
 
 
 def _seeds(buckets: int):
@@ -131,6 +133,7 @@ def _first(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in (*blocks, None):
             if block is not None:
                 keys, ids, places = unpacked(block[2], 3)
+                keys = np.cumsum(keys)
                 waiting.append(np.stack([keys, np.full(len(keys), block[1]), ids + block[1], places, np.zeros_like(keys)]))
                 if sum(w.shape[1] for w in waiting) < max(WAITING, held.shape[1]):
                     continue
