@@ -12,7 +12,7 @@ from imagelake.models.standins import GridMeanEncoder
 from imagelake.operators.classify import predict, train_classifier
 from imagelake.operators.inference import embed_images
 from imagelake.operators.kmeans import kmeans_from
-from imagelake.operators.labels import clean_labels, label_disagreements, majority_vote
+from imagelake.operators.labels import clean_labels, label_disagreements, majority_vote, vectors_when_labelled
 from imagelake.operators.vector_index import (Centroids, assign_cells, choose_pivots,
                                               collect_centroids, new_index_path, search,
                                               write_index)
@@ -57,6 +57,12 @@ def label_disagreement_report(spark: SparkSession, tables_dir: str) -> DataFrame
         "file_path", "labels", "acts", "annotators")
 
 
+def label_vectors_when_labelled(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every human label with the vector of the picture that the annotator saw."""
+    return vectors_when_labelled(table(spark, tables_dir, "image_labels"), table(spark, tables_dir, "embedding_changes"),
+                                 corpus(spark, tables_dir))
+
+
 def labelled_entries(spark: SparkSession, tables_dir: str) -> DataFrame:
     labels = clean_labels(table(spark, tables_dir, "image_labels")).select("file_path", "label")
     return corpus(spark, tables_dir).join(labels, "file_path")
@@ -153,6 +159,22 @@ SELECT file_path, list_sort(list(DISTINCT norm)) AS labels, count(*)::BIGINT AS
 FROM a GROUP BY file_path HAVING count(DISTINCT norm) >= 2
 """
 
+VECTORS_AT_LABELLING_SQL = f"""
+WITH a AS (SELECT DISTINCT file_path, norm AS label, labeled_at, labeled_by FROM ({_ACTS})),
+d AS (SELECT a.*, e._change_type, e._commit_version, e.clip_embeddings
+      FROM a LEFT JOIN embedding_changes e ON e.file_path = a.file_path AND e._commit_timestamp <= a.labeled_at
+        AND e._change_type IN ('insert', 'update_postimage', 'delete')
+      QUALIFY row_number() OVER (PARTITION BY a.file_path, a.label, a.labeled_at, a.labeled_by
+                                 ORDER BY e._commit_version DESC NULLS LAST,
+                                   (e._change_type = 'delete') DESC, e.id DESC, (e.clip_embeddings IS NOT NULL) DESC,
+                                   len(e.clip_embeddings) DESC NULLS LAST, e.clip_embeddings DESC NULLS LAST) = 1),
+v AS (SELECT d.file_path, d.label, d.labeled_at, d.labeled_by, d._commit_version,
+             CASE WHEN d._change_type IS NULL THEN c.clip_embeddings
+                  WHEN d._change_type <> 'delete' THEN d.clip_embeddings END AS clip_embeddings
+      FROM d LEFT JOIN ({sql.CORPUS}) c ON c.file_path = d.file_path)
+SELECT * FROM v WHERE {sql.valid('clip_embeddings')}
+"""
+
 NEIGHBOUR_LABEL_VOTE_SQL = f"""
 WITH c AS ({sql.CORPUS}),
 l AS (SELECT c.file_path, c.clip_embeddings, s.label FROM c JOIN ({SETTLED_LABELS_SQL}) s USING (file_path)),
