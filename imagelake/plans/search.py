@@ -19,6 +19,7 @@ from imagelake.functions.vectors import (has_bad_element, is_valid_vector, is_ze
                                          vector_status)
 from imagelake.models.standins import GridMeanEncoder
 from imagelake.operators.changes import change_rank
+from imagelake.operators.groups import linked_groups
 from imagelake.operators.inference import embed_images
 from imagelake.operators.audit import key_counts
 from imagelake.operators.index_build import build_index
@@ -129,6 +130,20 @@ def near_duplicate_pairs(spark: SparkSession, tables_dir: str,
     return range_pairs(index_over(spark, corpus(spark, tables_dir)), radius, exact=True)
 
 
+def near_duplicate_groups(spark: SparkSession, tables_dir: str,
+                          radius: float = NEAR_DUPLICATE_RADIUS) -> DataFrame:
+    """Groups of stored images that links within L2 ``radius`` join, directly or
+    through others.  Of images with the same vector only one is compared; the others
+    are linked to it, so many copies do not make all their pairs."""
+    entries = corpus(spark, tables_dir).transform(cut_lineage)
+    single = entries.groupBy("clip_embeddings").agg(F.min("file_path").alias("file_path"), F.min("id").alias("id")).transform(cut_lineage)
+    copies = (entries.select("file_path", "clip_embeddings")
+              .join(single.select("clip_embeddings", F.col("file_path").alias("kept")), "clip_embeddings")
+              .where("file_path != kept").select(F.col("kept").alias("file_path_a"), F.col("file_path").alias("file_path_b")))
+    near = range_pairs(index_over(spark, single), radius, exact=True).select("file_path_a", "file_path_b")
+    return linked_groups(near.unionByName(copies), "file_path_a", "file_path_b").toDF("file_path", "group_path", "members")
+
+
 def approx_near_duplicate_pairs(spark: SparkSession, tables_dir: str,
                                 radius: float = NEAR_DUPLICATE_RADIUS,
                                 n_probe: int = 2) -> DataFrame:
@@ -437,6 +452,13 @@ FROM ({sql.CORPUS}) a, ({sql.CORPUS}) b
 WHERE a.file_path < b.file_path AND {sql.dist('a.clip_embeddings', 'b.clip_embeddings')} <= 1.0
 """
 
+NEAR_GROUPS_SQL = f"""
+WITH RECURSIVE p AS ({NEAR_PAIRS_SQL}),
+e AS (SELECT file_path_a AS a, file_path_b AS b FROM p UNION ALL SELECT file_path_b, file_path_a FROM p),
+r(file_path, other) AS (SELECT a, b FROM e UNION SELECT r.file_path, e.b FROM r JOIN e ON e.a = r.other)
+SELECT file_path, min(other) AS group_path, count(DISTINCT other)::BIGINT AS members FROM r GROUP BY file_path
+"""
+
 INDEX_ENTRIES_SQL = f"""
 SELECT file_path, id, cell::INT AS cell, clip_embeddings
 FROM ({sql.cells_of(sql.CORPUS, keep='file_path, id, clip_embeddings')})
