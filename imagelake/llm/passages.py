@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from imagelake.llm.decontamination import _places, common_words
-from imagelake.llm.texts import BASE, columns, mixed, runs, saved, utf8, windows, words
+from imagelake.llm.texts import BASE, columns, mixed, runs, saved, squeezed, utf8, whole, windows, words
 
 SEED_WORDS = 5
 EDGE = 16         # words at each end of a passage that changes may keep out of all seeds
@@ -99,16 +99,16 @@ def _seeds(buckets: int):
     """Blocks of all seeds of documents that come sorted by id."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            data, offsets = utf8(batch[1])
+            data, offsets = utf8(whole(batch[1]))
             ids = batch[0].to_numpy(zero_copy_only=False)
             found, size, start = [], 0, 0
             for first, last, part, rows in runs(data, offsets):
                 hashes, at = words(part, rows)
                 seeds = windows(hashes, SEED_WORDS)
                 doc = np.repeat(np.arange(last - first), np.diff(at))[:len(seeds)]
-                whole = np.flatnonzero(np.arange(SEED_WORDS, len(seeds) + SEED_WORDS) <= at[doc + 1])
-                doc = doc[whole]
-                found.append((seeds[whole], ids[first:last][doc], whole - at[doc]))
+                inside = np.flatnonzero(np.arange(SEED_WORDS, len(seeds) + SEED_WORDS) <= at[doc + 1])
+                doc = doc[inside]
+                found.append((seeds[inside], ids[first:last][doc], inside - at[doc]))
                 size += len(part)
                 if size >= PART_BYTES or last == len(ids):
                     yield _blocks(int(ids[start]), *(np.concatenate(x) for x in zip(*found)), buckets)
@@ -315,7 +315,7 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The words, as 32-bit hashes, of the asked spans of each text."""
     out = [("doc_id", pa.int64()), ("start", pa.int32()), ("end", pa.int32()), ("words", pa.binary())]
     for batch in batches:
-        data, offsets = utf8(batch[1])
+        data, offsets = utf8(whole(batch[1]))
         for first, _, part, texts in runs(data, offsets):
             hashes, at = words(part, texts)
             short = (hashes >> np.uint64(32)).astype(np.uint32)
@@ -377,7 +377,8 @@ def shared_passages(docs: DataFrame, least_words: int = 50, likeness: float = 0.
     docs = docs.select(F.col(id_column).cast("long").alias("doc_id"), F.col(text_column).alias("text")).dropna()
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     buckets = size // BUCKET_BYTES + 1
-    found = docs.repartitionByRange("doc_id").sortWithinPartitions("doc_id").mapInArrow(_seeds(buckets), BLOCK)
+    packed_docs = squeezed(docs)
+    found = packed_docs.repartitionByRange("doc_id").sortWithinPartitions("doc_id").mapInArrow(_seeds(buckets), BLOCK)
     known = saved(first_occurrences(found).repartition("run").sortWithinPartitions("run").mapInArrow(_merged, MATCHES), "matches")
     pairs = first_occurrences(known.mapInArrow(_pairs(least_words, buckets), BLOCK))
     matches = known.withColumn("paired", F.lit(False)).unionByName(pairs.withColumn("paired", F.lit(True)))
@@ -387,7 +388,7 @@ def shared_passages(docs: DataFrame, least_words: int = 50, likeness: float = 0.
     asked = (links.select("doc_id", "start", "end").unionByName(
         links.select(F.col("other_id").alias("doc_id"), F.col("other_start").alias("start"), F.col("other_end").alias("end")))
         .groupBy("doc_id").agg(F.collect_set(F.struct("start", "end")).alias("spans")))
-    cut = saved(docs.join(asked, "doc_id").mapInArrow(_cut, "doc_id long, start int, end int, words binary")
+    cut = saved(packed_docs.join(asked, "doc_id").mapInArrow(_cut, "doc_id long, start int, end int, words binary")
                 .dropDuplicates(["doc_id", "start", "end"]), "spans")
     other = cut.select(F.col("doc_id").alias("other_id"), F.col("start").alias("other_start"), F.col("end").alias("other_end"),
                        F.col("words").alias("other_words"))

@@ -41,6 +41,26 @@ def held_out(doc_id: Column | str) -> Column:
                    .cast("string")) % 5 == 0
 
 
+def _squeeze(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        packed = [None if t is None else len(t).to_bytes(8, "little") + pa.compress(t, "zstd", asbytes=True)
+                  for t in (text.as_buffer() for text in batch[1])]
+        yield columns([("doc_id", pa.int64()), ("text", pa.binary())], batch[0], packed)
+
+
+def squeezed(docs: DataFrame) -> DataFrame:
+    """``(doc_id, text)`` with each text compressed, to be shuffled at about half its
+    size; ``whole`` gives a batch of them back."""
+    return docs.select("doc_id", "text").mapInArrow(_squeeze, "doc_id long, text binary")
+
+
+def whole(column: pa.Array) -> pa.Array:
+    """The UTF-8 bytes of ``squeezed`` texts."""
+    texts = (text.as_buffer() for text in column)
+    return pa.array([None if t is None else pa.decompress(t.slice(8), int.from_bytes(t.slice(0, 8).to_pybytes(), "little"), "zstd",
+                                                          asbytes=True) for t in texts], pa.large_binary())
+
+
 def utf8(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """A text column's bytes and the offsets of its rows; null counts as empty."""
     column = column.fill_null("" if not pa.types.is_binary(column.type) else b"").cast(pa.large_binary())
@@ -105,6 +125,14 @@ def words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return mixed((sums[ends] - sums[starts]) * down[starts]), np.searchsorted(starts, offsets)
 
 
+def stretches(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Hashes of stretches of 64-bit ``values``, of any length."""
+    up, down = _powers(max(20, int(len(values)).bit_length()))
+    sums = np.zeros(len(values) + 1, np.uint64)
+    np.cumsum(values * up[:len(values)], out=sums[1:])
+    return mixed((sums[ends] - sums[starts]) * down[starts])
+
+
 def windows(values: np.ndarray, size: int) -> np.ndarray:
     """Hashes of every ``size`` neighbouring 64-bit values, by doubling."""
     if len(values) < size:
