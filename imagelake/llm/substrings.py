@@ -2,8 +2,9 @@
 
 A string of ``length`` bytes holds at least one anchor: a short run of bytes whose
 hash is the smallest around it.  Equal strings hold the same anchors, so sorting
-the anchors brings all places of a repeated string together.  Where an anchor's
-surroundings are equal too, the later document's are repeated as a whole.  Where
+the anchors brings all places of a repeated string together.  An anchor's
+surroundings are the strings of which it is the smallest anchor.  Where these
+are equal too, the later document's are repeated as a whole.  Where
 an anchor has several surroundings, these go to one shard; its suffix array and
 common prefixes show which strings in them an earlier document holds.  An anchor
 with more surroundings than a shard takes, such as one in a very common line, is
@@ -21,32 +22,60 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from imagelake.llm.suffixes import common_prefixes, suffix_array
-from imagelake.llm.texts import BYTE_VALUES, anchors, columns, runs, saved, utf8, windows
+from imagelake.llm.suffixes import permuted_common_prefixes, suffix_array
+from imagelake.llm.texts import BYTE_VALUES, anchors, columns, runs, saved, stretches, utf8, windows
 
+SIDE = 1 << 16      # more than the bytes from an anchor to either end of its surroundings
 ANCHOR = 19         # bytes; shorter ones recur by chance, each time with other bytes around
 SHARD = 1 << 20     # bytes of a suffix array; the last anchor's surroundings may add as many
 
 
+def _strings_of(hashes: np.ndarray, at: np.ndarray, span: int) -> tuple[np.ndarray, np.ndarray]:
+    """How many bytes before each anchor the first and the last string start whose
+    smallest anchor (of equal ones the leftmost) it is."""
+    edge = np.zeros(2 * span, hashes.dtype)
+    # The least of each place's next 1, 2, 4 and so on hashes.
+    least, at = [np.r_[edge, hashes, edge]], at + 2 * span
+    while 2 ** len(least) < span:
+        width = 2 ** (len(least) - 1)
+        least.append(np.minimum(least[-1][:-width], least[-1][width:]))
+    low, before, after = least[0][at], np.zeros(len(at), np.int64), np.zeros(len(at), np.int64)
+    for power in range(len(least) - 1, -1, -1):
+        before += (least[power][at - before - 2 ** power] > low) << power
+        after += (least[power][at + after + 1] >= low) << power
+    return np.minimum(before, span - 1), span - 1 - np.minimum(after, span - 1)
+
+
+def _packed(at: np.ndarray, first: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """An anchor's place, and how far its surroundings reach before and after it."""
+    return at * SIDE * SIDE + (at - first) * SIDE + (end - at)
+
+
+def _unpacked(places: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    at = places // (SIDE * SIDE)
+    return at, at - places // SIDE % SIDE, at + places % SIDE
+
+
 def _surroundings(length: int):
-    """``(anchor, around, doc_id, place)``: hashes of each anchor and of the bytes
-    around it that a string of ``length`` bytes holding it can reach."""
+    """``(anchor, around, doc_id, place)``: hashes of each anchor and of its
+    surroundings, the bytes of all strings whose smallest anchor it is."""
     out = [("anchor", pa.int64()), ("around", pa.int64()), ("doc_id", pa.int64()), ("place", pa.int64())]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             data, offsets = utf8(batch[1])
             for first, _, part, rows in runs(data, offsets):
-                hashes, view = windows(BYTE_VALUES[part], ANCHOR), memoryview(part)
-                found, around, sizes = [], [], []
-                for a, b in zip(rows.tolist(), rows[1:].tolist()):
-                    at = anchors(hashes[a:b - ANCHOR + 1], length - ANCHOR + 1) if b - a >= length else np.empty(0, np.int64)
-                    found.append(at)
-                    sizes.append(len(at))
-                    around += [xxhash.xxh3_64_intdigest(view[max(a, p - length + ANCHOR):min(b, p + length)]) for p in (at + a).tolist()]
-                places = np.concatenate(found)
-                yield columns(out, hashes[places + np.repeat(rows[:-1], sizes)].view(np.int64), np.array(around, np.uint64).view(np.int64),
-                              np.repeat(batch[0].slice(first, len(sizes)).to_numpy(), sizes), places)
+                hashes = windows(BYTE_VALUES[part], ANCHOR)
+                at = anchors(hashes, length - ANCHOR + 1)
+                most, least = _strings_of(hashes, at, length - ANCHOR + 1)
+                doc = np.searchsorted(rows, at, "right") - 1
+                start = np.maximum(at - most, rows[doc])
+                end = np.minimum(at - least, rows[doc + 1] - length) + length
+                held = end - start >= length
+                at, doc, start, end = at[held], doc[held], start[held], end[held]
+                begin = rows[doc]
+                yield columns(out, hashes[at].view(np.int64), stretches(BYTE_VALUES[part], start, end).view(np.int64),
+                              batch[0].slice(first, len(rows) - 1).to_numpy()[doc], _packed(at - begin, start - begin, end - begin))
 
     return run
 
@@ -95,8 +124,8 @@ def _anchor_hashes(text: memoryview, places: np.ndarray) -> np.ndarray:
     return windows(BYTE_VALUES[np.frombuffer(text, np.uint8)], ANCHOR)[places].view(np.int64)
 
 
-def _cut_surroundings(length: int, common: np.ndarray):
-    """The bytes around each open place, but for places of the ``common`` anchors."""
+def _cut_surroundings(common: np.ndarray):
+    """The surroundings of each open place, but for places of the ``common`` anchors."""
     out = [("anchor", pa.int64()), ("doc_id", pa.int64()), ("start", pa.int64()), ("around", pa.binary())]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -104,32 +133,32 @@ def _cut_surroundings(length: int, common: np.ndarray):
             rows = []
             for doc, text, places in zip(batch[0].to_pylist(), batch[1], batch[2]):
                 text = memoryview(text.as_buffer())
-                places = np.sort(places.values.to_numpy())
+                at, start, end = _unpacked(np.sort(places.values.to_numpy()))
                 if len(common):
-                    places = places[~np.isin(_anchor_hashes(text, places), common)]
-                for p in places.tolist():
-                    start = max(0, p - length + ANCHOR)
+                    rare = ~np.isin(_anchor_hashes(text, at), common)
+                    at, start, end = at[rare], start[rare], end[rare]
+                for p, a, b in zip(at.tolist(), start.tolist(), end.tolist()):
                     key = xxhash.xxh3_64_intdigest(text[p:p + ANCHOR]) - (1 << 63)
-                    rows.append((key, doc, start, bytes(text[start:p + length])))
+                    rows.append((key, doc, a, bytes(text[a:b])))
             yield columns(out, *(zip(*rows) if rows else [[]] * 4))
 
     return run
 
 
 def _strings(length: int, common: np.ndarray):
-    """``(string, doc_id, start)``: hashes of all strings of ``length`` bytes that hold
-    a ``common`` anchor at an open place."""
+    """``(string, doc_id, start)``: hashes of all strings of ``length`` bytes in the
+    surroundings of ``common`` anchors at open places."""
     out = [("string", pa.int64()), ("doc_id", pa.int64()), ("start", pa.int64())]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for doc, text, places in zip(batch[0].to_pylist(), batch[1], batch[2]):
-                text, places = text.as_buffer(), places.values.to_numpy()
-                places = places[np.isin(_anchor_hashes(text, places), common)]
-                if len(places):
+                text, (at, first, end) = text.as_buffer(), _unpacked(places.values.to_numpy())
+                held = np.isin(_anchor_hashes(text, at), common)
+                if held.any():
                     strings = windows(BYTE_VALUES[np.frombuffer(text, np.uint8)], length)
-                    starts = np.unique(places[:, None] - np.arange(length - ANCHOR + 1))
-                    starts = starts[(starts >= 0) & (starts < len(strings))]
+                    count = end[held] - length + 1 - first[held]
+                    starts = np.arange(count.sum()) + np.repeat(first[held] - np.cumsum(count) + count, count)
                     yield columns(out, strings[starts].view(np.int64), np.full(len(starts), doc), starts)
 
     return run
@@ -143,13 +172,17 @@ def repeated_starts(docs: np.ndarray, texts: list[bytes], length: int) -> tuple[
     joined = np.r_[np.frombuffer(b"\0".join(texts), np.uint8).astype(np.int64) + 2, 0]
     ends = np.cumsum(sizes + 1) - 1
     joined[ends[:-1]] = 1
-    order = suffix_array(joined, length)
+    order = suffix_array(joined)
+    prefixes = permuted_common_prefixes(joined, order)
+    # Only strings that a neighbour in the order shares are looked at.
+    shared = prefixes[order] >= length
+    held = shared | np.r_[shared[1:], False]
+    order, fresh = order[held], ~shared[held]
     owner = np.searchsorted(ends, order)
-    whole = ends[np.minimum(owner, len(ends) - 1)] - order >= length
-    order, owner = order[whole], owner[whole]
+    inside = ends[np.minimum(owner, len(ends) - 1)] - order >= length
+    order, fresh, owner = order[inside], fresh[inside], owner[inside]
     if not len(order):
         return order, order
-    fresh = np.r_[True, common_prefixes(joined, order[1:], order[:-1], length) < length]
     lowest = np.minimum.reduceat(docs[owner], np.flatnonzero(fresh))[np.cumsum(fresh) - 1]
     later = docs[owner] > lowest
     return owner[later], order[later] - (ends - sizes)[owner[later]]
@@ -183,7 +216,7 @@ def _search(length: int):
     return run
 
 
-def _keep(length: int):
+def _keep():
     out = [("doc_id", pa.int64()), ("n_bytes", pa.int64()), ("n_removed", pa.int64()), ("n_spans", pa.int64()),
            ("kept_sha256", pa.string()), ("kept", pa.binary())]
 
@@ -192,9 +225,9 @@ def _keep(length: int):
             rows = []
             for text, places, starts, ends in zip(*batch.columns[1:]):
                 text = text.as_py() or b""
-                around = np.array(places.as_py() or [], np.int64)
-                begin = np.r_[np.maximum(around - length + ANCHOR, 0), np.array(starts.as_py() or [], np.int64)]
-                end = np.r_[np.minimum(around + length, len(text)), np.array(ends.as_py() or [], np.int64)]
+                _, first, last = _unpacked(np.array(places.as_py() or [], np.int64))
+                begin = np.r_[first, np.array(starts.as_py() or [], np.int64)]
+                end = np.r_[last, np.array(ends.as_py() or [], np.int64)]
                 change = np.bincount(begin, minlength=len(text) + 1) - np.bincount(end, minlength=len(text) + 1)
                 gone = np.cumsum(change)[:-1] > 0
                 kept = np.frombuffer(text, np.uint8)[~gone].tobytes()
@@ -224,7 +257,7 @@ def remove_repeated(docs: DataFrame, length: int = 50, id_column: str = "doc_id"
                                                 F.collect_set(F.when(F.col("open"), F.col("place"))).alias("opened")), "places")
     common = np.array([r.anchor for r in places.where("doc_id IS NULL").select(F.explode("opened").alias("anchor")).collect()], np.int64)
     opened = known.join(places.where(F.size("opened") > 0).select("doc_id", "opened"), "doc_id")
-    spans = (opened.mapInArrow(_cut_surroundings(length, common), "anchor long, doc_id long, start long, around binary")
+    spans = (opened.mapInArrow(_cut_surroundings(common), "anchor long, doc_id long, start long, around binary")
              .repartition("anchor").sortWithinPartitions("anchor")
              .mapInArrow(_search(length), "doc_id long, start long, end long"))
     if len(common):
@@ -236,4 +269,4 @@ def remove_repeated(docs: DataFrame, length: int = 50, id_column: str = "doc_id"
     found = saved(places.select("doc_id", "places").join(spans, "doc_id", "full")
                   .where("size(places) > 0 OR starts IS NOT NULL"), "found")
     return (docs.join(found, "doc_id", "left").select("doc_id", "text", "places", "starts", "ends")
-            .mapInArrow(_keep(length), "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept binary"))
+            .mapInArrow(_keep(), "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept binary"))

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import numpy as np
 
+BITS = 15  # of a symbol, so that four fit into 64
+
 
 def _types(text: np.ndarray) -> np.ndarray:
     """True where a suffix is smaller than the next one."""
@@ -57,25 +59,49 @@ def _induce(text: np.ndarray, small: np.ndarray, seeds: np.ndarray) -> np.ndarra
     return order
 
 
-def common_prefixes(text: np.ndarray, a: np.ndarray, b: np.ndarray, most: int) -> np.ndarray:
-    """Length of the common prefix of suffixes ``a`` and ``b``, up to ``most``."""
-    length, open_pairs = np.zeros(len(a), np.int64), np.arange(len(a))
-    for k in range(most):
-        i, j = a[open_pairs] + k, b[open_pairs] + k
-        inside = np.maximum(i, j) < len(text)
-        same = inside & (text[np.where(inside, i, 0)] == text[np.where(inside, j, 0)])
-        open_pairs = open_pairs[same]
-        if not len(open_pairs):
-            break
-        length[open_pairs] += 1
-    return length
+def _packed(text: np.ndarray) -> np.ndarray:
+    """The next four symbols of each place as one number; zeros follow the text."""
+    text = np.r_[text, 0, 0, 0].astype(np.int64)
+    two = text[:-1] << BITS | text[1:]
+    return two[:-2] << 2 * BITS | two[2:]
+
+
+def common_prefixes(text: np.ndarray, a: np.ndarray, b: np.ndarray, most: int | None = None) -> np.ndarray:
+    """Length of the common prefix of different suffixes ``a`` and ``b``, up to ``most``."""
+    packed, most = _packed(text), len(text) if most is None else most
+    length, rows, done = np.zeros(len(a), np.int64), np.arange(len(a)), 0
+    while len(rows) and done < most:
+        differ = packed[a + done] ^ packed[b + done]
+        length[rows] += sum((differ >> k * BITS) == 0 for k in range(4))
+        same = np.flatnonzero(differ == 0)
+        rows, a, b, done = rows[same], a[same], b[same], done + 4
+    return np.minimum(length, most)
+
+
+def permuted_common_prefixes(text: np.ndarray, order: np.ndarray) -> np.ndarray:
+    """For each place of ``text``, how long its suffix and the one before it in
+    ``order`` are alike.
+
+    Where the same symbol stands before both, the place before has the same
+    neighbour one symbol earlier, so its prefix is one longer.  Only the others are
+    compared."""
+    places = np.arange(len(text))
+    before = np.empty(len(text), np.int64)
+    before[order[1:]], before[order[0]] = order[:-1], -1
+    fresh = (before < 1) | (places == 0)
+    fresh |= text[places - 1] != text[np.maximum(before, 1) - 1]
+    asked = np.flatnonzero(fresh & (before >= 0))
+    length = np.zeros(len(text), np.int64)
+    length[asked] = common_prefixes(text, asked, before[asked])
+    last = np.maximum.accumulate(np.where(fresh, places, 0))
+    return length[last] - (places - last)
 
 
-def suffix_array(text: np.ndarray, depth: int) -> np.ndarray:
-    """Suffixes of ``text`` in order of their first ``depth`` symbols.
+def suffix_array(text: np.ndarray) -> np.ndarray:
+    """Suffixes of ``text`` in order.
 
-    ``text`` holds small numbers and ends in 0, which occurs nowhere else."""
-    text = text.astype(np.int64)
+    ``text`` holds numbers below 2^15, and ends in 0, which occurs nowhere else."""
+    text = text.astype(np.uint16)  # numpy sorts 16 bits in linear time
     small = _types(text)
     left = np.flatnonzero(small[1:] & ~small[:-1]) + 1
     if len(left) < 2:
@@ -88,13 +114,12 @@ def suffix_array(text: np.ndarray, depth: int) -> np.ndarray:
     size = np.zeros(len(text), np.int64)
     size[left] = np.diff(np.r_[left, len(text) - 1]) + 1
     one, two = ordered[:-1], ordered[1:]
-    most = np.minimum(np.minimum(size[one], size[two]), depth)
-    new = (common_prefixes(text, one, two, int(most.max())) < most) | (size[one] != size[two]) & (most < depth)
+    new = (size[one] != size[two]) | (common_prefixes(text, one, two, int(size.max())) < size[one])
     names = np.zeros(len(text), np.int64)
     names[ordered] = np.r_[0, np.cumsum(new)]
     # Each round sorts the shorter text of names by twice as many of them.
     rank, width = names[left], 1
-    while width < depth and rank.max() < len(left) - 1:
+    while rank.max() < len(left) - 1:
         pair = rank * (len(left) + 1) + np.r_[rank[width:] + 1, np.zeros(min(width, len(left)), np.int64)][:len(left)]
         _, rank = np.unique(pair, return_inverse=True)
         width *= 2

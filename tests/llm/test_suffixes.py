@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import os
+
 import numpy as np
 import pytest
 
-from imagelake.llm.suffixes import common_prefixes, suffix_array
+from imagelake.llm.suffixes import common_prefixes, permuted_common_prefixes, suffix_array
 
 
 @pytest.mark.parametrize("symbols", [1, 2, 3, 30])
@@ -16,9 +18,12 @@ def test_suffix_array(symbols):
         if size > 50:  # repeated stretches
             text[30:50] = text[5:25]
         plain = sorted(range(len(text)), key=lambda i: text[i:].tolist())
-        assert suffix_array(text, len(text)).tolist() == plain
-        prefixes = [text[i:i + 9].tolist() for i in suffix_array(text, 9)]
-        assert prefixes == sorted(prefixes)
+        order = suffix_array(text)
+        assert order.tolist() == plain
+        prefixes = permuted_common_prefixes(text, order)
+        for a, b in zip(plain, plain[1:]):
+            assert prefixes[b] == len(os.path.commonprefix([text[a:].tolist(), text[b:].tolist()]))
+        assert prefixes[plain[0]] == 0
 
 
 def test_common_prefixes():
