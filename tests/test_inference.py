@@ -12,7 +12,9 @@ from imagelake.models.base import ImageModel
 from imagelake.models.standins import GridMeanEncoder
 from imagelake.operators import inference
 from imagelake.operators.codecs import encode_png, encode_ppm
-from imagelake.operators.inference import apply_model, decode_images, mask_rows, segment_images
+from imagelake.operators.inference import (apply_model, decode_images, mask_rows, preprocess_images,
+                                           segment_images, unpack_tensor)
+from imagelake.plans.images import image_preprocess
 
 
 def _images():
@@ -171,3 +173,21 @@ def test_one_model_batch_of_images_is_decoded_at_a_time(monkeypatch):
     frames = list(run(iter([pd.Series([b"x"] * 10), pd.Series([b"x"] * 3)])))
     assert [len(f) for f in frames] == [4, 4, 2, 3]
     assert all(f["error"].isna().all() for f in frames)
+
+
+def test_packed_tensors_hold_the_same_floats_in_less_space(spark, images):
+    px = np.add.outer(np.arange(20), 3 * np.arange(30))[:, :, None] + np.array([0, 40, 90])
+    smooth = spark.createDataFrame([("smooth", encode_png(px.astype(np.uint8)))], "path string, content binary")
+    rows = images.union(smooth)
+    plain = {r.path: r.tensor for r in preprocess_images(rows).collect()}
+    packed = {r.path: r.tensor for r in preprocess_images(rows, packed=True).collect()}
+    assert {p for p, t in packed.items() if t is None} == {"junk", "empty", "cut", "null"}
+    for path, tensor in packed.items():
+        assert (tensor is None and plain[path] is None) or unpack_tensor(tensor).reshape(-1).tolist() == plain[path]
+    assert len(packed["smooth"]) < 3 * 224 * 224 * 4 / 5
+
+
+def test_stored_tensors_take_less_than_half_of_their_floats(spark, tables_dir):
+    tensors = [r.tensor for r in image_preprocess(spark, tables_dir).collect() if r.tensor]
+    assert tensors and sum(map(len, tensors)) < len(tensors) * 3 * 224 * 224 * 4 / 2
+    assert all(unpack_tensor(t).shape == (3, 224, 224) for t in tensors)
