@@ -1,8 +1,8 @@
 """Documents that hold benchmark items, found by latent semantic retrieval.
 
-Documents and items are compared as passages of ``PASSAGE`` words.  A randomised
-singular value decomposition of the TF-IDF vectors of a bounded part of the corpus, over
-hashed words, gives every passage a short latent vector.  The strongest directions
+Documents and items are compared as passages of ``PASSAGE`` words.  A singular value
+decomposition of the TF-IDF vectors of the whole corpus, over hashed words, gives every
+passage a short latent vector.  The strongest directions
 tell languages apart rather than passages, so they are left out where there are many.  Where a document's
 passage points the same way as an item's, the two texts are compared word by word:
 the longest common subsequence must cover most of the item, or a good part of it
@@ -28,10 +28,9 @@ SHORT = 12, 16, 20, 28   # for items of up to so many words, but more than TINY
 TINY = 8                 # items of up to so many words are compared at every word
 LONG = 128               # words of the longer passages that the decomposition is made from
 TERMS = 1024             # hashed words
-COMMON, RANK, SPARE = 8, 128, 24  # directions left out, kept, and more to find these among
+COMMON, RANK = 8, 128    # directions left out, and kept
 SLOTS = 32               # parts in which sums over the terms travel
 # The items go to every task.
-FIT_ROWS = 20_000
 MOST_ITEM_BYTES = 64 << 20
 
 
@@ -51,10 +50,11 @@ def every(at: np.ndarray, step: int) -> tuple[np.ndarray, np.ndarray]:
     return at[:-1][rows] + place * step, rows
 
 
-def _over_passages(texts: DataFrame, measure: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
-    """The sum over all runs of ``measure(term counts of each passage)``."""
+def _term_products(texts: DataFrame) -> np.ndarray:
+    """Over all long passages: for two terms the sum of the products of their counts, and in
+    two more rows how many passages hold each term, and how many there are.  Empty without texts."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = None
+        total = np.zeros((TERMS + 2, TERMS))
         for batch in batches:
             for _, hashes, at in _terms(batch[0]):
                 starts = every(at, LONG)[0]
@@ -63,43 +63,36 @@ def _over_passages(texts: DataFrame, measure: Callable[[np.ndarray], np.ndarray]
                     terms = (hashes[ends[0]:ends[-1]] % np.uint64(TERMS)).astype(np.int64)
                     passage = np.repeat(np.arange(len(ends) - 1), np.diff(ends))
                     counts = np.bincount(passage * TERMS + terms, minlength=(len(ends) - 1) * TERMS)
-                    part = measure(counts.reshape(-1, TERMS).astype(np.float32)).astype(np.float64)
-                    total = part if total is None else total + part
-        if total is not None:
+                    counts = counts.reshape(-1, TERMS).astype(np.float32)
+                    total[:TERMS] += counts.T @ counts
+                    total[TERMS] += np.count_nonzero(counts, axis=0)
+                    total[TERMS + 1] += len(counts)
+        if total[-1, 0]:
             yield columns([("slot", pa.int32()), ("numbers", pa.binary())], range(SLOTS),
                           [p.tobytes() for p in np.split(total.ravel(), SLOTS)])
 
     sums = summed(texts.mapInArrow(run, "slot int, numbers binary"))
-    return np.concatenate([sums[s] for s in range(SLOTS)]) if sums else np.zeros(0)
+    return np.concatenate([sums[s] for s in range(SLOTS)]).reshape(-1, TERMS) if sums else np.zeros((0, TERMS))
 
 
-def latent_terms(texts: DataFrame, seed: int = 0) -> np.ndarray:
+def latent_terms(texts: DataFrame) -> np.ndarray:
     """A latent vector for every term, such that a passage's is the sum of its
     terms'.  Latent dimensions are scaled to the same spread over the corpus.
 
-    Three passes over the texts: passages that hold each term; the passages' matrix
-    times its transpose times random directions; its singular values among these."""
-    width = COMMON + RANK + SPARE
-    counts = _over_passages(texts, lambda a: np.r_[(a > 0).sum(0), len(a), np.zeros(SLOTS - 1)])
-    if not len(counts):
+    One pass over all texts sums the products of term counts, whose eigenvectors are the
+    right singular vectors of the passages' matrix."""
+    sums = _term_products(texts)
+    if not len(sums):
         return np.zeros((TERMS, RANK), np.float32)
-    weight = np.log((counts[TERMS] + 1) / (counts[:TERMS] + 1)).astype(np.float32)
-    random = np.random.default_rng(seed).standard_normal((TERMS, width), np.float32)
-    found = _over_passages(texts, lambda a: (a * weight).T @ (a * weight @ random))
-    basis = np.linalg.qr(found.reshape(TERMS, width))[0].astype(np.float32)
-    directions = weight[:, None] * basis
-
-    def products(a: np.ndarray) -> np.ndarray:
-        images = a @ directions
-        return images.T @ images
-
-    values, vectors = np.linalg.eigh(_over_passages(texts, products).reshape(width, width))
+    products, held, passages = sums[:TERMS], sums[TERMS], sums[TERMS + 1, 0]
+    weight = np.log((passages + 1) / (held + 1))
+    values, vectors = np.linalg.eigh(weight[:, None] * products * weight)
     real = values > 1e-6 * values[-1]
     common = min(COMMON, int(real.sum()) // 4)  # a small table has few directions in all
     chosen = slice(-1 - common, -1 - common - RANK, -1)
     real = real[chosen]
-    scale = np.where(real, np.sqrt(counts[TERMS] / np.where(real, values[chosen], 1)), 0)
-    return (directions @ (vectors[:, chosen] * scale)).astype(np.float32)
+    scale = np.where(real, np.sqrt(passages / np.where(real, values[chosen], 1)), 0)
+    return (weight[:, None] * vectors[:, chosen] * scale).astype(np.float32)
 
 
 def _unit(vectors: np.ndarray) -> np.ndarray:
@@ -163,8 +156,7 @@ def find_leaks(docs: DataFrame, items: DataFrame, likeness: float = 0.5, copied:
     answer is ``answer_column``, looked for after the item too, or else the last
     quarter of the item.  Case and punctuation do not matter.  Only passages whose
     latent vectors have a cosine of ``likeness`` or more are compared word by word.  These
-    vectors are fitted on about ``FIT_ROWS`` documents picked by a hash (all of a smaller
-    table); every passage of every document is then compared.
+    vectors are fitted on all documents.
 
     Null or wordless texts and items match nothing; repeated rows are reported as
     often as they occur, an item repeated under one id once.  The items must fit in
@@ -177,9 +169,7 @@ def find_leaks(docs: DataFrame, items: DataFrame, likeness: float = 0.5, copied:
     if size > MOST_ITEM_BYTES:
         raise ValueError(f"the items have {size} bytes; look for {MOST_ITEM_BYTES} at most at a time")
     wanted = items.toArrow().combine_chunks()
-    share = FIT_ROWS / max(docs.count(), 1)
-    some = F.pmod(F.xxhash64(id_column, text_column), F.lit(1 << 30)) < share * (1 << 30)
-    latent = latent_terms(docs.where(some).select(F.col(text_column).alias("text")).where("text IS NOT NULL"))
+    latent = latent_terms(docs.select(F.col(text_column).alias("text")).where("text IS NOT NULL"))
     known, vectors, segments = [], [], []  # segments: (item, first word in it)
     for first, hashes, at in _terms(wanted["text"].combine_chunks()):
         starts, rows, found = _passages(latent, hashes, at, ITEM_STEP)

@@ -6,10 +6,13 @@ import os
 import random
 import re
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from imagelake.llm.decontamination import _places, common_words, find_leaks
+from imagelake.llm import decontamination
+from imagelake.llm.decontamination import COMMON, TERMS, _places, _terms, common_words, find_leaks, latent_terms
 from tests.llm.conftest import prose
 
 
@@ -92,3 +95,33 @@ def test_odd_rows(spark, odd_docs, no_docs):
     assert {i for _, i in got} <= {1, None}
     assert find_leaks(no_docs, odd).collect() == []
     assert find_leaks(docs, odd.limit(0)).collect() == []
+
+
+def test_latent_vectors_come_from_all_documents(spark, monkeypatch):
+    """Also from those of a large table."""
+    fitted = []
+
+    def counted(texts):
+        fitted.append(texts.count())
+        return latent_terms(texts)
+
+    monkeypatch.setattr(decontamination, "latent_terms", counted)
+    docs = spark.range(25_000).select(F.col("id").alias("doc_id"), F.format_string("words of text %d", "id").alias("text"))
+    item = spark.createDataFrame([(1, "words of text 24999")], "item_id long, text string")
+    assert (24_999, 1) in {(r.doc_id, r.item_id) for r in find_leaks(docs, item).collect()}
+    assert fitted == [25_000]
+
+
+def test_latent_directions_are_those_of_the_passages(spark):
+    """Products of latent vectors are those of a singular value decomposition in memory."""
+    rng = random.Random(4)
+    texts = [prose(rng, 100) for _ in range(60)]
+    latent = latent_terms(spark.createDataFrame([(t,) for t in texts], "text string"))
+    counts = np.zeros((len(texts), TERMS))
+    for first, hashes, at in _terms(pa.array(texts)):
+        for row, (a, b) in enumerate(zip(at, at[1:])):
+            np.add.at(counts[first + row], (hashes[a:b] % np.uint64(TERMS)).astype(int), 1)
+    weighted = counts * np.log((len(texts) + 1) / ((counts > 0).sum(0) + 1))
+    left = np.linalg.svd(weighted, full_matrices=False)[0][:, COMMON:]
+    ours = counts @ latent
+    assert np.allclose(ours @ ours.T, len(texts) * left @ left.T, atol=1e-2)
