@@ -5,7 +5,10 @@ from __future__ import annotations
 import os
 from collections import Counter
 
+from pyspark.sql import functions as F
+
 import corpus_pipeline
+from imagelake.llm import decontamination
 
 
 def test_every_stage_takes_effect(spark):
@@ -29,3 +32,12 @@ def test_odd_rows(spark, odd_docs, no_docs):
             docs = stage(spark, docs, folder)
             assert docs.columns[:5] == ["doc_id", "text", "lang", "source", "n_chars"]
         assert corpus_pipeline.STAGES[-1][1](spark, docs, folder).count() >= 0
+
+
+def test_leaks_are_found_with_all_documents(spark, monkeypatch):
+    """The vectors that leaks are found by come from every document the stage gets."""
+    folder, fitted, fit = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01"), [], decontamination.latent_terms
+    monkeypatch.setattr(decontamination, "latent_terms", lambda texts: fitted.append(texts.count()) or fit(texts))
+    docs = spark.range(25_000).select(F.col("id").alias("doc_id"), F.format_string("text %d", "id").alias("text"))
+    assert dict(corpus_pipeline.STAGES)["benchmark decontamination"](spark, docs, folder).count() == 25_000
+    assert fitted == [25_000]
