@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from imagelake.llm.texts import columns, runs, summed, utf8, words
+from imagelake.llm.texts import RUN_BYTES, columns, runs, summed, utf8, words
 
 PASSAGE, STEP = 32, 8    # words of a passage, and between a document's passages
 ITEM_STEP = 4            # words between an item's passages
@@ -30,14 +30,16 @@ LONG = 128               # words of the longer passages that the decomposition i
 TERMS = 1024             # hashed words
 COMMON, RANK = 8, 128    # directions left out, and kept
 SLOTS = 32               # parts in which sums over the terms travel
+# Vectors of the passages of so many bytes of text stay in a processor's cache.
+CACHED_BYTES = 1 << 16
 # The items go to every task.
 MOST_ITEM_BYTES = 64 << 20
 
 
-def _terms(column: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+def _terms(column: pa.Array, size: int = RUN_BYTES) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """``(first row, word hashes, first word of each row)`` of a column's runs."""
     data, offsets = utf8(column)
-    for first, _, part, rows in runs(data, offsets):
+    for first, _, part, rows in runs(data, offsets, size):
         hashes, at = words(part, rows)
         yield first, hashes, at
 
@@ -96,7 +98,7 @@ def latent_terms(texts: DataFrame) -> np.ndarray:
 
 
 def _unit(vectors: np.ndarray) -> np.ndarray:
-    return (vectors / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-12)).astype(np.float32)
+    return (vectors / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-12)).astype(np.float32, copy=False)
 
 
 def _passages(latent: np.ndarray, hashes: np.ndarray, at: np.ndarray, step: int,
@@ -139,6 +141,30 @@ def common_words(places: dict[int, int], size: int, text: list[int]) -> int:
     return full & ~open_bits
 
 
+def _hashed_words(known: list[list[int]]) -> np.ndarray:
+    """Which of the ``TERMS`` hashed words each item holds."""
+    held = np.zeros((len(known), TERMS), bool)
+    for item, words in enumerate(known):
+        held[item, [word % TERMS for word in words]] = True
+    return held
+
+
+def most_common(held: np.ndarray, items: np.ndarray, terms: np.ndarray, low: np.ndarray, high: np.ndarray) -> np.ndarray:
+    """For each of ``items`` at least as many words as it has in common with the text from
+    word ``low`` to ``high``: those of the text whose hashed word the item holds."""
+    sizes = high - low
+    most = np.zeros(len(items), np.int64)
+    step = max(1, (1 << 20) // int(sizes.max(initial=1)))
+    for s in range(0, len(items), step):
+        size = sizes[s:s + step]
+        ends = np.cumsum(size)
+        place = np.arange(ends[-1]) + np.repeat(low[s:s + step] - ends + size, size)
+        inside = held.ravel()[np.repeat(items[s:s + step] * TERMS, size) + terms[place]]
+        sums = np.r_[0, np.cumsum(inside)]
+        most[s:s + step] = sums[ends] - sums[ends - size]
+    return most
+
+
 def _places(item: list[int]) -> dict[int, int]:
     places: dict[int, int] = {}
     for i, word in enumerate(item):
@@ -183,6 +209,7 @@ def find_leaks(docs: DataFrame, items: DataFrame, likeness: float = 0.5, copied:
     shipped = docs.sparkSession.sparkContext.broadcast((
         latent, np.concatenate(vectors) if vectors else np.zeros((0, RANK), np.float32), np.array(segments, np.int64).reshape(-1, 2),
         wanted["item_id"].to_pylist(), known, [_places(k) for k in known], answers))
+    least = min(copied, paraphrased)
     out = [("doc_id", pa.int64()), ("item_id", pa.int64()), ("overlap", pa.float64()), ("answer_found", pa.bool_())]
 
     def compare(item: int, begin: int, text: list[int]) -> tuple[float, bool]:
@@ -214,18 +241,27 @@ def find_leaks(docs: DataFrame, items: DataFrame, likeness: float = 0.5, copied:
                 if length == PASSAGE:
                     taken = np.flatnonzero((starts - at[rows]) % STEP == 0)
                     passages = passages[taken]
+                wanted_vectors, always = vectors[which].T, np.flatnonzero(blank[which])
                 for block in range(0, len(taken), 4096):
-                    near, item = np.nonzero((passages[block:block + 4096] @ vectors[which].T >= likeness) | blank[which])
+                    close = passages[block:block + 4096] @ wanted_vectors >= likeness
+                    close[:, always] = True
+                    near, item = np.divmod(np.flatnonzero(close), len(which))
                     near, item = taken[near + block], which[item]
                     yield rows[near], starts[near] - at[rows[near]] - segments[item, 1], segments[item, 0]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        latent, vectors, segments, ids, *_ = shipped.value
+        latent, vectors, segments, ids, known, *_ = shipped.value
+        held, sizes = _hashed_words(known), np.array([len(k) for k in known], np.int64)
         for batch in batches:
             best: dict[tuple[int, int], tuple[float, bool]] = {}
-            for first, hashes, at in _terms(batch[1]):
+            for first, hashes, at in _terms(batch[1], CACHED_BYTES):
+                terms = (hashes % np.uint64(TERMS)).astype(np.int64)
                 for rows, begins, items in alike(latent, vectors, segments, hashes, at):
-                    for row, item, begin in np.unique(np.c_[rows, items, begins], axis=0).tolist():
+                    low = at[rows] + np.maximum(0, begins - STEP)
+                    high = np.maximum(low, np.minimum(at[rows + 1], at[rows] + begins + sizes[items] + STEP))
+                    # Most pairs have too few words in common, in whatever order.
+                    close = most_common(held, items, terms, low, high) / sizes[items] >= least
+                    for row, item, begin in np.unique(np.c_[rows, items, begins][close], axis=0).tolist():
                         key = first + row, item
                         if best.get(key, (0,))[0] < 1:
                             low = max(0, begin - STEP)

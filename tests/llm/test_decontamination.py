@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from imagelake.llm import decontamination
-from imagelake.llm.decontamination import COMMON, TERMS, _places, _terms, common_words, find_leaks, latent_terms
+from imagelake.llm.decontamination import COMMON, TERMS, _hashed_words, _places, _terms, common_words, find_leaks, latent_terms, most_common
 from tests.llm.conftest import prose
 
 
@@ -33,6 +33,20 @@ def test_common_words():
         assert common_words(_places(a), len(a), b).bit_count() == plain_common(a, b)
 
 
+def test_most_common_words():
+    """Never less than the words in common, and none for other texts, so that few need comparing in order."""
+    rng = random.Random(3)
+    items = [rng.choices(range(40), k=rng.randint(1, 30)) for _ in range(50)]
+    text = rng.choices(range(80), k=500)
+    low = np.array([rng.randint(0, 450) for _ in items])
+    high = low + np.array([rng.randint(0, 50) for _ in items])
+    numbers = np.arange(len(items))
+    most = most_common(_hashed_words(items), numbers, np.array(text), low, high)
+    assert most.tolist() == [sum(w in item for w in text[a:b]) for item, a, b in zip(items, low, high)]
+    assert all(m >= plain_common(item, text[a:b]) for m, item, a, b in zip(most, items, low, high))
+    assert not most_common(_hashed_words(items), numbers, np.array(text) + 100, low, high).any()
+
+
 @pytest.fixture(scope="module")
 def tables(spark):
     folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
