@@ -9,7 +9,7 @@ import pandas as pd
 import pytest
 
 from imagelake.operators import vector_index
-from imagelake.operators.vector_index import _score_group, exact_cost
+from imagelake.operators.vector_index import _score_group, exact_cost, exact_costs
 
 COLUMNS = ["__q", "__e", "__cost"]
 
@@ -65,3 +65,17 @@ def test_memory_of_a_full_group():
     assert peak < 60e6
     true = np.linalg.norm(np.stack(asked["__qv"])[:, None] - np.stack(held["__ev"])[None], axis=2) <= 1.5
     assert len(found) == true.sum() > 0
+
+
+@pytest.mark.parametrize("metric", ["l2", "cosine", "dot"])
+@pytest.mark.parametrize("dim", [1, 7, 512])
+def test_many_costs_are_those_of_single_pairs(metric, dim):
+    held = np.stack(vectors(300, 7, dim)).astype(np.float32).astype(np.float64)
+    asked = vectors(1, 8, dim)[0]
+    assert exact_costs(metric, asked, held).tolist() == [exact_cost(metric, asked, e) for e in held]
+
+
+def test_many_wanted_entries_are_not_scored_one_by_one(scored):
+    held = entries(vectors(500, 9))
+    found = _score_group("l2", "topk", None, [], COLUMNS)(pd.DataFrame({"__q": [1], "__qv": vectors(1, 10), "__k": 400}), held)
+    assert len(found) == 400 and not scored
