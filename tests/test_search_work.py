@@ -9,7 +9,7 @@ import pandas as pd
 import pytest
 
 from imagelake.operators import vector_index
-from imagelake.operators.vector_index import _score_group, exact_cost, exact_costs
+from imagelake.operators.vector_index import _score_group, _unit_distances, exact_cost, exact_costs
 
 COLUMNS = ["__q", "__e", "__cost"]
 
@@ -79,3 +79,15 @@ def test_many_wanted_entries_are_not_scored_one_by_one(scored):
     held = entries(vectors(500, 9))
     found = _score_group("l2", "topk", None, [], COLUMNS)(pd.DataFrame({"__q": [1], "__qv": vectors(1, 10), "__k": 400}), held)
     assert len(found) == 400 and not scored
+
+
+def test_memory_of_assigning_a_full_batch():
+    batch = np.random.default_rng(11).standard_normal((10_000, 256))
+    nearest = np.arange(len(batch)) % 100
+    tracemalloc.start()
+    found = _unit_distances(batch, batch[:100], nearest)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 12e6
+    units = batch / np.linalg.norm(batch, axis=1, keepdims=True)
+    assert np.allclose(found, np.linalg.norm(units - batch[nearest], axis=1))
