@@ -97,13 +97,15 @@ def latent_terms(texts: DataFrame) -> np.ndarray:
     return (weight[:, None] * vectors[:, chosen] * scale).astype(np.float32)
 
 
-def _unit(vectors: np.ndarray) -> np.ndarray:
-    return (vectors / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-12)).astype(np.float32, copy=False)
+def _norms(vectors: np.ndarray) -> np.ndarray:
+    """The vectors' lengths, in one column; never 0."""
+    return np.maximum(np.sqrt(np.einsum("ij,ij->i", vectors, vectors)), np.float32(1e-12))[:, None]
 
 
 def _passages(latent: np.ndarray, hashes: np.ndarray, at: np.ndarray, step: int,
-              lengths: Collection[int] = (PASSAGE,)) -> tuple[np.ndarray, np.ndarray, dict[int, np.ndarray]]:
-    """``(first word, row, latent vectors by length)`` of passages ``step`` words apart."""
+              lengths: Collection[int] = (PASSAGE,)) -> tuple[np.ndarray, np.ndarray, Iterator[tuple[int, np.ndarray]]]:
+    """``(first word, row, (length, latent vectors) of each length)`` of passages ``step`` words
+    apart.  The vectors of one length are overwritten by those of the next."""
     starts, rows = every(at, step)
     place = starts[:, None] + np.arange(step)
     terms = np.r_[hashes % np.uint64(TERMS), np.uint64(TERMS)].astype(np.int64)
@@ -112,16 +114,19 @@ def _passages(latent: np.ndarray, hashes: np.ndarray, at: np.ndarray, step: int,
     sums = padded[terms[:, 0]]
     for k in range(1, step):
         sums += padded[terms[:, k]]
-    whole, found = sums.copy(), {}
-    for k in range(1, max(lengths) // step + 1):
-        if k * step in lengths:
-            found[k * step] = _unit(whole)
-        if k < len(sums):
-            ended = np.flatnonzero(rows[k:] != rows[:-k])
-            kept = whole[ended]
-            whole[:-k] += sums[k:]
-            whole[ended] = kept
-    return starts, rows, found
+
+    def found() -> Iterator[tuple[int, np.ndarray]]:
+        whole = sums.copy()
+        for k in range(1, max(lengths) // step + 1):
+            if k * step in lengths:
+                yield k * step, whole
+            if k < len(sums):
+                ended = np.flatnonzero(rows[k:] != rows[:-k])
+                kept = whole[ended]
+                whole[:-k] += sums[k:]
+                whole[ended] = kept
+
+    return starts, rows, found()
 
 
 def passage_length(size: int) -> int:
@@ -149,22 +154,45 @@ def _hashed_words(known: list[list[int]]) -> np.ndarray:
     return held
 
 
+def _stretches(low: np.ndarray, high: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """All positions from each ``low`` to its ``high``, one after another, and where each ends."""
+    sizes = high - low
+    ends = np.cumsum(sizes)
+    return np.arange(ends[-1]) + np.repeat(low - ends + sizes, sizes), ends
+
+
 def most_common(held: np.ndarray, items: np.ndarray, terms: np.ndarray, low: np.ndarray, high: np.ndarray) -> np.ndarray:
     """For each of ``items`` at least as many words as it has in common with the text from
     word ``low`` to ``high``: those of the text whose hashed word the item holds."""
-    sizes = high - low
     most = np.zeros(len(items), np.int64)
-    step = max(1, (1 << 20) // int(sizes.max(initial=1)))
+    step = max(1, (1 << 16) // int((high - low).max(initial=1)))
     for s in range(0, len(items), step):
-        size = sizes[s:s + step]
-        ends = np.cumsum(size)
-        place = np.arange(ends[-1]) + np.repeat(low[s:s + step] - ends + size, size)
-        inside = held.ravel()[np.repeat(items[s:s + step] * TERMS, size) + terms[place]]
-        sums = np.r_[0, np.cumsum(inside)]
-        most[s:s + step] = sums[ends] - sums[ends - size]
+        part = slice(s, s + step)
+        place, ends = _stretches(low[part], high[part])
+        cells = terms.take(place) + np.repeat(items[part] * TERMS, high[part] - low[part])
+        inside = np.flatnonzero(held.ravel().take(cells))
+        most[part] = np.diff(np.searchsorted(inside, ends), prepend=0)
     return most
 
 
+def shared_words(terms: np.ndarray, low: np.ndarray, high: np.ndarray,
+                 other: np.ndarray, other_low: np.ndarray, other_high: np.ndarray) -> np.ndarray:
+    """At least as many words as two texts have in common, for the stretches ``low`` to ``high``
+    of each: every hashed word as often as both hold it."""
+    def counts(terms: np.ndarray, low: np.ndarray, high: np.ndarray) -> np.ndarray:
+        cells = np.repeat(np.arange(len(low)) * TERMS, high - low) + terms[_stretches(low, high)[0]]
+        return np.bincount(cells, minlength=len(low) * TERMS).reshape(-1, TERMS)
+
+    shared = np.zeros(len(low), np.int64)
+    longest = max((high - low).max(initial=1), (other_high - other_low).max(initial=1))
+    step = max(1, (1 << 18) // max(TERMS, int(longest)))
+    for s in range(0, len(low), step):
+        part = slice(s, s + step)
+        shared[part] = np.minimum(counts(terms, low[part], high[part]),
+                                  counts(other, other_low[part], other_high[part])).sum(1)
+    return shared
+
+
 def _places(item: list[int]) -> dict[int, int]:
     places: dict[int, int] = {}
     for i, word in enumerate(item):
@@ -201,7 +229,7 @@ def find_leaks(docs: DataFrame, items: DataFrame, likeness: float = 0.5, copied:
         starts, rows, found = _passages(latent, hashes, at, ITEM_STEP)
         # Only passages that lie in the item, and the first one of a short item.
         fits = (starts + PASSAGE <= at[1:][rows]) | (starts == at[:-1][rows])
-        vectors.append(found[PASSAGE][fits])
+        vectors += [passages[fits] / _norms(passages[fits]) for _, passages in found]
         segments += [(first + r, s - at[r]) for s, r in zip(starts[fits].tolist(), rows[fits].tolist())]
         known += [hashes[a:b].tolist() for a, b in zip(at, at[1:])]
     answers = [hashes[a:b].tolist() for _, hashes, at in _terms(wanted["answer"].combine_chunks()) for a, b in zip(at, at[1:])]
@@ -235,15 +263,16 @@ def find_leaks(docs: DataFrame, items: DataFrame, likeness: float = 0.5, copied:
             if not some:
                 continue
             starts, rows, found = _passages(latent, hashes, at, step, some)
-            for length, passages in found.items():
+            for length, passages in found:
                 which = np.flatnonzero(lengths == length)
                 taken = np.arange(len(starts))
                 if length == PASSAGE:
                     taken = np.flatnonzero((starts - at[rows]) % STEP == 0)
                     passages = passages[taken]
                 wanted_vectors, always = vectors[which].T, np.flatnonzero(blank[which])
+                least_product = np.float32(likeness) * _norms(passages)
                 for block in range(0, len(taken), 4096):
-                    close = passages[block:block + 4096] @ wanted_vectors >= likeness
+                    close = passages[block:block + 4096] @ wanted_vectors >= least_product[block:block + 4096]
                     close[:, always] = True
                     near, item = np.divmod(np.flatnonzero(close), len(which))
                     near, item = taken[near + block], which[item]
@@ -252,6 +281,8 @@ def find_leaks(docs: DataFrame, items: DataFrame, likeness: float = 0.5, copied:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         latent, vectors, segments, ids, known, *_ = shipped.value
         held, sizes = _hashed_words(known), np.array([len(k) for k in known], np.int64)
+        item_terms = np.array([word % TERMS for k in known for word in k], np.int64)
+        item_ends = np.cumsum(sizes)
         for batch in batches:
             best: dict[tuple[int, int], tuple[float, bool]] = {}
             for first, hashes, at in _terms(batch[1], CACHED_BYTES):
@@ -260,7 +291,10 @@ def find_leaks(docs: DataFrame, items: DataFrame, likeness: float = 0.5, copied:
                     low = at[rows] + np.maximum(0, begins - STEP)
                     high = np.maximum(low, np.minimum(at[rows + 1], at[rows] + begins + sizes[items] + STEP))
                     # Most pairs have too few words in common, in whatever order.
-                    close = most_common(held, items, terms, low, high) / sizes[items] >= least
+                    close = np.flatnonzero(most_common(held, items, terms, low, high) / sizes[items] >= least)
+                    some = items[close]
+                    shared = shared_words(terms, low[close], high[close], item_terms, item_ends[some] - sizes[some], item_ends[some])
+                    close = close[shared / sizes[some] >= least]
                     for row, item, begin in np.unique(np.c_[rows, items, begins][close], axis=0).tolist():
                         key = first + row, item
                         if best.get(key, (0,))[0] < 1:

@@ -109,19 +109,23 @@ def _powers(bits: int) -> tuple[np.ndarray, np.ndarray]:
 # Letters, digits and every byte of a multi-byte character make up words.
 WORD_BYTES = np.array([chr(b).isalnum() if b < 128 else True for b in range(256)])
 LOWER = np.array([b + 32 if 65 <= b <= 90 else b for b in range(256)], np.uint8)
+LOWER_VALUES = BYTE_VALUES[LOWER]
 
 
 def words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """64-bit hashes of all words of a run, A-Z lower-cased, and each document's
     first word index (one more entry than documents)."""
-    inside = WORD_BYTES[data]
+    index = data.astype(np.intp)
+    inside = WORD_BYTES[index]
     fresh = np.zeros(len(data) + 1, bool)
     fresh[offsets] = True
     starts = np.flatnonzero(inside & np.r_[True, ~inside[:-1]] | inside & fresh[:-1])
     ends = np.flatnonzero(inside & (np.r_[~inside[1:], True] | fresh[1:])) + 1
     up, down = _powers(max(20, int(len(data)).bit_length()))
     sums = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(BYTE_VALUES[LOWER[data]] * up[:len(data)], out=sums[1:])
+    values = LOWER_VALUES[index]
+    values *= up[:len(data)]
+    np.cumsum(values, out=sums[1:])
     return mixed((sums[ends] - sums[starts]) * down[starts]), np.searchsorted(starts, offsets)
 
 

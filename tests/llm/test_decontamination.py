@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import random
 import re
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
@@ -12,7 +13,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from imagelake.llm import decontamination
-from imagelake.llm.decontamination import COMMON, TERMS, _hashed_words, _places, _terms, common_words, find_leaks, latent_terms, most_common
+from imagelake.llm.decontamination import (COMMON, TERMS, _hashed_words, _places, _terms, common_words, find_leaks, latent_terms,
+                                           most_common, shared_words)
 from tests.llm.conftest import prose
 
 
@@ -47,6 +49,22 @@ def test_most_common_words():
     assert not most_common(_hashed_words(items), numbers, np.array(text) + 100, low, high).any()
 
 
+def test_shared_words():
+    """Never less than the words in common in order; a word that a text repeats counts only as often as the item holds it."""
+    rng = random.Random(5)
+    items = [rng.choices(range(40), k=rng.randint(1, 30)) for _ in range(600)]
+    text = rng.choices(range(50), k=500)
+    low = np.array([rng.randint(0, 450) for _ in items])
+    high = low + np.array([rng.randint(0, 50) for _ in items])
+    ends = np.cumsum([len(i) for i in items])
+    shared = shared_words(np.array(text), low, high, np.concatenate(items), ends - [len(i) for i in items], ends)
+    assert shared.tolist() == [(Counter(item) & Counter(text[a:b])).total() for item, a, b in zip(items, low, high)]
+    assert all(s >= plain_common(item, text[a:b]) for s, item, a, b in zip(shared, items, low, high))
+    repeated, item, whole = np.full(30, 7), np.arange(10), (np.array([0]), np.array([30]), np.array([0]), np.array([10]))
+    assert most_common(_hashed_words([item.tolist()]), np.array([0]), repeated, *whole[:2]).tolist() == [30]
+    assert shared_words(repeated, *whole[:2], item, *whole[2:]).tolist() == [1]
+
+
 @pytest.fixture(scope="module")
 def tables(spark):
     folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
